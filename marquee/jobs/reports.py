@@ -9,6 +9,12 @@ from marquee.operators import quality as Q
 from marquee.operators import selections as S
 from marquee.plans.model import Medallion
 
+def _wide(spark: SparkSession, source_dir: str, movies: bool = True,
+          distributors: bool = True) -> DataFrame:
+    """W with only the dimensions a report reads."""
+    return Medallion(spark, source_dir).wide_with(movies, distributors)
+
+
 def revenue_wide_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return Medallion(spark, source_dir).wide
 
@@ -22,31 +28,31 @@ def formatted_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.daily_revenue(Medallion(spark, source_dir).wide)
+    return R.daily_revenue(_wide(spark, source_dir, movies=False, distributors=False))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.monthly_revenue(Medallion(spark, source_dir).wide)
+    return R.monthly_revenue(_wide(spark, source_dir, movies=False, distributors=False))
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.weekday_revenue(Medallion(spark, source_dir).wide)
+    return R.weekday_revenue(_wide(spark, source_dir, movies=False, distributors=False))
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.date_bounds(Medallion(spark, source_dir).wide)
+    return R.date_bounds(_wide(spark, source_dir, movies=False, distributors=False))
 
 
 def distributor_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distributor_options(Medallion(spark, source_dir).wide)
+    return R.distributor_options(_wide(spark, source_dir, movies=False))
 
 
 def genre_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_options(Medallion(spark, source_dir).wide)
+    return R.genre_options(_wide(spark, source_dir, distributors=False))
 
 
 def rating_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.rating_vs_revenue(Medallion(spark, source_dir).wide)
+    return R.rating_vs_revenue(_wide(spark, source_dir, distributors=False))
 
 
 def filtered_wide_rows(spark: SparkSession, source_dir: str, enriched_only: bool = True,
@@ -64,39 +70,39 @@ def sample_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def genre_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_rows(Medallion(spark, source_dir).wide)
+    return R.genre_rows(_wide(spark, source_dir, distributors=False))
 
 
 def top_genres_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_genres_by_revenue(Medallion(spark, source_dir).wide)
+    return R.top_genres_by_revenue(_wide(spark, source_dir, distributors=False))
 
 
 def top_genres_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_genres_by_rating(Medallion(spark, source_dir).wide)
+    return R.top_genres_by_rating(_wide(spark, source_dir, distributors=False))
 
 
 def genre_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_distribution(Medallion(spark, source_dir).wide)
+    return R.genre_distribution(_wide(spark, source_dir, distributors=False))
 
 
 def genre_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_monthly_revenue(Medallion(spark, source_dir).wide)
+    return R.genre_monthly_revenue(_wide(spark, source_dir, distributors=False))
 
 
 def top_distributors_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_distributors_by_revenue(Medallion(spark, source_dir).wide)
+    return R.top_distributors_by_revenue(_wide(spark, source_dir, movies=False))
 
 
 def top_distributors_by_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_distributors_by_movies(Medallion(spark, source_dir).wide)
+    return R.top_distributors_by_movies(_wide(spark, source_dir, movies=False))
 
 
 def distributor_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distributor_market_share(Medallion(spark, source_dir).wide)
+    return R.distributor_market_share(_wide(spark, source_dir, movies=False))
 
 
 def distributor_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distributor_monthly_revenue(Medallion(spark, source_dir).wide)
+    return R.distributor_monthly_revenue(_wide(spark, source_dir, movies=False))
 
 
 def top_movies_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +110,7 @@ def top_movies_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_movies_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_movies_by_rating(Medallion(spark, source_dir).wide)
+    return R.top_movies_by_rating(_wide(spark, source_dir, distributors=False))
 
 
 def filtered_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +118,7 @@ def filtered_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.enrichment_coverage(Medallion(spark, source_dir).wide)
+    return R.enrichment_coverage(_wide(spark, source_dir, distributors=False))
 
 
 def gold_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,9 +140,7 @@ def top_distributors_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten distributors by revenue straight from the raw tables: silver,
     the fact and the distributor dimension are derived inside one plan and
     nothing is written.  The movie dimension is not needed, so it is not built."""
-    m = Medallion(spark, source_dir)
-    w = m.fact.join(m.distributors, "_sk_distributor", "left")
-    return R.top_distributors_by_revenue(w)
+    return R.top_distributors_by_revenue(_wide(spark, source_dir, movies=False))
 
 
 def kpis_per_selection(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ silver AS (
               UNION ALL BY NAME SELECT *, 1 AS side FROM delta))
   WHERE rn = 1),
 responses AS (
-  SELECT request_seq, run_epoch, requested_title, body,
+  SELECT request_seq, run_epoch, requested_title,
+         CASE WHEN coalesce(json_valid(body), false) THEN body END AS body,
          coalesce(json_valid(body), false) AS v FROM api_responses),
 classified AS (
   SELECT request_seq, run_epoch, requested_title, body,

@@ -49,13 +49,24 @@ WIDE_COLUMNS = (["_sk_revenue_id", "_sk_movie", "_sk_distributor", "date", "reve
                 + ["is_enriched", "distributor", "year", "month", "month_name", "day_of_week"])
 
 
-def wide_view(fact: DataFrame, movies: DataFrame, distributors: DataFrame) -> DataFrame:
-    """The fact left-joined to both dimensions, with calendar columns.
+def wide_view(fact: DataFrame, movies: DataFrame | None = None,
+              distributors: DataFrame | None = None) -> DataFrame:
+    """The fact left-joined to the dimensions, with calendar columns.
 
     Dimension rows are unique per key, so the row count is the fact's.  The
-    distributor dimension is tiny and is broadcast by the planner; the movie
-    dimension is pruned to the columns a report uses before Spark sizes it.
+    distributor dimension is tiny and is broadcast by the planner.  A report
+    that uses no column of a dimension passes None for it and skips that
+    join: Catalyst cannot drop a left join by itself, because it does not
+    know the dimension's key is unique, and the movie dimension drags in the
+    whole metadata pipeline.
     """
-    joined = (fact.join(movies.withColumnRenamed("year", "release_year"), "_sk_movie", "left")
-              .join(distributors, "_sk_distributor", "left"))
-    return calendar_columns(joined, "date").select(*WIDE_COLUMNS)
+    joined = fact
+    if movies is not None:
+        joined = joined.join(movies.withColumnRenamed("year", "release_year"), "_sk_movie", "left")
+    if distributors is not None:
+        joined = joined.join(distributors, "_sk_distributor", "left")
+    cols = [c for c in WIDE_COLUMNS if c in joined.columns or c in CALENDAR]
+    return calendar_columns(joined, "date").select(*cols)
+
+
+CALENDAR = ["year", "month", "month_name", "day_of_week"]

@@ -85,3 +85,8 @@ class Medallion:
     @cached_property
     def wide(self) -> DataFrame:
         return gold.wide_view(self.fact, self.movies, self.distributors)
+
+    def wide_with(self, movies: bool = True, distributors: bool = True) -> DataFrame:
+        """W restricted to the dimensions a report reads (same rows)."""
+        return gold.wide_view(self.fact, self.movies if movies else None,
+                              self.distributors if distributors else None)
