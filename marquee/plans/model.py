@@ -46,7 +46,9 @@ class Medallion:
 
     @cached_property
     def silver_revenue(self) -> DataFrame:
-        return revenue.merge_revenue(self.revenue_history, self.revenue_delta, target_unique=False)
+        # Here the delta is every delivery, not a small batch, so one shuffle
+        # ranking the legacy rows and the delta together is the cheaper plan.
+        return revenue.rank_revenue(self.revenue_history, self.revenue_delta)
 
     # metadata -----------------------------------------------------------------
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marquee import schemas
 from marquee.functions.calendar import epoch_to_date_text, iso_date
 from marquee.functions.text import integer_text, null_tokens
-from marquee.operators.dedup import dedup_latest, upsert
+from marquee.operators.dedup import dedup_latest, upsert, upsert_by_union
 
 MISSING_ID, BAD_DATE, MISSING_TITLE = "missing_id", "bad_date", "missing_title"
 
@@ -76,6 +76,16 @@ def merge_revenue(target: DataFrame | None, delta: DataFrame,
                   schemas.REVENUE_ORDER, target_unique=target_unique)
 
 
+def rank_revenue(target: DataFrame, delta: DataFrame) -> DataFrame:
+    """Upsert in one shuffle: rank target and delta rows together per key.
+
+    The right plan when the delta is as large as the target (a rebuild from
+    raw deliveries); it also tolerates repeated keys in the target.
+    """
+    return upsert_by_union(target, delta.select(*schemas.REVENUE.fieldNames()),
+                           schemas.REVENUE_KEYS, schemas.REVENUE_ORDER)
+
+
 def silver_revenue(history: DataFrame, bronze: DataFrame) -> DataFrame:
     """Silver revenue as one lazy plan: the committed table plus every bronze row
     above its mark.  The seed may hold repeated keys, so it is deduplicated too."""
