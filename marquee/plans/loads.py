@@ -11,12 +11,14 @@ So a rerun appends every delivery and every fetch run exactly once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from marquee import schemas
-from marquee.operators.dedup import upsert
+from marquee.operators.dedup import dedup_latest, upsert
 from marquee.plans import gold, metadata, revenue
 from marquee.sources.files import (by_name, overwrite_table, parquet_scan, read_if_exists,
                                    replace_partitions)
@@ -311,27 +313,66 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, history_location: str,
     return build_gold(rev.read(), meta.read(), wh.gold)
 
 
-def replay_batches(table: SnapshotTable, bronze: DataFrame) -> int:
+def replay_batches(table: SnapshotTable, bronze: DataFrame, group: int = 128) -> int:
     """Merge bronze one ingestion batch at a time, in epoch order, one snapshot each.
 
-    Each step reads the mark from the committed snapshot and merges exactly
-    the next batch, so a stopped replay resumes at the first batch above the
-    mark and reaches the same table.  Returns the number of batches merged.
-    The batch list (one epoch per delivery) is small enough for the driver.
+    Each snapshot equals the previous one upserted with the next batch.  To
+    avoid one Spark job per batch, consecutive batches are handled ``group``
+    at a time: one job computes the group's snapshots side by side (rows no
+    batch touches are shared by every step; a touched key is ranked per step
+    over the rows that step can see) and writes them as separate folders.
+    Each is then committed in epoch order with its own mark.  A stopped
+    replay resumes from the mark of the last committed snapshot and reaches
+    the same table.  Returns the number of batches merged.  The batch list
+    (one epoch per delivery) is small enough for the driver.
     """
     epochs = [r[0] for r in bronze.select("_tf_ingestion_time").distinct()
               .orderBy("_tf_ingestion_time").collect()]
     merged = 0
-    for epoch in epochs:
+    while True:
         head = table.latest()
         mark = int(head.mark) if head is not None and head.mark is not None else 0
-        if epoch <= mark:
-            continue
-        batch = bronze.where((F.col("_tf_ingestion_time") > F.lit(mark))
-                             & (F.col("_tf_ingestion_time") <= F.lit(epoch)))
-        result = upsert(table.read(), batch.select(*table.schema.fieldNames()),
-                        schemas.REVENUE_KEYS, schemas.REVENUE_ORDER,
-                        target_unique=head is None or head.tag != SEED_TAG)
-        table.commit(result, mark=epoch)
-        merged += 1
-    return merged
+        todo = [e for e in epochs if e > mark][:group]
+        if not todo:
+            return merged
+        base = table.read()
+        if base is not None and head.tag == SEED_TAG:
+            base = dedup_latest(base, schemas.REVENUE_KEYS, schemas.REVENUE_ORDER)
+        rows = bronze.where((F.col("_tf_ingestion_time") > F.lit(mark))
+                            & (F.col("_tf_ingestion_time") <= F.lit(todo[-1])))
+        steps = replay_steps(base, rows.select(*table.schema.fieldNames()), todo)
+        folder = f"{table.path}/replay-{uuid.uuid4().hex}"
+        steps.write.partitionBy("_step").parquet(folder)
+        for k, epoch in enumerate(todo):
+            table.publish(f"{folder}/_step={k}", epoch)
+        merged += len(todo)
+
+
+def replay_steps(base: DataFrame | None, rows: DataFrame, epochs: list[int]) -> DataFrame:
+    """Snapshots after each of ``epochs`` (ascending), tagged with ``_step``.
+
+    Step k holds, per key, the best of the base row and the batch rows with
+    epoch at most epochs[k], by the silver survivor order.  Equal to applying
+    the batches one after another, because that order is total.
+    """
+    keys, last = schemas.REVENUE_KEYS, len(epochs) - 1
+    step_of = F.array_position(F.array(*[F.lit(e) for e in epochs]),
+                               F.col("_tf_ingestion_time")).cast("int") - 1
+    incoming = rows.withColumns({"_from": step_of, "_side": F.lit(1)})
+    if base is None:
+        contest = incoming
+    else:
+        touched_keys = rows.select(*keys).distinct()
+        on = reduce(lambda a, b: a & b, [base[k].eqNullSafe(touched_keys[k]) for k in keys])
+        untouched = base.join(touched_keys, on, "left_anti")
+        touched = base.join(touched_keys, on, "left_semi")
+        contest = incoming.unionByName(touched.withColumns({"_from": F.lit(0), "_side": F.lit(0)}))
+    exploded = contest.withColumn("_step", F.explode(F.sequence(F.col("_from"), F.lit(last))))
+    order = [F.col(c).desc_nulls_last() for c in schemas.REVENUE_ORDER] + [F.col("_side").desc()]
+    w = Window.partitionBy("_step", *keys).orderBy(*order)
+    winners = (exploded.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+               .drop("_rank", "_from", "_side"))
+    if base is None:
+        return winners
+    every_step = untouched.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    return winners.unionByName(every_step)

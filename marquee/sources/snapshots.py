@@ -102,7 +102,8 @@ class SnapshotTable:
     def has_tag(self, tag: str) -> bool:
         return any(c.tag == tag for c in self.commits())
 
-    def _publish(self, location: str, mark: int | None, tag: str | None) -> int:
+    def publish(self, location: str, mark: int | None = None, tag: str | None = None) -> int:
+        """Publish an already written version folder as the next version."""
         head = self.latest()
         version = 0 if head is None else head.version + 1
         if mark is None and self.mark_column:
@@ -126,8 +127,8 @@ class SnapshotTable:
         """
         location = f"{self.path}/v-{uuid.uuid4().hex}"
         by_name(df, self.schema).write.mode("errorifexists").parquet(location)
-        return self._publish(location, mark, tag)
+        return self.publish(location, mark, tag)
 
     def adopt(self, location: str, tag: str | None = None) -> int:
         """Publish an existing Parquet dataset as the next version, without copying."""
-        return self._publish(location, None, tag)
+        return self.publish(location, None, tag)

@@ -89,3 +89,19 @@ def test_replay_one_batch_at_a_time_equals_one_merge(spark, scratch):
     assert loads.replay_batches(table, bronze) == 0
     assert table.mark() == 200
     assert table_rows(table.read()) == table_rows(m.silver_revenue)
+
+
+def test_grouped_replay_equals_one_merge_on_real_deliveries(spark, scratch, small_dir):
+    m = Medallion(spark, small_dir)
+    wh = loads.Warehouse(f"{scratch}/wh")
+    loads.load_bronze_revenue(m.sources.revenue_feed(), wh.bronze_revenue, wh.quarantine)
+    bronze = loads.read_bronze_revenue(spark, wh.bronze_revenue)
+    table = loads.silver_revenue_table(spark, wh.silver_revenue)
+    loads.seed_snapshot(table, m.sources.path("revenue_history"))
+    epochs = bronze.select("_tf_ingestion_time").distinct().count()
+    assert loads.replay_batches(table, bronze, group=200) == epochs
+    assert len(table.commits()) == epochs + 1
+    assert table_rows(table.read()) == table_rows(m.silver_revenue)
+    third = table.commits()[epochs // 3]
+    assert third.mark == sorted(r[0] for r in bronze.select("_tf_ingestion_time")
+                                .distinct().collect())[epochs // 3 - 1]
