@@ -20,7 +20,8 @@ def _merged_revenue(spark: SparkSession, source_dir: str, purpose: str):
     loads.load_bronze_revenue(m.sources.revenue_feed(), wh.bronze_revenue, wh.quarantine)
     table = loads.silver_revenue_table(spark, wh.silver_revenue)
     loads.seed_snapshot(table, m.sources.path("revenue_history"))
-    loads.merge_silver_revenue(table, loads.read_bronze_revenue(spark, wh.bronze_revenue))
+    loads.merge_silver_revenue(
+        table, loads.read_bronze_revenue_after(spark, wh.bronze_revenue, table.mark()))
     return m, wh, table
 
 

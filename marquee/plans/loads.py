@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from marquee import schemas
@@ -22,7 +23,7 @@ from marquee.operators.dedup import dedup_latest, upsert
 from marquee.plans import gold, metadata, revenue
 from marquee.sources.files import (by_name, overwrite_table, parquet_scan, read_if_exists,
                                    replace_partitions)
-from marquee.sources.snapshots import SnapshotTable
+from marquee.sources.snapshots import SnapshotTable, filesystem
 
 LEDGER_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
                               T.StructField("origin", T.StringType())])
@@ -108,6 +109,29 @@ def read_bronze_revenue(spark: SparkSession, bronze_path: str) -> DataFrame:
     return committed_rows(spark, bronze_path, schemas.REVENUE)
 
 
+def read_bronze_revenue_after(spark: SparkSession, bronze_path: str, mark: int) -> DataFrame:
+    """Committed bronze revenue rows ingested after ``mark``, opening only their folders.
+
+    The ledger names the loaded epochs, so the partition folders above the
+    mark are addressed directly instead of listing every partition of the
+    table: a daily merge reads one folder however many years bronze holds.
+    The epoch list (one per delivery) is small enough for the driver.
+    """
+    epochs = [r.epoch for r in Ledger(spark, bronze_path).epochs(FEED)
+              .where(F.col("epoch") > mark).distinct().collect()]
+    if not epochs:
+        return spark.createDataFrame([], schemas.REVENUE)
+    base = bronze_path.rstrip("/")
+    present = [f"{base}/_tf_ingestion_time={e}" for e in sorted(epochs)]
+    fs, root = filesystem(base)
+    info = fs.get_file_info([f"{root}/_tf_ingestion_time={e}" for e in sorted(epochs)])
+    present = [p for p, i in zip(present, info) if i.type != pafs.FileType.NotFound]
+    if not present:
+        return spark.createDataFrame([], schemas.REVENUE)
+    df = spark.read.schema(schemas.REVENUE).option("basePath", base).parquet(*present)
+    return by_name(df, schemas.REVENUE)
+
+
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     df = read_if_exists(lambda p: parquet_scan(spark, p, schemas.QUARANTINE), quarantine_path)
     return df if df is not None else spark.createDataFrame([], schemas.QUARANTINE)
@@ -304,8 +328,8 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, history_location: str,
     load_bronze_revenue(feed, wh.bronze_revenue, wh.quarantine)
     rev = silver_revenue_table(spark, wh.silver_revenue)
     seed_snapshot(rev, history_location)
+    merge_silver_revenue(rev, read_bronze_revenue_after(spark, wh.bronze_revenue, rev.mark()))
     bronze_rev = read_bronze_revenue(spark, wh.bronze_revenue)
-    merge_silver_revenue(rev, bronze_rev)
     import_landed_metadata(landed, wh.bronze_metadata)
     load_bronze_metadata(responses, bronze_rev, wh.bronze_metadata)
     meta = silver_metadata_table(spark, wh.silver_metadata)

@@ -105,3 +105,14 @@ def test_grouped_replay_equals_one_merge_on_real_deliveries(spark, scratch, smal
     third = table.commits()[epochs // 3]
     assert third.mark == sorted(r[0] for r in bronze.select("_tf_ingestion_time")
                                 .distinct().collect())[epochs // 3 - 1]
+
+
+def test_reading_above_the_mark_opens_only_newer_partitions(spark, scratch):
+    src = write_sources(spark, f"{scratch}/src")
+    wh = loads.Warehouse(f"{scratch}/wh")
+    loads.load_bronze_revenue(Medallion(spark, src).sources.revenue_feed(), wh.bronze_revenue,
+                              wh.quarantine)
+    after = loads.read_bronze_revenue_after(spark, wh.bronze_revenue, 100)
+    assert sorted(r.id for r in after.collect()) == ["r5", "r6"]
+    assert "_tf_ingestion_time=100" not in after._jdf.queryExecution().executedPlan().toString()
+    assert loads.read_bronze_revenue_after(spark, wh.bronze_revenue, 200).count() == 0
