@@ -38,11 +38,10 @@ def silver_revenue_stream_merge(spark: SparkSession, source_dir: str) -> DataFra
 
 def silver_metadata_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the bronze metadata files (landed plus appended) into silver metadata."""
-    m, wh = _bronze(spark, source_dir, "silver-metadata-stream")
+    m = Medallion(spark, source_dir)
+    wh = loads.Warehouse(new_work_dir(spark, "silver-metadata-stream"))
     loads.import_landed_metadata(m.metadata_landed, wh.bronze_metadata)
-    loads.load_bronze_metadata(m.sources.api_responses(),
-                               loads.read_bronze_revenue(spark, wh.bronze_revenue),
-                               wh.bronze_metadata)
+    loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata)
     table = loads.silver_metadata_table(spark, wh.silver_metadata)
     stream_upsert(spark, wh.bronze_metadata, BRONZE_METADATA_STREAM, table,
                   schemas.METADATA_KEYS, schemas.METADATA_ORDER,
