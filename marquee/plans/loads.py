@@ -400,3 +400,12 @@ def replay_steps(base: DataFrame | None, rows: DataFrame, epochs: list[int]) ->
         return winners
     every_step = untouched.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(last))))
     return winners.unionByName(every_step)
+
+
+def read_wide(spark: SparkSession, gold_paths: dict[str, str], movies: bool = True,
+              distributors: bool = True) -> DataFrame:
+    """The wide report table over written gold tables, for dashboards that read
+    the daily job's output instead of rebuilding it from the raw inputs."""
+    g = read_gold(spark, gold_paths)
+    return gold.wide_view(g["fact_revenues"], g["dim_movies"] if movies else None,
+                          g["dim_distributor"] if distributors else None)

@@ -116,3 +116,15 @@ def test_reading_above_the_mark_opens_only_newer_partitions(spark, scratch):
     assert sorted(r.id for r in after.collect()) == ["r5", "r6"]
     assert "_tf_ingestion_time=100" not in after._jdf.queryExecution().executedPlan().toString()
     assert loads.read_bronze_revenue_after(spark, wh.bronze_revenue, 200).count() == 0
+
+
+def test_reports_over_written_gold_equal_the_one_plan_rebuild(spark, scratch):
+    from marquee.operators import reports as R
+    src = write_sources(spark, f"{scratch}/src")
+    m = Medallion(spark, src)
+    paths = loads.daily_refresh(spark, m.sources.revenue_feed(),
+                                m.sources.path("revenue_history"), m.metadata_landed,
+                                m.sources.api_responses(), loads.Warehouse(f"{scratch}/wh"))
+    written = loads.read_wide(spark, paths)
+    assert table_rows(R.kpi_summary(written)) == table_rows(R.kpi_summary(m.wide))
+    assert table_rows(written) == table_rows(m.wide)
