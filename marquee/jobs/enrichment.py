@@ -82,13 +82,13 @@ def respelled_title_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_metadata_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append metadata for pending titles to a new bronze metadata table (which
-    starts with the landed runs) and return the appended rows.  The work list
-    comes from the revenue titles bronze holds, derived here from the feed."""
+    """Append metadata for pending titles to a new bronze metadata table and
+    return the appended rows.  The work list is the revenue titles bronze
+    holds (derived here from the feed) less the titles already landed."""
     m = Medallion(spark, source_dir)
     wh = loads.Warehouse(new_work_dir(spark, "bronze-metadata"))
-    loads.import_landed_metadata(m.metadata_landed, wh.bronze_metadata)
-    loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata)
+    loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata,
+                               landed=m.metadata_landed)
     return loads.read_bronze_metadata(spark, wh.bronze_metadata, origin=loads.API)
 
 
@@ -96,10 +96,11 @@ def silver_metadata_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze metadata (landed plus appended) merged into a new silver snapshot."""
     m = Medallion(spark, source_dir)
     wh = loads.Warehouse(new_work_dir(spark, "silver-metadata"))
-    loads.import_landed_metadata(m.metadata_landed, wh.bronze_metadata)
-    loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata)
+    loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata,
+                               landed=m.metadata_landed)
     table = loads.silver_metadata_table(spark, wh.silver_metadata)
-    loads.merge_silver_metadata(table, loads.read_bronze_metadata(spark, wh.bronze_metadata))
+    bronze = m.metadata_landed.unionByName(loads.read_bronze_metadata(spark, wh.bronze_metadata))
+    loads.merge_silver_metadata(table, bronze)
     return table.read()
 
 

@@ -213,16 +213,20 @@ def import_landed_metadata(landed: DataFrame, bronze_path: str) -> int:
 
 
 def load_bronze_metadata(responses: DataFrame, bronze_revenue: DataFrame,
-                         bronze_path: str) -> int:
+                         bronze_path: str, landed: DataFrame | None = None) -> int:
     """Append metadata for revenue titles still unknown, from fetch runs not yet loaded.
 
-    Known titles are those of committed bronze metadata batches, so a run that
-    was interrupted sees the same work list when it is loaded again, and its
-    sub-partition is replaced rather than appended twice.
+    Known titles are those of committed bronze metadata batches, plus
+    ``landed``, metadata that earlier fetch runs left in a table of their own
+    and that is read in place rather than copied.  A run that was
+    interrupted therefore sees the same work list when it is loaded again,
+    and its sub-partition is replaced rather than appended twice.
     """
     spark = responses.sparkSession
     ledger = Ledger(spark, bronze_path)
-    known = read_bronze_metadata(spark, bronze_path)
+    known = read_bronze_metadata(spark, bronze_path).select("title")
+    if landed is not None:
+        known = known.unionByName(landed.select("title"))
     runs = responses.join(ledger.epochs(API).withColumnRenamed("epoch", "run_epoch"),
                           "run_epoch", "left_anti")
     new_runs = runs.select("run_epoch").distinct().cache()
@@ -330,10 +334,9 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, history_location: str,
     seed_snapshot(rev, history_location)
     merge_silver_revenue(rev, read_bronze_revenue_after(spark, wh.bronze_revenue, rev.mark()))
     bronze_rev = read_bronze_revenue(spark, wh.bronze_revenue)
-    import_landed_metadata(landed, wh.bronze_metadata)
-    load_bronze_metadata(responses, bronze_rev, wh.bronze_metadata)
+    load_bronze_metadata(responses, bronze_rev, wh.bronze_metadata, landed=landed)
     meta = silver_metadata_table(spark, wh.silver_metadata)
-    merge_silver_metadata(meta, read_bronze_metadata(spark, wh.bronze_metadata))
+    merge_silver_metadata(meta, landed.unionByName(read_bronze_metadata(spark, wh.bronze_metadata)))
     return build_gold(rev.read(), meta.read(), wh.gold)
 
 
