@@ -93,8 +93,10 @@ def replay_fetch_runs(candidates: DataFrame, max_rounds: int | None = None) -> D
     limit = max_rounds or candidates.select("run_epoch").distinct().count() + 1
     for _ in range(limit):
         nxt = backfill_step(candidates, accepted).checkpoint()
-        changed = (nxt.join(accepted, ["run_epoch", "request_seq"], "full_outer")
-                   .where(nxt["request_seq"].isNull() | accepted["request_seq"].isNull())
+        keys = ["run_epoch", "request_seq"]
+        changed = (nxt.select(*keys).withColumn("_new", F.lit(1))
+                   .join(accepted.select(*keys).withColumn("_old", F.lit(1)), keys, "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull())
                    .limit(1).count())
         accepted = nxt
         if changed == 0:
