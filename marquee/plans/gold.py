@@ -9,6 +9,7 @@ from marquee import schemas
 from marquee.functions.calendar import calendar_columns
 from marquee.functions.hashing import hash_key
 from marquee.functions.numbers import parse_rating
+from marquee.operators.joins import enrich_left
 
 
 def fact_revenues(silver: DataFrame) -> DataFrame:
@@ -27,14 +28,10 @@ def dim_movies(silver: DataFrame, silver_meta: DataFrame) -> DataFrame:
     sees one row per movie on each side.
     """
     titles = silver.select("title").distinct()
-    meta = (silver_meta.select("title", *schemas.MOVIE_ATTRIBUTES)
-            .withColumn("_matched", F.lit(1)))
-    joined = titles.join(meta, "title", "left")
+    joined = enrich_left(titles, silver_meta.select("title", *schemas.MOVIE_ATTRIBUTES), "title")
     attrs = [parse_rating("imdb_rating").alias("imdb_rating") if a == "imdb_rating"
              else F.col(a) for a in schemas.MOVIE_ATTRIBUTES]
-    return joined.select(hash_key("title").alias("_sk_movie"), "title", *attrs,
-                         F.when(F.col("_matched").isNotNull(), 1).otherwise(0)
-                         .cast("int").alias("is_enriched"))
+    return joined.select(hash_key("title").alias("_sk_movie"), "title", *attrs, "is_enriched")
 
 
 def dim_distributor(silver: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from marquee import schemas
 from marquee.operators.dedup import dedup_latest, upsert
 from marquee.plans import gold, metadata, revenue
-from marquee.sources.files import (by_name, overwrite_table, parquet_scan, read_if_exists,
-                                   replace_partitions)
+from marquee.sources.files import (by_name, csv_scan, overwrite_table, parquet_scan,
+                                   read_if_exists, replace_partitions)
 from marquee.sources.snapshots import SnapshotTable, filesystem
 
 LEDGER_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
@@ -105,6 +105,21 @@ def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str)
     return count
 
 
+def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int, bronze_path: str,
+                     quarantine_path: str, delimiter: str = ",", encoding: str = "UTF-8",
+                     multiline: bool = False) -> int:
+    """Load one headed CSV delivery, landed at ``epoch``, into bronze.
+
+    Fields are read as text by header name and typed like every other
+    delivery; ``multiline`` allows quoted line breaks at the cost of reading
+    each file in one task.
+    """
+    text = T.StructType([f for f in schemas.REVENUE_FEED.fields if f.name != "delivery_epoch"])
+    lines = csv_scan(spark, csv_path, text, delimiter, encoding, multiline)
+    return load_bronze_revenue(lines.withColumn("delivery_epoch", F.lit(epoch).cast("bigint")),
+                               bronze_path, quarantine_path)
+
+
 def read_bronze_revenue(spark: SparkSession, bronze_path: str) -> DataFrame:
     return committed_rows(spark, bronze_path, schemas.REVENUE)
 

@@ -128,3 +128,28 @@ def test_reports_over_written_gold_equal_the_one_plan_rebuild(spark, scratch):
     written = loads.read_wide(spark, paths)
     assert table_rows(R.kpi_summary(written)) == table_rows(R.kpi_summary(m.wide))
     assert table_rows(written) == table_rows(m.wide)
+
+
+def test_csv_delivery_reads_by_header_name(spark, scratch):
+    # An invented delivery with reordered columns, a quoted comma and an outer space.
+    csv = f"{scratch}/delivery.csv"
+    with open(csv, "w", encoding="utf-8") as f:
+        f.write('title,id,date,revenue,theaters,distributor\n'
+                '"Alpha, Part 2",r1,2024-01-05,1234.0,N/A,North\n'
+                ' Beta ,r2,2024-01-06,"12,345",7,-\n')
+    wh = loads.Warehouse(f"{scratch}/wh")
+    assert loads.load_revenue_csv(spark, csv, 500, wh.bronze_revenue, wh.quarantine) == 1
+    rows = {r.id: r for r in loads.read_bronze_revenue(spark, wh.bronze_revenue).collect()}
+    assert (rows["r1"].title, rows["r1"].revenue, rows["r1"].theaters) == ("Alpha, Part 2", 1234, None)
+    assert (rows["r2"].title, rows["r2"].revenue, rows["r2"].distributor) == (" Beta ", None, "-")
+    assert rows["r1"]._tf_ingestion_time == 500
+
+
+def test_project_and_enrich_left(spark):
+    from marquee.operators.joins import enrich_left, filter_equals, project
+    master = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    attrs = spark.createDataFrame([("a", "x")], "k string, attr string")
+    out = {r.k: (r.attr, r.is_enriched) for r in enrich_left(master, attrs, "k").collect()}
+    assert out == {"a": ("x", 1), "b": (None, 0)}
+    assert project(master, ["v", "k"], {"v": "value"}).columns == ["value", "k"]
+    assert filter_equals(master, "k", "b").count() == 1 and filter_equals(master, "k", None).count() == 2
