@@ -81,12 +81,20 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, delimiter: st
     return by_name(raw, schema)
 
 
+# Stands for a quoted empty field while reading, so that empty text stays
+# distinct from an unquoted empty field, which is null.
+_EMPTY_MARK = "\u0000"
+
+
 def typed_csv_scan(spark: SparkSession, path: str, schema: T.StructType,
                    multiline: bool = True) -> DataFrame:
     """Read back a folder written by ``append_csv`` with its explicit schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", str(multiline).lower()).option("enforceSchema", "false")
-            .csv(path))
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS)
+           .option("multiLine", str(multiline).lower()).option("enforceSchema", "false")
+           .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -95,7 +103,8 @@ def append_csv(df: DataFrame, path: str) -> None:
     Quotes are doubled, outer spaces are kept, a null is an empty field and
     empty text is a quoted empty string, so the two stay distinct.
     """
-    df.write.mode("append").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    (df.write.mode("append").options(**CSV_OPTIONS).option("nullValue", "")
+     .option("emptyValue", '""').csv(path))
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
