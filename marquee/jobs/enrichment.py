@@ -37,10 +37,10 @@ def fetch_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fetch run: answers by status, accepted answers and the rate-limit cut."""
     classified = E.classify_responses(Medallion(spark, source_dir).sources.api_responses())
     cuts = E.rate_limit_cuts(classified)
-    judged = classified.join(cuts, "run_epoch", "left")
+    with_cuts = classified.join(cuts, "run_epoch", "left")
     accepted = (F.col("status") == E.OK) & (F.col("cut_seq").isNull()
                                             | (F.col("request_seq") < F.col("cut_seq")))
-    return judged.groupBy("run_epoch").agg(
+    return with_cuts.groupBy("run_epoch").agg(
         F.count(F.lit(1)).alias("requests"),
         *[F.count_if(F.col("status") == s).alias(s)
           for s in (E.OK, E.NOT_FOUND, E.ERROR, E.RATE_LIMITED)],

@@ -67,7 +67,7 @@ def upsert(target: DataFrame | None, incoming: DataFrame, keys: list[str],
 
 def upsert_by_union(target: DataFrame | None, incoming: DataFrame, keys: list[str],
                     order_by: list[str]) -> DataFrame:
-    """Reference form of ``upsert``: rank the union of both sides at once.
+    """Single-shuffle form of ``upsert``: rank the union of both sides at once.
 
     One shuffle of the whole target; kept for equivalence tests and for
     targets that may hold duplicate keys.
