@@ -38,7 +38,8 @@ def filter_date_range(w: DataFrame, start: str | None, end: str | None) -> DataF
     The bounds are compared as dates; ``date`` is a date column in W."""
     if start is None or end is None:
         return w
-    return w.where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    return w.where(F.col("date").between(F.try_to_date(F.lit(start), "yyyy-MM-dd"),
+                                         F.try_to_date(F.lit(end), "yyyy-MM-dd")))
 
 
 def filter_distributor(w: DataFrame, distributor: str | None) -> DataFrame:

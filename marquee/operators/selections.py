@@ -27,7 +27,8 @@ def _sel(df: DataFrame) -> DataFrame:
 def _other_filters() -> Column:
     enriched = ~F.col("sel_enriched_only") | (F.col("is_enriched") == 1)
     dated = (F.col("sel_start_date").isNull() | F.col("sel_end_date").isNull()
-             | F.col("date").between(F.to_date("sel_start_date"), F.to_date("sel_end_date")))
+             | F.col("date").between(F.try_to_date("sel_start_date", "yyyy-MM-dd"),
+                                     F.try_to_date("sel_end_date", "yyyy-MM-dd")))
     genre = F.col("sel_genre_pattern").isNull() | F.coalesce(
         genre_matches("genre", F.col("sel_genre_pattern")), F.lit(False))
     return enriched & dated & genre
