@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,9 +27,22 @@ END_ID = 1
 CELL_PIECES = 1 << 14
 #: Words whose ids a task remembers.
 MEMO_WORDS = 1 << 19
+#: Documents tokenised together: bounds a task's memory.
+TOGETHER = 1000
 SEPARATOR = "<|endoftext|>"
 
 
+def word_parts(word: bytes) -> tuple[bytes, ...]:
+    """Parts of a word that the tokenizer encodes alike by themselves, so that fewer
+    different ones are left: it ignores case and keeps letters apart from marks."""
+    if b"<|" in word:  # may hold a special token, whose case counts
+        return (word,)
+    form = word.lower() if word.isascii() else word
+    if form[-1:] in (b".", b",") and form[:-1].decode()[-1:].isalpha():
+        return form[:-1], form[-1:]
+    return (form,)
+
+
 class WordTokens:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
@@ -48,12 +62,13 @@ class WordTokens:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.memo) + len(words) > MEMO_WORDS:
             self.memo.clear()
-        new = [w for w in words if w not in self.memo]
-        plain = [w for w in new if b"<|" not in w and b"|>" not in w]
+        parts = {word: word_parts(word) for word in words if word not in self.memo}
+        new = sorted(set(chain.from_iterable(parts.values())) - self.memo.keys())
         # A special token between words marks where the ids of each one end.
+        plain = [word for word in new if b"<|" not in word and b"|>" not in word]
         for at in range(0, len(plain), 256):
             group = plain[at:at + 256]
-            joined = SEPARATOR.join(w.decode() for w in group)
+            joined = SEPARATOR.join(word.decode() for word in group)
             ids = np.array(self._ids(joined), dtype="<u4")
             ends = [*np.flatnonzero(ids == self.separator_id).tolist(), len(ids)]
             start = 0
@@ -62,11 +77,19 @@ class WordTokens:
                 start = end + 1
         for word in set(new) - set(plain):
             self.memo[word] = np.array(self._ids(word.decode()), dtype="<u4").tobytes()
+        for word, pieces in parts.items():
+            self.memo[word] = b"".join(map(self.memo.__getitem__, pieces))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@lru_cache(1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """One for all tasks of a Python worker, which then know each other's words."""
+    return WordTokens(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096,
                  with_ids: bool = False) -> DataFrame:
     """Tokenise documents, end each with the id 1, and cut those over ``length``.
@@ -82,8 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096,
     step = 4 * length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_json.value)
-        for batch in batches:
+        tokens = word_tokens(tokenizer_json.value)
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
             rows = []
             doc_ids = batch.column("doc_id").to_pylist()
             for doc_id, ids in zip(doc_ids, tokens.encode(batch.column("text").to_pylist())):
