@@ -77,8 +77,11 @@ class WordTokens:
                 start = end + 1
         for word in set(new) - set(plain):
             self.memo[word] = np.array(self._ids(word.decode()), dtype="<u4").tobytes()
-        for word, pieces in parts.items():
-            self.memo[word] = b"".join(map(self.memo.__getitem__, pieces))
+        for word, (form, *marks) in parts.items():
+            if marks:
+                self.memo[word] = self.memo[form] + self.memo[marks[0]]
+            elif form is not word:
+                self.memo[word] = self.memo[form]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
