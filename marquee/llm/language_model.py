@@ -309,6 +309,19 @@ def repeats(codes: np.ndarray) -> np.ndarray:
     return out
 
 
+def common_words(words: DataFrame) -> DataFrame:
+    """The most frequent words, COMMON_WORDS at most: all whose count, to within a tenth,
+    is above some limit."""
+    size = F.floor(F.log2(F.col("n") + 1) * 8)
+    taken, least = 0, None
+    for row in words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        taken += row["count"]
+        if taken > COMMON_WORDS:
+            break
+        least = row["size"]
+    return words.where(size >= F.lit(least))
+
+
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """Score every document with a model of the documents for which ``learn`` holds.
 
@@ -322,7 +335,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     words = score_words(count_words(docs, learn)).checkpoint()
     train_tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     spread = log10(train_tokens + kinds + 1)
-    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = common_words(words).toPandas()
     common = spark.sparkContext.broadcast((
         [bytes(word)[:-1] for word in top["word"]], top["n"].to_numpy(dtype=np.int64),
         np.array([list(logs) for logs in top["logs"]]).reshape(-1, LANGUAGES)))
