@@ -25,8 +25,8 @@ END_ID = 1
 #: Pieces packed by one task: enough that the few sequences a cell leaves partly
 #: open don't count, few enough for any executor.
 CELL_PIECES = 1 << 14
-#: Words whose ids a task remembers.
-MEMO_WORDS = 1 << 19
+#: Words whose ids a Python worker remembers, at about 200 bytes each.
+MEMO_WORDS = 1 << 21
 #: Documents tokenised together: bounds a task's memory.
 TOGETHER = 1000
 SEPARATOR = "<|endoftext|>"
