@@ -358,7 +358,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 codes[unknown] = [len(places) + 1 + rare.setdefault(own[k], len(rare)) for k in unknown]
                 before = repeats(codes)
                 chance = chances[at] + (ADAPTIVE * before / np.arange(1, len(own) + 1))[:, None]
-                chance[(at == 0) & (before == 0)] = 1 - ADAPTIVE  # the word's own chance is joined later
+                # A rare word's own chance is joined later.  When it comes again, that chance
+                # is far below the text's own prediction and is left out.
+                chance[(at == 0) & (before == 0)] = 1 - ADAPTIVE
                 times = np.bincount(codes[unknown] - len(places) - 1, minlength=len(rare))
                 row += 1
                 out.append((row, len(own), int(seen[at].sum()), float(base[at].sum()), np.log10(chance).sum(axis=0).tolist(),

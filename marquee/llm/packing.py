@@ -9,6 +9,7 @@ keeps the gaps varied, so later pieces find one that fits.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,8 +39,10 @@ def word_parts(word: bytes) -> tuple[bytes, ...]:
     if b"<|" in word:  # may hold a special token, whose case counts
         return (word,)
     form = word.lower() if word.isascii() else word
-    if form[-1:] in (b".", b",") and form[:-1].decode()[-1:].isalpha():
-        return form[:-1], form[-1:]
+    if form[-1:] in (b".", b","):
+        last = unicodedata.normalize("NFC", form.decode()[-2:-1]).lower()
+        if last[-1:].isalpha():  # and not an accent of its own, which would join the mark
+            return form[:-1], form[-1:]
     return (form,)
 
 
