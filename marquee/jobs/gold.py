@@ -8,13 +8,13 @@ from marquee import schemas
 from marquee.plans import loads
 from marquee.plans.model import Medallion
 from marquee.session import new_work_dir
-from marquee.sources.files import overwrite_table, parquet_scan
+from marquee.sources.snapshots import SnapshotTable
 
 
 def _rebuild(spark: SparkSession, df: DataFrame, name: str, schema) -> DataFrame:
-    path = new_work_dir(spark, "gold") + f"/{name}"
-    overwrite_table(df, path)
-    return parquet_scan(spark, path, schema)
+    table = SnapshotTable(spark, new_work_dir(spark, "gold") + f"/{name}", schema)
+    table.commit(df)
+    return table.read()
 
 
 def fact_revenues_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ def genre_options(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.genre_options(_wide(spark, source_dir, distributors=False))
 
 
+def top_movie_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's two top-ten movie tables with their labels."""
+    return R.top_movie_tables(Medallion(spark, source_dir).wide)
+
+
 def rating_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.rating_vs_revenue(_wide(spark, source_dir, distributors=False))
 

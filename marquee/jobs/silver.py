@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marquee import schemas
 from marquee.operators import dedup
 from marquee.operators import quality as Q
+from marquee.operators.history import first_reported
 from marquee.plans import loads, revenue
 from marquee.plans.model import Medallion
 from marquee.session import new_work_dir
@@ -89,3 +90,8 @@ def batchwise_silver_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     loads.seed_snapshot(table, m.sources.path("revenue_history"))
     loads.replay_batches(table, loads.read_bronze_revenue(spark, wh.bronze_revenue))
     return table.read()
+
+
+def first_reported_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each movie-day as first delivered, next to its latest revenue."""
+    return first_reported(Medallion(spark, source_dir).bronze_revenue)

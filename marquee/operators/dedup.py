@@ -22,14 +22,17 @@ def _survivor_order(order_by: list[str], extra: list[str] = ()) -> list[Column]:
     return cols or [F.lit(0)]
 
 
-def dedup_latest(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """Keep one whole row per key: the greatest by ``order_by`` (nulls lose).
+def dedup_latest(df: DataFrame, keys: list[str], order_by: list[str],
+                 ascending: bool = False) -> DataFrame:
+    """Keep one whole row per key: the greatest by ``order_by``, or the smallest
+    if ``ascending``.  Nulls lose either way.
 
     Null keys are equal to each other.  Planned as a ranked window with a
     group limit, which Spark also applies before the shuffle, so a hot key is
     cut down to one row per map task before it moves.
     """
-    w = Window.partitionBy(*keys).orderBy(*_survivor_order(order_by))
+    order = [F.col(c).asc_nulls_last() for c in order_by] if ascending else _survivor_order(order_by)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
@@ -105,8 +108,3 @@ def merge_stats(target: DataFrame | None, incoming: DataFrame, merged: DataFrame
     inserted = F.col("total") - F.col("old")
     return counts.select((F.col("incoming") - inserted).alias("updated"),
                          inserted.alias("inserted"), F.col("total"))
-
-
-def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct projection; null counts as one value."""
-    return df.select(*columns).distinct()

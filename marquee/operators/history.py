@@ -32,3 +32,19 @@ def attribute_history(bronze_metadata: DataFrame, key: str = "title",
     return (starts.withColumn("valid_to", F.lead(time).over(v))
             .select(key, F.col(time).alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), *ATTRIBUTES))
+
+
+def first_reported(bronze: DataFrame) -> DataFrame:
+    """The earliest delivered row of every (date, title), with the latest revenue.
+
+    Ties go to the greater id, revenue, theaters and distributor; nulls lose.
+    Both are maxima, so a movie-day's deliveries combine before the shuffle.
+    """
+    rest = ["id", "revenue", "theaters", "distributor"]
+    time = F.col("_tf_ingestion_time")
+    return (bronze.groupBy("date", "title")
+            .agg(F.max(F.struct((-time).alias("before"), *rest, "_tf_ingestion_date")).alias("first"),
+                 F.max(F.struct(time.alias("at"), *rest)).alias("last"))
+            .select("first.id", "date", "title", "first.revenue", "first.theaters", "first.distributor",
+                    (-F.col("first.before")).alias("_tf_ingestion_time"), "first._tf_ingestion_date",
+                    F.col("last.revenue").alias("latest_revenue")))

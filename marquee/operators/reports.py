@@ -67,14 +67,6 @@ def apply_filters(w: DataFrame, enriched_only: bool = False, start: str | None =
     return filter_genre(w, genre_pattern)
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNull())
-
-
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    return df.na.drop("any")
-
-
 # --- headline figures --------------------------------------------------------
 
 def kpi_aggregates() -> list[Column]:
@@ -253,6 +245,29 @@ def top_movies_by_rating(w: DataFrame, k: int = 10) -> DataFrame:
                                                       "genre", "year")
 
 
+def top_movie_tables(w: DataFrame) -> DataFrame:
+    """Both top-ten boards as shown: ranked from 1, with display labels."""
+    cents = round_half_even_ratio(F.abs("revenue"), F.lit(10_000))
+    revenue = F.concat(F.when(F.col("revenue") < 0, F.lit("$-")).otherwise(F.lit("$")),
+                       F.floor(cents / 100).cast("string"), F.lit("."),
+                       F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"), F.lit("M"))
+    # A mean of whole numbers is a half only when its double is exactly one.
+    theaters = or_na(thousands(F.bround("theaters", 0)))
+    text = F.lit(None).cast("string")
+
+    def board(name: str, movies: DataFrame, measure: str, *shown: Column) -> DataFrame:
+        order = Window.orderBy(F.desc_nulls_last(measure), "title")
+        return movies.select(F.lit(name).alias("board"), F.row_number().over(order).alias("position"),
+                             "title", revenue.alias("revenue_label"), *shown)
+
+    return board("revenue", top_movies_by_revenue(w), "revenue", theaters.alias("theaters_label"),
+                 F.col("imdb_rating"), F.col("distributor"), text.alias("genre"),
+                 F.lit(None).cast("int").alias("year")).unionByName(
+        board("rating", top_movies_by_rating(w), "imdb_rating", text.alias("theaters_label"),
+              F.col("imdb_rating"), text.alias("distributor"), F.col("genre"),
+              F.col("year").cast("int").alias("year")))
+
+
 def rating_vs_revenue(w: DataFrame) -> DataFrame:
     g = (filter_enriched(w).groupBy("title")
          .agg(sum0("revenue").alias("revenue"), F.max("imdb_rating").alias("imdb_rating"),

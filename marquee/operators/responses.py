@@ -17,7 +17,7 @@ OK, NOT_FOUND, RATE_LIMITED, ERROR = "ok", "not_found", "rate_limited", "error"
 # The body is parsed inside a wrapper object whose last member is a sentinel.
 # Spark's JSON reader stops at the end of the first value and ignores what
 # follows, so trailing text after a body would otherwise pass as valid; inside
-# the wrapper, any such text makes the whole document malformed.
+# the wrapper, any such text makes the whole document malformed or adds a member.
 _SENTINEL = "__body_end__"
 _CORRUPT = "_corrupt_record"
 _WRAPPED = T.StructType([T.StructField("b", schemas.API_BODY, True),
@@ -33,10 +33,12 @@ def parse_body(body: Column) -> Column:
     """The parsed answer struct (members as text, Ratings as an array of
     {Source, Value}), or null when the body is not one strict JSON object whose
     Ratings, if present and not null, is an array of objects."""
-    doc = F.from_json(F.concat(F.lit('{"b":'), body, F.lit(f',"{_SENTINEL}":1}}')),
-                      _WRAPPED, _STRICT)
+    wrapped = F.concat(F.lit('{"b":'), body, F.lit(f',"{_SENTINEL}":1}}'))
+    doc = F.from_json(wrapped, _WRAPPED, _STRICT)
+    members = F.array(F.lit("b"), F.lit(_SENTINEL))
     ratings = doc["b"]["Ratings"]
     well_formed = (doc.isNotNull() & doc[_CORRUPT].isNull() & (doc[_SENTINEL] == 1)
+                   & (F.json_object_keys(wrapped) == members)
                    & doc["b"].isNotNull()
                    & (ratings.isNull() | ~F.exists(ratings, lambda r: r.isNull())))
     return F.when(well_formed, doc["b"])

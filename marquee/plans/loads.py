@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from marquee import schemas
 from marquee.operators.dedup import dedup_latest, upsert
 from marquee.plans import gold, metadata, revenue
-from marquee.sources.files import (by_name, csv_scan, overwrite_table, parquet_scan,
+from marquee.sources.files import (by_name, csv_scan, parquet_scan,
                                    read_if_exists, replace_partitions)
 from marquee.sources.snapshots import SnapshotTable, filesystem
 
@@ -286,13 +286,32 @@ def append_runs(rows: DataFrame, runs: DataFrame, bronze_path: str) -> int:
 # --- gold ------------------------------------------------------------------------
 
 def build_gold(silver_rev: DataFrame, silver_meta: DataFrame, gold_path: str) -> dict[str, str]:
-    """Rebuild the three gold tables in full from the silver snapshots."""
-    paths = {name: f"{gold_path.rstrip('/')}/{name}"
-             for name in ("fact_revenues", "dim_movies", "dim_distributor")}
-    overwrite_table(gold.fact_revenues(silver_rev), paths["fact_revenues"])
-    overwrite_table(gold.dim_movies(silver_rev, silver_meta), paths["dim_movies"])
-    overwrite_table(gold.dim_distributor(silver_rev), paths["dim_distributor"])
-    return paths
+    """Rebuild the three gold tables in full from the silver snapshots.
+
+    They are written to a new folder and published by one commit record, so
+    readers see all three of one run, and a failed run leaves the last ones.
+    """
+    location = f"{gold_path.rstrip('/')}/v-{uuid.uuid4().hex}"
+    for name, table in (("fact_revenues", gold.fact_revenues(silver_rev)),
+                        ("dim_movies", gold.dim_movies(silver_rev, silver_meta)),
+                        ("dim_distributor", gold.dim_distributor(silver_rev))):
+        table.write.mode("errorifexists").parquet(f"{location}/{name}")
+    gold_commits(silver_rev.sparkSession, gold_path).publish(location)
+    return gold_tables(location)
+
+
+def gold_commits(spark: SparkSession, gold_path: str) -> SnapshotTable:
+    return SnapshotTable(spark, gold_path, T.StructType())
+
+
+def gold_tables(location: str) -> dict[str, str]:
+    return {name: f"{location}/{name}" for name in ("fact_revenues", "dim_movies", "dim_distributor")}
+
+
+def current_gold(spark: SparkSession, gold_path: str) -> dict[str, str] | None:
+    """Paths of the gold tables published last; None before the first run."""
+    last = gold_commits(spark, gold_path).latest()
+    return gold_tables(last.location) if last else None
 
 
 def read_gold(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:

@@ -76,7 +76,7 @@ def backfill_step(candidates: DataFrame, accepted: DataFrame) -> DataFrame:
             .select("run_epoch", "request_seq", "returned_title"))
 
 
-def replay_fetch_runs(candidates: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def replay_fetch_runs(candidates: DataFrame) -> DataFrame:
     """Accepted answers of the in-order replay, found as a fixpoint.
 
     The decisions of run n depend only on runs before n, so after k rounds
@@ -90,8 +90,7 @@ def replay_fetch_runs(candidates: DataFrame, max_rounds: int | None = None) -> D
     candidates = candidates.checkpoint()
     accepted = spark.createDataFrame([], "run_epoch bigint, request_seq bigint, "
                                          "returned_title string")
-    limit = max_rounds or candidates.select("run_epoch").distinct().count() + 1
-    for _ in range(limit):
+    while True:
         nxt = backfill_step(candidates, accepted).checkpoint()
         keys = ["run_epoch", "request_seq"]
         changed = (nxt.select(*keys).withColumn("_new", F.lit(1))

@@ -37,14 +37,6 @@ def incremental_scan(df: DataFrame, column: str, after: int) -> DataFrame:
     return df.where(F.col(column) > F.lit(after).cast(df.schema[column].dataType))
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Create or append to a (partitioned) Parquet table."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` into its partitions, replacing only the partitions it holds.
 
@@ -58,11 +50,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a table in full (gold tables are rebuilt on every run)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 CSV_OPTIONS = {"header": "true", "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -82,7 +69,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, delimiter: st
 
 
 # Stands for a quoted empty field while reading, so that empty text stays
-# distinct from an unquoted empty field, which is null.
+# distinct from an unquoted empty field, which is null.  Text of nothing but
+# this character is written with one more of it.
 _EMPTY_MARK = "\u0000"
 
 
@@ -93,7 +81,7 @@ def typed_csv_scan(spark: SparkSession, path: str, schema: T.StructType,
            .option("multiLine", str(multiline).lower()).option("enforceSchema", "false")
            .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
     return raw.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.regexp_replace(f.name, r"^\x00(\x00*)$", "$1").alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
@@ -103,7 +91,10 @@ def append_csv(df: DataFrame, path: str) -> None:
     Quotes are doubled, outer spaces are kept, a null is an empty field and
     empty text is a quoted empty string, so the two stay distinct.
     """
-    (df.write.mode("append").options(**CSV_OPTIONS).option("nullValue", "")
+    marked = df.select(*[
+        F.regexp_replace(f.name, r"^(\x00+)$", "$1\u0000").alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+    (marked.write.mode("append").options(**CSV_OPTIONS).option("nullValue", "")
      .option("emptyValue", '""').csv(path))
 
 

@@ -31,7 +31,7 @@ def test_golden_answers(spark):
 
 def test_only_strict_single_objects_are_well_formed(spark):
     # Made-up bodies covering each kind of malformed answer.
-    bodies = ['{"Title":"A"} trailing', '{"Title":"A"}{"x":1}', "{'Title':'A'}", '{"Title":"A",',
+    bodies = ['{"Title":"A"},"x":1', '{"Title":"A"},"b":{"Title":"B"}', '{"Title":"A"} trailing', '{"Title":"A"}{"x":1}', "{'Title':'A'}", '{"Title":"A",',
               "", None, "<html>x</html>", "null", '[{"Title":"A"}]', '"text"',
               '{"Ratings":"N/A","Title":"A"}', '{"Ratings":[1],"Title":"A"}',
               '{"Ratings":[null],"Title":"A"}', '{"Title":NaN}', '{Title:"A"}']
