@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.plans import loads
@@ -11,9 +11,6 @@ from marquee.session import new_work_dir
 from marquee.sources.snapshots import SnapshotTable
 from marquee.streaming.silver import DAILY, stream_daily_revenue, stream_upsert
 
-BRONZE_METADATA_STREAM = T.StructType(schemas.METADATA.fields
-                                      + [T.StructField("origin", T.StringType(), True)])
-
 
 def _bronze(spark: SparkSession, source_dir: str, purpose: str):
     m = Medallion(spark, source_dir)
@@ -42,7 +39,7 @@ def silver_metadata_stream_merge(spark: SparkSession, source_dir: str,
     loads.import_landed_metadata(m.metadata_landed, wh.bronze_metadata)
     loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata)
     table = loads.silver_metadata_table(spark, wh.silver_metadata)
-    stream_upsert(spark, wh.bronze_metadata, BRONZE_METADATA_STREAM, table,
+    stream_upsert(spark, wh.bronze_metadata, schemas.METADATA, table,
                   schemas.METADATA_KEYS, schemas.METADATA_ORDER,
                   wh.path("_checkpoints", "silver_metadata"), files_per_trigger)
     return table.read()

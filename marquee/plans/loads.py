@@ -11,6 +11,7 @@ So a rerun appends every delivery and every fetch run exactly once.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -32,7 +33,9 @@ LEDGER_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
 # metadata appended from API answers can share an epoch, so the metadata table
 # keeps them in separate sub-partitions and each is replaced on its own.
 FEED, LANDED, API = "feed", "landed", "api"
-METADATA_PARTITIONS = ["_tf_ingestion_time", "origin"]
+# Streams read the feed too; each of their micro-batches has an origin of its own.
+STREAM = "stream-"
+BRONZE_PARTITIONS = ["_tf_ingestion_time", "origin"]
 
 
 class Ledger:
@@ -46,39 +49,42 @@ class Ledger:
         return df if df is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def epochs(self, origin: str) -> DataFrame:
-        return self.entries().where(F.col("origin") == origin).select("epoch")
+        same = F.col("origin") == origin
+        if origin == FEED:
+            same |= F.col("origin").startswith(STREAM)
+        return self.entries().where(same).select("epoch")
 
     def record(self, epochs: DataFrame, origin: str) -> None:
         (epochs.select(F.col(epochs.columns[0]).cast("bigint").alias("epoch")).distinct()
          .withColumn("origin", F.lit(origin)).coalesce(1).write.mode("append").json(self.path))
 
 
-def committed_rows(spark: SparkSession, table_path: str, schema: T.StructType,
-                   by_origin: bool = False, keep_origin: bool = False) -> DataFrame:
-    """Rows of a bronze table whose batch is in its ledger (empty when new).
+def with_origin(schema: T.StructType) -> T.StructType:
+    """A bronze table's columns as written, with the origin of each batch."""
+    return T.StructType([*schema.fields, T.StructField("origin", T.StringType(), True)])
 
-    With ``by_origin`` the table is read with its origin sub-partition and each
-    row must match a ledger entry of its own origin.
-    """
-    read_schema = schema if not by_origin else T.StructType(
-        schema.fields + [T.StructField("origin", T.StringType(), True)])
-    data = read_if_exists(lambda p: parquet_scan(spark, p, read_schema), table_path)
+
+def committed_rows(spark: SparkSession, table_path: str, schema: T.StructType,
+                   keep_origin: bool = False) -> DataFrame:
+    """Rows of a bronze table whose batch (second and origin) is in its ledger;
+    empty when the table is new."""
+    wanted = with_origin(schema) if keep_origin else schema
+    data = read_if_exists(lambda p: parquet_scan(spark, p, with_origin(schema)), table_path)
     if data is None:
-        return spark.createDataFrame([], read_schema if keep_origin else schema)
+        return spark.createDataFrame([], wanted)
     done = Ledger(spark, table_path).entries().withColumnRenamed("epoch", "_tf_ingestion_time")
-    if not by_origin:
-        done = done.where(F.col("origin") == FEED).select("_tf_ingestion_time")
-        return data.join(done, "_tf_ingestion_time", "left_semi").select(*schema.fieldNames())
-    kept = data.join(done, ["_tf_ingestion_time", "origin"], "left_semi")
-    return kept.select(*read_schema.fieldNames()) if keep_origin else \
-        kept.select(*schema.fieldNames())
+    return data.join(done, BRONZE_PARTITIONS, "left_semi").select(*wanted.fieldNames())
 
 
 # --- bronze revenue --------------------------------------------------------------
 
-def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str) -> int:
+def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str,
+                        origin: str = FEED) -> int:
     """Load every delivery not yet in the ledger; returns how many were loaded.
 
+    ``origin`` tells sources apart that deliver in the same second.  Each has its
+    own partitions, so one never replaces another's rows.
+
     Invalid lines go to the quarantine table (partitioned by delivery), valid
     lines to bronze, stamped with their delivery's epoch.  A delivery with no
     valid line adds nothing to bronze but is still recorded as done.
@@ -86,23 +92,29 @@ def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str)
     spark = feed.sparkSession
     ledger = Ledger(spark, bronze_path)
     todo = revenue.type_revenue_rows(feed).join(
-        ledger.epochs(FEED).withColumnRenamed("epoch", "delivery_epoch"), "delivery_epoch",
+        ledger.epochs(origin).withColumnRenamed("epoch", "delivery_epoch"), "delivery_epoch",
         "left_anti")
     new_epochs = todo.select("delivery_epoch").distinct().cache()
     count = new_epochs.count()
     if count == 0:
         new_epochs.unpersist()
         return 0
-    checked = revenue.with_reason(todo)
+    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin)
+    ledger.record(new_epochs, origin)
+    new_epochs.unpersist()
+    return count
+
+
+def write_bronze_revenue(checked: DataFrame, bronze_path: str, quarantine_path: str,
+                         origin: str) -> None:
+    """Write validated lines to the partitions of their delivery and origin."""
     bad = checked.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
-    replace_partitions(bad, quarantine_path, ["delivery_epoch"])
+    replace_partitions(bad.withColumn("origin", F.lit(origin)), quarantine_path,
+                       ["delivery_epoch", "origin"])
     good = revenue.stamp_ingestion(checked.where(F.col("reason").isNull()).drop("reason"),
                                    F.col("delivery_epoch"))
-    replace_partitions(good.select(*schemas.REVENUE.fieldNames()), bronze_path,
-                       ["_tf_ingestion_time"])
-    ledger.record(new_epochs, FEED)
-    new_epochs.unpersist()
-    return count
+    replace_partitions(good.select(*schemas.REVENUE.fieldNames()).withColumn("origin", F.lit(origin)),
+                       bronze_path, BRONZE_PARTITIONS)
 
 
 def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int, bronze_path: str,
@@ -112,12 +124,14 @@ def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int, bronze_path
 
     Fields are read as text by header name and typed like every other
     delivery; ``multiline`` allows quoted line breaks at the cost of reading
-    each file in one task.
+    each file in one task.  A file is known by its path, so loading it again adds
+    nothing, and files that land in the same second are all kept.
     """
     text = T.StructType([f for f in schemas.REVENUE_FEED.fields if f.name != "delivery_epoch"])
     lines = csv_scan(spark, csv_path, text, delimiter, encoding, multiline)
     return load_bronze_revenue(lines.withColumn("delivery_epoch", F.lit(epoch).cast("bigint")),
-                               bronze_path, quarantine_path)
+                               bronze_path, quarantine_path,
+                               "csv-" + hashlib.md5(csv_path.encode()).hexdigest())
 
 
 def read_bronze_revenue(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -132,8 +146,8 @@ def read_bronze_revenue_after(spark: SparkSession, bronze_path: str, mark: int)
     table: a daily merge reads one folder however many years bronze holds.
     The epoch list (one per delivery) is small enough for the driver.
     """
-    epochs = [r.epoch for r in Ledger(spark, bronze_path).epochs(FEED)
-              .where(F.col("epoch") > mark).distinct().collect()]
+    done = Ledger(spark, bronze_path).entries().where(F.col("epoch") > mark)
+    epochs = [r.epoch for r in done.select("epoch").distinct().collect()]
     if not epochs:
         return spark.createDataFrame([], schemas.REVENUE)
     base = bronze_path.rstrip("/")
@@ -143,8 +157,9 @@ def read_bronze_revenue_after(spark: SparkSession, bronze_path: str, mark: int)
     present = [p for p, i in zip(present, info) if i.type != pafs.FileType.NotFound]
     if not present:
         return spark.createDataFrame([], schemas.REVENUE)
-    df = spark.read.schema(schemas.REVENUE).option("basePath", base).parquet(*present)
-    return by_name(df, schemas.REVENUE)
+    df = spark.read.schema(with_origin(schemas.REVENUE)).option("basePath", base).parquet(*present)
+    done = done.withColumnRenamed("epoch", "_tf_ingestion_time")
+    return by_name(df.join(done, BRONZE_PARTITIONS, "left_semi"), schemas.REVENUE)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -221,7 +236,7 @@ def import_landed_metadata(landed: DataFrame, bronze_path: str) -> int:
     n = epochs.count()
     if n:
         replace_partitions(by_name(todo, schemas.METADATA).withColumn("origin", F.lit(LANDED)),
-                           bronze_path, METADATA_PARTITIONS)
+                           bronze_path, BRONZE_PARTITIONS)
         ledger.record(epochs, LANDED)
     epochs.unpersist()
     return n
@@ -249,7 +264,7 @@ def load_bronze_metadata(responses: DataFrame, bronze_revenue: DataFrame,
     if n:
         rows = metadata.bronze_metadata_rows(runs, metadata.pending_titles(bronze_revenue, known))
         replace_partitions(rows.withColumn("origin", F.lit(API)), bronze_path,
-                           METADATA_PARTITIONS)
+                           BRONZE_PARTITIONS)
         ledger.record(new_runs, API)
     new_runs.unpersist()
     return n
@@ -258,7 +273,7 @@ def load_bronze_metadata(responses: DataFrame, bronze_revenue: DataFrame,
 def read_bronze_metadata(spark: SparkSession, bronze_path: str,
                          origin: str | None = None) -> DataFrame:
     """Committed bronze metadata rows, optionally of one origin only."""
-    rows = committed_rows(spark, bronze_path, schemas.METADATA, by_origin=True, keep_origin=True)
+    rows = committed_rows(spark, bronze_path, schemas.METADATA, keep_origin=True)
     if origin is not None:
         rows = rows.where(F.col("origin") == origin)
     return rows.drop("origin")
@@ -277,7 +292,7 @@ def append_runs(rows: DataFrame, runs: DataFrame, bronze_path: str) -> int:
         todo = rows.join(todo_runs.withColumnRenamed("epoch", "_tf_ingestion_time"),
                          "_tf_ingestion_time", "left_semi")
         replace_partitions(todo.withColumn("origin", F.lit(API)), bronze_path,
-                           METADATA_PARTITIONS)
+                           BRONZE_PARTITIONS)
         ledger.record(todo_runs, API)
     todo_runs.unpersist()
     return n

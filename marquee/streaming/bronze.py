@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -11,7 +13,6 @@ from marquee.operators.responses import OK, RATE_LIMITED, classify_responses, ex
 from marquee.plans import loads, revenue
 from marquee.plans.metadata import requested_pending
 from marquee.plans.revenue import stamp_ingestion
-from marquee.sources.files import replace_partitions
 
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
@@ -27,27 +28,26 @@ def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Type, validate, stamp and load every delivery file that has landed.
 
-    One delivery file carries one epoch, so each micro-batch replaces exactly
-    the bronze and quarantine partitions of the deliveries it read: a batch
-    replayed after a stop between writing and recording progress rewrites the
-    same partitions instead of appending them twice.  Loaded epochs are also
-    written to the bronze ledger, so batch loads see them as done.
+    Each micro-batch writes partitions of its own, so a delivery may come in
+    several files and batches.  A batch replayed after a stop between writing
+    and recording progress rewrites the same partitions instead of appending
+    them twice.  Loaded epochs are also written to the bronze ledger, so batch
+    loads see them as done, and what those have loaded is left out here.
     """
+    stream = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
     source = _file_stream(spark, landing, schemas.REVENUE_FEED, fmt, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked = revenue.with_reason(revenue.type_revenue_rows(batch)).cache()
+        ledger = loads.Ledger(spark, bronze_path)
+        by_batch_load = (ledger.entries().where(F.col("origin") == loads.FEED)
+                         .select(F.col("epoch").alias("delivery_epoch")))
+        checked = revenue.with_reason(revenue.type_revenue_rows(batch)).join(
+            by_batch_load, "delivery_epoch", "left_anti").cache()
         epochs = checked.select("delivery_epoch").distinct()
-        if epochs.limit(1).count() == 0:
-            checked.unpersist()
-            return
-        bad = checked.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
-        replace_partitions(bad, quarantine_path, ["delivery_epoch"])
-        good = stamp_ingestion(checked.where(F.col("reason").isNull()).drop("reason"),
-                               F.col("delivery_epoch"))
-        replace_partitions(good.select(*schemas.REVENUE.fieldNames()), bronze_path,
-                           ["_tf_ingestion_time"])
-        loads.Ledger(spark, bronze_path).record(epochs, loads.FEED)
+        if epochs.limit(1).count():
+            origin = f"{loads.STREAM}{stream}-{batch_id}"
+            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin)
+            ledger.record(epochs, origin)
         checked.unpersist()
 
     (source.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from marquee import schemas
 from marquee.operators.dedup import dedup_latest, upsert
 from marquee.operators.reports import sum0
-from marquee.plans.loads import SEED_TAG
+from marquee.plans.loads import SEED_TAG, with_origin
 from marquee.sources.snapshots import SnapshotTable
 
 DAILY = T.StructType([T.StructField("date", T.StringType()),
@@ -16,7 +16,7 @@ DAILY = T.StructType([T.StructField("date", T.StringType()),
 
 def _source(spark: SparkSession, path: str, schema: T.StructType,
             max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(with_origin(schema)).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

@@ -8,6 +8,7 @@ from marquee import schemas
 from marquee.plans import loads
 from marquee.plans.model import Medallion
 from marquee.sources.snapshots import SnapshotTable
+from marquee.streaming.bronze import stream_bronze_revenue
 
 from fixture_tables import REVENUE_FEED, write_sources
 
@@ -153,3 +154,32 @@ def test_project_and_enrich_left(spark):
     assert out == {"a": ("x", 1), "b": (None, 0)}
     assert project(master, ["v", "k"], {"v": "value"}).columns == ["value", "k"]
     assert filter_equals(master, "k", "b").count() == 1 and filter_equals(master, "k", None).count() == 2
+
+
+def test_deliveries_of_one_second_are_all_kept(spark, scratch):
+    wh = loads.Warehouse(scratch)
+    header = "distributor,id,date,title,revenue,theaters\n"
+    for name, lines in (("a", "N,r1,2024-01-05,Alpha,1,1\nN,r1,2024-01-05,Alpha,1,1\n"),
+                        ("b", "N,r1,2024-01-05,Alpha,1,1\nN,r2,bad,Beta,1,1\n"), ("c", "")):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(header + lines)
+    loaded = [loads.load_revenue_csv(spark, f"{scratch}/{name}.csv", 100, wh.bronze_revenue, wh.quarantine)
+              for name in ("a", "b", "c", "a", "b")]
+    assert loaded == [1, 1, 0, 0, 0]
+    assert loads.read_bronze_revenue(spark, wh.bronze_revenue).count() == 3
+    assert loads.read_bronze_revenue_after(spark, wh.bronze_revenue, 99).count() == 3
+    assert loads.read_quarantine(spark, wh.quarantine).count() == 1
+
+
+def test_a_streamed_delivery_may_span_batches(spark, scratch):
+    wh = loads.Warehouse(scratch)
+    landing = wh.path("landing")
+    for k in range(2):
+        spark.createDataFrame([(f"r{k}", "2024-01-05", f"T{k}", "1", "1", "N", 100)], schemas.REVENUE_FEED).coalesce(
+            1).write.mode("append").parquet(landing)
+    for _ in range(2):  # the second run finds nothing new
+        stream_bronze_revenue(spark, landing, wh.bronze_revenue, wh.quarantine, wh.path("checkpoint"),
+                              max_files_per_trigger=1)
+        assert loads.read_bronze_revenue(spark, wh.bronze_revenue).count() == 2
+    feed = spark.read.schema(schemas.REVENUE_FEED).parquet(landing)
+    assert loads.load_bronze_revenue(feed, wh.bronze_revenue, wh.quarantine) == 0
