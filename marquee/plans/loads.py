@@ -14,17 +14,16 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from marquee import schemas
 from marquee.operators.dedup import dedup_latest, upsert
 from marquee.plans import gold, metadata, revenue
 from marquee.sources.files import (by_name, csv_scan, parquet_scan,
                                    read_if_exists, replace_partitions)
-from marquee.sources.snapshots import SnapshotTable, filesystem
+from marquee.sources.snapshots import SLICE, SnapshotTable, filesystem
 
 LEDGER_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
                               T.StructField("origin", T.StringType())])
@@ -152,7 +151,7 @@ def read_bronze_revenue_after(spark: SparkSession, bronze_path: str, mark: int)
         return spark.createDataFrame([], schemas.REVENUE)
     base = bronze_path.rstrip("/")
     present = [f"{base}/_tf_ingestion_time={e}" for e in sorted(epochs)]
-    fs, root = filesystem(base)
+    fs, root = filesystem(spark, base)
     info = fs.get_file_info([f"{root}/_tf_ingestion_time={e}" for e in sorted(epochs)])
     present = [p for p, i in zip(present, info) if i.type != pafs.FileType.NotFound]
     if not present:
@@ -173,7 +172,10 @@ SEED_TAG = "seed"
 
 
 def silver_revenue_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, schemas.REVENUE, mark_column="_tf_ingestion_time")
+    """Silver revenue, sliced by month, so that a merge rewrites only months it touches."""
+    month = F.coalesce(F.regexp_extract("date", r"^(\d{4}-\d{2})-", 1), F.lit(""))
+    return SnapshotTable(spark, path, schemas.REVENUE, mark_column="_tf_ingestion_time",
+                         slice_by=F.when(month == "", F.lit("undated")).otherwise(month))
 
 
 def silver_metadata_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -193,6 +195,24 @@ class MergeResult:
     delta_rows: int
 
 
+def upsert_snapshot(table: SnapshotTable, incoming: DataFrame, keys: list[str],
+                    order_by: list[str], tag: str | None = None, mark: int | None = None) -> int:
+    """Commit the table upserted with ``incoming``; returns the new version.
+
+    Of a sliced table, only the slices that ``incoming`` touches are read and
+    rewritten.  The first merge after seeding rewrites all, because a seed has
+    no slices and may repeat keys.
+    """
+    head = table.latest()
+    rows = incoming.select(*table.schema.fieldNames())
+    if head is None or head.slices is None:
+        merged = upsert(table.read(), rows, keys, order_by,
+                        target_unique=head is None or head.tag != SEED_TAG)
+        return table.commit(merged, tag, mark)
+    merged = upsert(table.read(table.slices_of(rows)), rows, keys, order_by)
+    return table.commit(merged, tag, mark, keep_slices=True)
+
+
 def merge_into_snapshot(table: SnapshotTable, bronze: DataFrame, keys: list[str],
                         order_by: list[str]) -> MergeResult:
     """Upsert the bronze rows above the committed mark into a new snapshot.
@@ -208,10 +228,8 @@ def merge_into_snapshot(table: SnapshotTable, bronze: DataFrame, keys: list[str]
                       F.max("_tf_ingestion_time").alias("top")).collect()[0]
     if stats["rows"] == 0 and head is not None and head.tag != SEED_TAG:
         return MergeResult(None, mark, 0)
-    merged = upsert(table.read(), delta.select(*table.schema.fieldNames()), keys, order_by,
-                    target_unique=head is None or head.tag != SEED_TAG)
     new_mark = max(mark, int(stats["top"])) if stats["top"] is not None else mark
-    version = table.commit(merged, mark=new_mark)
+    version = upsert_snapshot(table, delta, keys, order_by, mark=new_mark)
     return MergeResult(version, new_mark, int(stats["rows"]))
 
 
@@ -389,69 +407,53 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, history_location: str,
     return build_gold(rev.read(), meta.read(), wh.gold)
 
 
-def replay_batches(table: SnapshotTable, bronze: DataFrame, group: int = 128) -> int:
+def replay_batches(table: SnapshotTable, bronze: DataFrame, batches_per_job: int = 128) -> int:
     """Merge bronze one ingestion batch at a time, in epoch order, one snapshot each.
 
-    Each snapshot equals the previous one upserted with the next batch.  To
-    avoid one Spark job per batch, consecutive batches are handled ``group``
-    at a time: one job computes the group's snapshots side by side (rows no
-    batch touches are shared by every step; a touched key is ranked per step
-    over the rows that step can see) and writes them as separate folders.
-    Each is then committed in epoch order with its own mark.  A stopped
-    replay resumes from the mark of the last committed snapshot and reaches
-    the same table.  Returns the number of batches merged.  The batch list
-    (one epoch per delivery) is small enough for the driver.
+    The first batch is an ordinary merge.  After it, one Spark job computes the
+    months that each of the next ``batches_per_job`` batches rewrites, because
+    a job for every small delivery would mostly wait.  The number changes the
+    speed only.  Snapshots are committed in epoch order, each with its own
+    mark, so a stopped replay resumes after the last committed batch.  Returns
+    the number of batches merged.  The batch list (one epoch per delivery) is
+    small enough for the driver.
     """
-    epochs = [r[0] for r in bronze.select("_tf_ingestion_time").distinct()
-              .orderBy("_tf_ingestion_time").collect()]
-    merged = 0
-    while True:
-        head = table.latest()
-        mark = int(head.mark) if head is not None and head.mark is not None else 0
-        todo = [e for e in epochs if e > mark][:group]
-        if not todo:
-            return merged
-        base = table.read()
-        if base is not None and head.tag == SEED_TAG:
-            base = dedup_latest(base, schemas.REVENUE_KEYS, schemas.REVENUE_ORDER)
-        rows = bronze.where((F.col("_tf_ingestion_time") > F.lit(mark))
-                            & (F.col("_tf_ingestion_time") <= F.lit(todo[-1])))
-        steps = replay_steps(base, rows.select(*table.schema.fieldNames()), todo)
-        folder = f"{table.path}/replay-{uuid.uuid4().hex}"
-        steps.write.partitionBy("_step").parquet(folder)
-        for k, epoch in enumerate(todo):
-            table.publish(f"{folder}/_step={k}", epoch)
-        merged += len(todo)
-
-
-def replay_steps(base: DataFrame | None, rows: DataFrame, epochs: list[int]) -> DataFrame:
-    """Snapshots after each of ``epochs`` (ascending), tagged with ``_step``.
-
-    Step k holds, per key, the best of the base row and the batch rows with
-    epoch at most epochs[k], by the silver survivor order.  Equal to applying
-    the batches one after another, because that order is total.
+    mark = table.mark()
+    todo = [r[0] for r in revenue.revenue_delta(bronze, mark).select("_tf_ingestion_time")
+            .distinct().orderBy("_tf_ingestion_time").collect()]
+    if not todo:
+        return 0
+    up_to = F.col("_tf_ingestion_time") <= F.lit(todo[0])
+    merge_silver_revenue(table, bronze.where(up_to))
+    for start in range(1, len(todo), batches_per_job):
+        epochs = todo[start:start + batches_per_job]
+        rows = bronze.where(F.col("_tf_ingestion_time").between(epochs[0], epochs[-1]))
+        location = f"{table.path}/replay-{uuid.uuid4().hex}"
+        (rewritten_slices(table, rows).hint("rebalance", "_epoch", SLICE)
+         .write.partitionBy("_epoch", SLICE).parquet(location))
+        slices = table.latest().slices
+        for epoch in epochs:
+            folder = f"{location}/_epoch={epoch}"
+            slices = {**slices, **table.written_slices(folder)}
+            table.publish(folder, epoch, slices=slices)
+    return len(todo)
+
+
+def rewritten_slices(table: SnapshotTable, rows: DataFrame) -> DataFrame:
+    """The slices that each batch in ``rows`` touches, as they stand after it.
+
+    A slice after a batch holds, per key, the best of the committed row and
+    all rows up to that batch.  That equals merging the batches in turn,
+    because the survivor order is total.
     """
-    keys, last = schemas.REVENUE_KEYS, len(epochs) - 1
-    step_of = F.array_position(F.array(*[F.lit(e) for e in epochs]),
-                               F.col("_tf_ingestion_time")).cast("int") - 1
-    incoming = rows.withColumns({"_from": step_of, "_side": F.lit(1)})
-    if base is None:
-        contest = incoming
-    else:
-        touched_keys = rows.select(*keys).distinct()
-        on = reduce(lambda a, b: a & b, [base[k].eqNullSafe(touched_keys[k]) for k in keys])
-        untouched = base.join(touched_keys, on, "left_anti")
-        touched = base.join(touched_keys, on, "left_semi")
-        contest = incoming.unionByName(touched.withColumns({"_from": F.lit(0), "_side": F.lit(0)}))
-    exploded = contest.withColumn("_step", F.explode(F.sequence(F.col("_from"), F.lit(last))))
-    order = [F.col(c).desc_nulls_last() for c in schemas.REVENUE_ORDER] + [F.col("_side").desc()]
-    w = Window.partitionBy("_step", *keys).orderBy(*order)
-    winners = (exploded.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-               .drop("_rank", "_from", "_side"))
-    if base is None:
-        return winners
-    every_step = untouched.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    return winners.unionByName(every_step)
+    rows = rows.select(*table.schema.fieldNames()).withColumn(SLICE, table.slice_by)
+    touched = rows.select(F.col("_tf_ingestion_time").alias("_epoch"), SLICE).distinct()
+    before = table.read(table.slices_of(rows)).withColumn(SLICE, table.slice_by)
+    contest = (before.withColumns({"_from": F.lit(0).cast("bigint"), "_side": F.lit(0)})
+               .unionByName(rows.withColumns({"_from": F.col("_tf_ingestion_time"), "_side": F.lit(1)})))
+    seen = contest.join(touched, SLICE).where(F.col("_from") <= F.col("_epoch"))
+    return dedup_latest(seen, ["_epoch", SLICE, *schemas.REVENUE_KEYS],
+                        [*schemas.REVENUE_ORDER, "_side"]).drop("_from", "_side")
 
 
 def read_wide(spark: SparkSession, gold_paths: dict[str, str], movies: bool = True,

@@ -9,7 +9,6 @@ and register it as the checkpoint folder, so tests and laptops work too.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,11 +41,6 @@ def build_session(master: str | None = None, app_name: str = "marquee",
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Dates derived from epochs are UTC dates; make the session agree."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -72,11 +66,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the checkpoint root for one run of one job."""
+    """A new path below the checkpoint root for one run of one job.  The folder
+    appears when Spark first writes to it."""
     root = checkpoint_root(spark)
-    path = f"{root}/marquee/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/marquee/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -9,6 +9,10 @@ never a half-written one; a failed write leaves an unpublished folder that no
 reader opens.  Records are tiny files handled on the driver through
 ``pyarrow.fs``, which speaks to local disks, HDFS and object stores alike.
 One writer per table is assumed.
+
+A big table can be cut into slices, such as months.  A commit then names one
+folder per slice, so a merge rewrites only the slices it touches and the new
+version shares all other folders with the old one.
 """
 
 from __future__ import annotations
@@ -19,17 +23,23 @@ import uuid
 from dataclasses import dataclass
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from marquee.sources.files import by_name
 
 
-def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme.  One without a scheme lies on the cluster's
+    default file system, where Spark itself would write it."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
+def filesystem(spark: SparkSession, path: str) -> tuple[pafs.FileSystem, str]:
     """A pyarrow file system and the path inside it for a Spark-style path."""
+    path = qualified(spark, path)
     if path.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
     uri = "s3://" + path.split("://", 1)[1] if path.startswith("s3a://") else path
     return pafs.FileSystem.from_uri(uri)
 
@@ -41,6 +51,10 @@ class Commit:
     mark: int | None
     tag: str | None
     committed_at: float
+    slices: dict[str, str] | None = None
+
+
+SLICE = "_slice"
 
 
 class SnapshotTable:
@@ -48,13 +62,16 @@ class SnapshotTable:
 
     ``mark_column`` names the column whose maximum is recorded with each
     commit: the high-water mark an incremental load resumes from.
+    ``slice_by`` gives the slice of a row as short text.  It must follow from
+    the table's key, so that a key never changes slices, and have few values:
+    each commit record lists them all.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 mark_column: str | None = None):
+                 mark_column: str | None = None, slice_by: Column | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.mark_column = mark_column
-        self._fs, self._root = filesystem(self.path)
+        self.mark_column, self.slice_by = mark_column, slice_by
+        self._fs, self._root = filesystem(spark, self.path)
 
     @property
     def _commit_dir(self) -> str:
@@ -83,12 +100,28 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def read(self) -> DataFrame | None:
-        """The committed table, or None for a table never committed."""
+    def read(self, slices: list[str] | None = None) -> DataFrame | None:
+        """The committed table, or None for a table never committed.
+
+        ``slices`` limits a sliced version to those named; a version without
+        slices is always read whole.
+        """
         head = self.latest()
         if head is None:
             return None
-        return by_name(self.spark.read.schema(self.schema).parquet(head.location), self.schema)
+        if head.slices is None:
+            folders = [head.location]
+        else:
+            folders = [f for name, f in head.slices.items() if slices is None or name in slices]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return by_name(self.spark.read.schema(self.schema).parquet(*folders), self.schema)
+
+    def slices_of(self, rows: DataFrame) -> list[str] | None:
+        """Names of the slices that hold the keys of ``rows``; None if the table has none."""
+        if self.slice_by is None:
+            return None
+        return [r[0] for r in rows.select(self.slice_by).distinct().collect()]
 
     def read_or_empty(self) -> DataFrame:
         df = self.read()
@@ -99,18 +132,16 @@ class SnapshotTable:
         head = self.latest()
         return int(head.mark) if head is not None and head.mark is not None else 0
 
-    def has_tag(self, tag: str) -> bool:
-        return any(c.tag == tag for c in self.commits())
-
-    def publish(self, location: str, mark: int | None = None, tag: str | None = None) -> int:
+    def publish(self, location: str, mark: int | None = None, tag: str | None = None,
+                slices: dict[str, str] | None = None) -> int:
         """Publish an already written version folder as the next version."""
         head = self.latest()
         version = 0 if head is None else head.version + 1
         if mark is None and self.mark_column:
             row = (self.spark.read.schema(self.schema).parquet(location)
                    .agg(F.max(self.mark_column)).collect()[0][0])
-            mark = int(row) if row is not None else (head.mark if head else 0)
-        record = Commit(version, location, mark, tag, time.time())
+            mark = max((int(m) for m in (row, head.mark if head else None) if m is not None), default=None)
+        record = Commit(version, location, mark, tag, time.time(), slices)
         self._fs.create_dir(self._commit_dir, recursive=True)
         final = f"{self._commit_dir}/{version:020d}.json"
         staging = f"{self._commit_dir}/.{version:020d}.{uuid.uuid4().hex}.tmp"
@@ -119,15 +150,29 @@ class SnapshotTable:
         self._fs.move(staging, final)
         return version
 
-    def commit(self, df: DataFrame, tag: str | None = None, mark: int | None = None) -> int:
+    def commit(self, df: DataFrame, tag: str | None = None, mark: int | None = None,
+               keep_slices: bool = False) -> int:
         """Write ``df`` as the next version and publish it; returns the version.
 
         ``mark`` may be passed when the caller already knows the new maximum
-        of the mark column; otherwise it is read from the written data.
+        of the mark column; otherwise it is read from the written data.  With
+        ``keep_slices``, ``df`` replaces only the slices it holds.
         """
         location = f"{self.path}/v-{uuid.uuid4().hex}"
-        by_name(df, self.schema).write.mode("errorifexists").parquet(location)
-        return self.publish(location, mark, tag)
+        rows = by_name(df, self.schema)
+        if self.slice_by is None:
+            rows.write.mode("errorifexists").parquet(location)
+            return self.publish(location, mark, tag)
+        (rows.withColumn(SLICE, self.slice_by).hint("rebalance", SLICE)
+         .write.mode("errorifexists").partitionBy(SLICE).parquet(location))
+        kept = (self.latest().slices or {}) if keep_slices else {}
+        return self.publish(location, mark, tag, {**kept, **self.written_slices(location)})
+
+    def written_slices(self, location: str) -> dict[str, str]:
+        """Folder of each slice below a folder partitioned by slice."""
+        fs, root = filesystem(self.spark, location)
+        names = [i.base_name for i in fs.get_file_info(pafs.FileSelector(root))]
+        return {n.split("=", 1)[1]: f"{location}/{n}" for n in names if n.startswith(f"{SLICE}=")}
 
     def adopt(self, location: str, tag: str | None = None) -> int:
         """Publish an existing Parquet dataset as the next version, without copying."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from marquee import schemas
 from marquee.operators.dedup import dedup_latest, upsert
 from marquee.operators.reports import sum0
-from marquee.plans.loads import SEED_TAG, with_origin
+from marquee.plans.loads import SEED_TAG, upsert_snapshot, with_origin
 from marquee.sources.snapshots import SnapshotTable
 
 DAILY = T.StructType([T.StructField("date", T.StringType()),
@@ -27,9 +27,7 @@ def _merge(table: SnapshotTable, batch: DataFrame, keys: list[str], order_by: li
     head = table.latest()
     if head is not None and head.tag == tag:
         return
-    result = upsert(table.read(), batch.select(*table.schema.fieldNames()), keys, order_by,
-                    target_unique=head is None or head.tag != SEED_TAG)
-    table.commit(result, tag=tag)
+    upsert_snapshot(table, batch, keys, order_by, tag=tag)
 
 
 def stream_upsert(spark: SparkSession, source_path: str, source_schema: T.StructType,
@@ -83,7 +81,7 @@ def stream_daily_revenue(spark: SparkSession, bronze_path: str, silver: Snapshot
         if head is not None and head.tag == tag:
             return
         days = batch.select("date").distinct()
-        fresh = daily_totals(silver.read().join(days, "date", "left_semi"))
+        fresh = daily_totals(silver.read(silver.slices_of(batch)).join(days, "date", "left_semi"))
         daily.commit(upsert(daily.read(), fresh, ["date"], []), tag=tag)
 
     (source.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
 
 from marquee import schemas
 from marquee.plans import loads
 from marquee.plans.model import Medallion
-from marquee.sources.snapshots import SnapshotTable
+from marquee.sources.snapshots import SnapshotTable, qualified
 from marquee.streaming.bronze import stream_bronze_revenue
 
 from fixture_tables import REVENUE_FEED, write_sources
@@ -100,7 +100,7 @@ def test_grouped_replay_equals_one_merge_on_real_deliveries(spark, scratch, smal
     table = loads.silver_revenue_table(spark, wh.silver_revenue)
     loads.seed_snapshot(table, m.sources.path("revenue_history"))
     epochs = bronze.select("_tf_ingestion_time").distinct().count()
-    assert loads.replay_batches(table, bronze, group=200) == epochs
+    assert loads.replay_batches(table, bronze, batches_per_job=200) == epochs
     assert len(table.commits()) == epochs + 1
     assert table_rows(table.read()) == table_rows(m.silver_revenue)
     third = table.commits()[epochs // 3]
@@ -183,3 +183,59 @@ def test_a_streamed_delivery_may_span_batches(spark, scratch):
         assert loads.read_bronze_revenue(spark, wh.bronze_revenue).count() == 2
     feed = spark.read.schema(schemas.REVENUE_FEED).parquet(landing)
     assert loads.load_bronze_revenue(feed, wh.bronze_revenue, wh.quarantine) == 0
+
+
+def revenue_row(key, date, title, revenue, epoch):
+    return (key, date, title, revenue, 1, "N", epoch, "1970-01-01")
+
+
+def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
+    # Invented history: a repeated key (the later row stays), an undated row and two months.
+    history = [revenue_row("a", "2024-01-05", "Alpha", 1, 5), revenue_row("b", "2024-01-05", "Alpha", 2, 6),
+               revenue_row("c", "2024-02-05", "Alpha", 3, 5), revenue_row("d", None, "Alpha", 4, 5)]
+    src = write_sources(spark, f"{scratch}/src", history=history)
+    table = loads.silver_revenue_table(spark, f"{scratch}/silver")
+    loads.seed_snapshot(table, f"{src}/revenue_history.parquet")
+
+    def merge(*rows):
+        loads.merge_silver_revenue(table, spark.createDataFrame(rows, schemas.REVENUE))
+        return table.latest().slices
+
+    first = merge(revenue_row("e", "2024-03-01", "Beta", 5, 7))
+    assert sorted(first) == ["2024-01", "2024-02", "2024-03", "undated"]
+    second = merge(revenue_row("f", "2024-02-05", "Alpha", 6, 8), revenue_row("g", "2024-04-01", "Beta", 7, 8))
+    assert {m for m in second if second[m] != first.get(m)} == {"2024-02", "2024-04"}
+    assert sorted(r.id for r in table.read().collect()) == ["b", "d", "e", "f", "g"]
+    assert table.mark() == 8
+
+
+def test_a_stopped_replay_resumes_after_the_last_committed_batch(spark, scratch, monkeypatch):
+    rows = [revenue_row(f"r{e}", "2024-01-05" if e % 2 else "2024-02-05", "Alpha", e, e) for e in range(1, 6)]
+    bronze = spark.createDataFrame(rows, schemas.REVENUE)
+    table = loads.silver_revenue_table(spark, f"{scratch}/silver")
+    publish = SnapshotTable.publish
+
+    def stop_at_four(self, location, mark=None, tag=None, slices=None):
+        if mark == 4:
+            raise RuntimeError("stopped")
+        return publish(self, location, mark, tag, slices)
+
+    monkeypatch.setattr(SnapshotTable, "publish", stop_at_four)
+    with pytest.raises(RuntimeError):
+        loads.replay_batches(table, bronze)
+    assert table.mark() == 3 and sorted(r.id for r in table.read().collect()) == ["r2", "r3"]
+    monkeypatch.undo()
+    assert loads.replay_batches(table, bronze) == 2
+    assert [c.mark for c in table.commits()] == [1, 2, 3, 4, 5]
+    assert sorted(r.id for r in table.read().collect()) == ["r4", "r5"]
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://127.0.0.1:9")
+    try:
+        assert qualified(spark, "/silver") == "hdfs://127.0.0.1:9/silver"
+        assert qualified(spark, "file:/silver") == "file:/silver"
+    finally:
+        conf.set("fs.defaultFS", before)
