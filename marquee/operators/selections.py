@@ -1,11 +1,14 @@
 """Saved dashboard selections evaluated together in one job.
 
-Each selection is a filter on W.  Rows are paired with the selections they
-satisfy, then aggregated by selection.  Selections naming one distributor
-are paired by an equi-join on the distributor (hash-partitioned, no pairing
-of unrelated rows); only the selections that accept any distributor need a
-nested-loop pairing, and that side is broadcast only after its size is
-checked.
+Each selection is a filter on W.  W is first summed into cells, which hold all
+rows that no selection can tell apart by date.  Cells and selections then meet
+on equal keys:
+
+- The start and end dates of all selections cut the calendar into spans, and a
+  dated selection covers whole spans.
+- A cell is listed under its own span and distributor and under "any", so that
+  a selection without one of these filters finds it there.
+- Genre patterns are tried once on each distinct genre text.
 """
 
 from __future__ import annotations
@@ -13,46 +16,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marquee.functions.genres import genre_matches
-from marquee.operators.reports import kpi_aggregates, sum0
+from marquee.operators.reports import sum0
 
 ANY_DISTRIBUTOR = "All"
-# Largest any-distributor selection set that is broadcast to every task.
-MAX_BROADCAST_SELECTIONS = 10_000
+MEASURES = ["records", "revenue", "theaters", "theaters_known"]
+
+
+def _day(column: str) -> Column:
+    return F.try_to_date(column, "yyyy-MM-dd")
+
+
+def _dated(selections: DataFrame) -> DataFrame:
+    """Selections with a date filter that can keep a row."""
+    return (selections.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+            .withColumns({"first": _day("start_date"), "last": _day("end_date")})
+            .where(F.col("first") <= F.col("last")))
+
+
+def calendar_spans(selections: DataFrame) -> DataFrame:
+    """Each day between the first and the last date of any selection (``date``),
+    with the first day of its span (``span``)."""
+    cuts = (_dated(selections).select(F.explode(F.array("first", F.date_add("last", 1))).alias("span"))
+            .distinct())
+    following = F.lead("span").over(Window.orderBy("span"))
+    return (cuts.withColumn("next", following).where(F.col("next").isNotNull())
+            .select("span", F.explode(F.sequence("span", F.date_sub("next", 1))).alias("date")))
 
 
-def _sel(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"sel_{c}") for c in df.columns])
+def selection_keys(selections: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per selection and span it covers.  A null ``span_key`` or
+    ``distributor_key`` stands for any."""
+    starts = spans.select("span").distinct()
+    days = _dated(selections).withColumn("span_key", F.explode(F.sequence("first", "last")))
+    covered = days.join(starts, days["span_key"] == starts["span"], "left_semi")
+    undated = (selections.where(F.col("start_date").isNull() | F.col("end_date").isNull())
+               .withColumn("span_key", F.lit(None).cast("date")))
+    named = F.when(F.col("distributor") != ANY_DISTRIBUTOR, F.col("distributor"))
+    return covered.select(*undated.columns).unionByName(undated).select(
+        "selection_id", "span_key", named.alias("distributor_key"),
+        F.coalesce("enriched_only", F.lit(True)).alias("enriched_only"), "genre_pattern")
 
 
-def _other_filters() -> Column:
-    enriched = ~F.col("sel_enriched_only") | (F.col("is_enriched") == 1)
-    dated = (F.col("sel_start_date").isNull() | F.col("sel_end_date").isNull()
-             | F.col("date").between(F.try_to_date("sel_start_date", "yyyy-MM-dd"),
-                                     F.try_to_date("sel_end_date", "yyyy-MM-dd")))
-    genre = F.col("sel_genre_pattern").isNull() | F.coalesce(
-        genre_matches("genre", F.col("sel_genre_pattern")), F.lit(False))
-    return enriched & dated & genre
+def selected_cells(w: DataFrame, selections: DataFrame, keep: list[str]) -> DataFrame:
+    """Sums of W per selection and ``keep`` columns, in cells that the selection keeps."""
+    spans = calendar_spans(selections)
+    by = list(dict.fromkeys(["span", "distributor", "genre", "is_enriched", *keep]))
+    cells = w.join(spans, "date", "left").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("revenue").alias("revenue"),
+        F.sum("theaters").alias("theaters"), F.count("theaters").alias("theaters_known"))
 
+    patterns = selections.agg(F.collect_set("genre_pattern")).scalar()
+    genres = (cells.select("genre").where(F.col("genre").isNotNull()).distinct()
+              .withColumn("patterns", patterns)
+              .withColumn("patterns", F.filter("patterns", lambda p: genre_matches("genre", p))))
+    listed = cells.join(genres, "genre", "left")
+    for column in ("span", "distributor"):
+        own_and_any = F.array_distinct(F.array(F.col(column), F.lit(None)))
+        listed = listed.withColumn(f"{column}_key", F.explode(own_and_any))
 
-def selection_rows(w: DataFrame, selections: DataFrame) -> DataFrame:
-    """W rows paired with the id of every selection they satisfy."""
-    sel = _sel(selections)
-    any_dist = F.col("sel_distributor").isNull() | (F.col("sel_distributor") == ANY_DISTRIBUTOR)
-    specific = sel.where(~any_dist)
-    open_ = sel.where(any_dist)
-    by_dist = w.join(specific, w["distributor"] == specific["sel_distributor"]) \
-               .where(_other_filters())
-    if open_.count() <= MAX_BROADCAST_SELECTIONS:
-        open_ = F.broadcast(open_)
-    any_rows = w.join(open_, _other_filters())
-    cols = ["sel_selection_id", *w.columns]
-    return (by_dist.select(*cols).unionByName(any_rows.select(*cols))
-            .withColumnRenamed("sel_selection_id", "selection_id"))
+    wanted = selection_keys(selections, spans)
+    same = (listed["span_key"].eqNullSafe(wanted["span_key"])
+            & listed["distributor_key"].eqNullSafe(wanted["distributor_key"]))
+    kept = ((~F.col("enriched_only") | (F.col("is_enriched") == 1))
+            & (F.col("genre_pattern").isNull() | F.array_contains("patterns", F.col("genre_pattern"))))
+    return (listed.join(wanted, same).where(kept).groupBy("selection_id", *keep)
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def kpis_per_selection(w: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline figures of every selection, including selections that keep no row."""
-    figures = selection_rows(w, selections).groupBy("selection_id").agg(*kpi_aggregates())
+    movies = selected_cells(w, selections, ["_sk_movie", "imdb_rating", "is_enriched"])
+    rated = F.when(F.col("imdb_rating").isNotNull(), F.col("records"))
+    figures = movies.groupBy("selection_id").agg(
+        F.sum("records").alias("records"), sum0("revenue").alias("total_revenue"),
+        F.count_distinct("_sk_movie").alias("unique_movies"),
+        F.try_divide(F.sum("theaters"), F.sum("theaters_known")).alias("avg_theaters"),
+        F.try_divide(F.sum(F.col("imdb_rating") * F.col("records")), F.sum(rated)).alias("avg_rating"),
+        (F.sum(F.col("is_enriched") * F.col("records")) * 100.0 / F.sum("records")).alias("enrichment_rate"))
     out = selections.select("selection_id").join(figures, "selection_id", "left")
     return out.select("selection_id",
                       F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
@@ -63,9 +103,10 @@ def kpis_per_selection(w: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def top_distributors_per_selection(w: DataFrame, selections: DataFrame, k: int = 10) -> DataFrame:
-    rows = selection_rows(w, selections).where(F.col("distributor").isNotNull())
-    g = rows.groupBy("selection_id", "distributor").agg(sum0("revenue").alias("revenue"))
+    """The ``k`` distributors with the most revenue under each selection."""
+    sums = selected_cells(w.where(F.col("distributor").isNotNull()), selections, ["distributor"])
     rank = Window.partitionBy("selection_id").orderBy(F.col("revenue").desc(),
                                                       F.col("distributor").asc())
-    return (g.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+    return (sums.withColumn("revenue", F.coalesce("revenue", F.lit(0)))
+            .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
             .select("selection_id", F.col("rank").cast("int"), "distributor", "revenue"))
