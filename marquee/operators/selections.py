@@ -8,7 +8,7 @@ on equal keys:
   dated selection covers whole spans.
 - A cell is listed under its own span and distributor and under "any", so that
   a selection without one of these filters finds it there.
-- Genre patterns are tried once on each distinct genre text.
+- Genre patterns are tried once on each cell, not on each row and selection.
 """
 
 from __future__ import annotations
@@ -66,10 +66,8 @@ def selected_cells(w: DataFrame, selections: DataFrame, keep: list[str]) -> Data
         F.sum("theaters").alias("theaters"), F.count("theaters").alias("theaters_known"))
 
     patterns = selections.agg(F.collect_set("genre_pattern")).scalar()
-    genres = (cells.select("genre").where(F.col("genre").isNotNull()).distinct()
-              .withColumn("patterns", patterns)
+    listed = (cells.withColumn("patterns", patterns)
               .withColumn("patterns", F.filter("patterns", lambda p: genre_matches("genre", p))))
-    listed = cells.join(genres, "genre", "left")
     for column in ("span", "distributor"):
         own_and_any = F.array_distinct(F.array(F.col(column), F.lit(None)))
         listed = listed.withColumn(f"{column}_key", F.explode(own_and_any))
