@@ -12,6 +12,7 @@ So a rerun appends every delivery and every fetch run exactly once.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ LEDGER_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
 # metadata appended from API answers can share an epoch, so the metadata table
 # keeps them in separate sub-partitions and each is replaced on its own.
 FEED, LANDED, API = "feed", "landed", "api"
-# Streams read the feed too; each of their micro-batches has an origin of its own.
+# Streams read deliveries and answers too; each of their micro-batches has an origin of its own.
 STREAM = "stream-"
 BRONZE_PARTITIONS = ["_tf_ingestion_time", "origin"]
 
@@ -49,7 +50,7 @@ class Ledger:
 
     def epochs(self, origin: str) -> DataFrame:
         same = F.col("origin") == origin
-        if origin == FEED:
+        if origin in (FEED, API):
             same |= F.col("origin").startswith(STREAM)
         return self.entries().where(same).select("epoch")
 
@@ -57,6 +58,15 @@ class Ledger:
         (epochs.select(F.col(epochs.columns[0]).cast("bigint").alias("epoch")).distinct()
          .withColumn("origin", F.lit(origin)).coalesce(1).write.mode("append").json(self.path))
 
+    def record_one(self, epoch: int, origin: str) -> None:
+        """Record a single batch without a Spark job."""
+        fs, root = filesystem(self.spark, self.path)
+        fs.create_dir(root, recursive=True)
+        name = f"{origin}-{epoch}.json"
+        with fs.open_output_stream(f"{root}/.{name}.tmp") as file:
+            file.write(json.dumps({"epoch": epoch, "origin": origin}).encode("utf-8"))
+        fs.move(f"{root}/.{name}.tmp", f"{root}/{name}")
+
 
 def with_origin(schema: T.StructType) -> T.StructType:
     """A bronze table's columns as written, with the origin of each batch."""
@@ -298,22 +308,24 @@ def read_bronze_metadata(spark: SparkSession, bronze_path: str,
 
 
 def append_runs(rows: DataFrame, runs: DataFrame, bronze_path: str) -> int:
-    """Append fetch-run rows as one bronze batch per run, skipping runs already
-    loaded; ``runs`` lists every run processed, including runs that added nothing."""
-    spark = rows.sparkSession
-    ledger = Ledger(spark, bronze_path)
-    done = ledger.epochs(API)
-    todo_runs = runs.select(F.col("run_epoch").alias("epoch")).distinct() \
-                    .join(done, "epoch", "left_anti").cache()
-    n = todo_runs.count()
-    if n:
-        todo = rows.join(todo_runs.withColumnRenamed("epoch", "_tf_ingestion_time"),
-                         "_tf_ingestion_time", "left_semi")
-        replace_partitions(todo.withColumn("origin", F.lit(API)), bronze_path,
-                           BRONZE_PARTITIONS)
-        ledger.record(todo_runs, API)
-    todo_runs.unpersist()
-    return n
+    """Append fetch-run rows as one bronze batch per run, in run order.
+
+    ``runs`` lists every run processed, including runs that added nothing.  One
+    job writes the partitions of all runs not yet loaded.  Readers see a run
+    once the ledger names it, and runs enter the ledger one by one, so a
+    stopped backfill resumes at the first run that is missing there.
+    """
+    ledger = Ledger(rows.sparkSession, bronze_path)
+    epoch = F.col("run_epoch").alias("epoch")
+    todo = [r.epoch for r in runs.select(epoch).distinct().join(ledger.epochs(API), "epoch", "left_anti")
+            .orderBy("epoch").collect()]
+    if todo:
+        loaded = ledger.epochs(API).withColumnRenamed("epoch", "_tf_ingestion_time")
+        fresh = rows.join(loaded, "_tf_ingestion_time", "left_anti")
+        replace_partitions(fresh.withColumn("origin", F.lit(API)), bronze_path, BRONZE_PARTITIONS)
+    for run in todo:
+        ledger.record_one(run, API)
+    return len(todo)
 
 
 # --- gold ------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from marquee.operators.responses import OK, RATE_LIMITED, classify_responses, ex
 from marquee.plans import loads, revenue
 from marquee.plans.metadata import requested_pending
 from marquee.plans.revenue import stamp_ingestion
+from marquee.sources.files import replace_partitions
 
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
@@ -23,6 +24,11 @@ def _file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
     return reader.load(path)
 
 
+def _origin(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch in the bronze ledger; a replayed batch has the same name."""
+    return f"{loads.STREAM}{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
+
 def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
                           quarantine_path: str, checkpoint: str, fmt: str = "parquet",
                           max_files_per_trigger: int | None = None) -> None:
@@ -34,7 +40,6 @@ def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
     them twice.  Loaded epochs are also written to the bronze ledger, so batch
     loads see them as done, and what those have loaded is left out here.
     """
-    stream = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
     source = _file_stream(spark, landing, schemas.REVENUE_FEED, fmt, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +50,7 @@ def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
             by_batch_load, "delivery_epoch", "left_anti").cache()
         epochs = checked.select("delivery_epoch").distinct()
         if epochs.limit(1).count():
-            origin = f"{loads.STREAM}{stream}-{batch_id}"
+            origin = _origin(checkpoint, batch_id)
             loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin)
             ledger.record(epochs, origin)
         checked.unpersist()
@@ -93,14 +98,16 @@ def _cut_function():
 
 
 def stream_bronze_metadata(spark: SparkSession, landing: str, pending: DataFrame,
-                           sink_path: str, checkpoint: str,
+                           bronze_path: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Append accepted metadata rows as API answers stream in.
 
     Answers for pending titles are classified and flattened on the JVM; the
     only Python step is the per-run cut, kept in Spark's checkpointed state so
-    it holds across micro-batches and restarts.  The file sink records every
-    committed batch in its log, so no answer is appended twice.
+    it holds across micro-batches and restarts.  Each micro-batch writes
+    partitions of its own in the bronze metadata table and then enters its
+    ledger, so a replayed batch appends nothing twice and batch loads and
+    silver merges see the rows.
     """
     answers = _file_stream(spark, landing, schemas.API_RESPONSES, "parquet",
                            max_files_per_trigger)
@@ -114,6 +121,16 @@ def stream_bronze_metadata(spark: SparkSession, landing: str, pending: DataFrame
     accepted = flat.groupBy("run_epoch").applyInPandasWithState(
         _cut_function(), _CUT_OUTPUT, _CUT_STATE, "append", GroupStateTimeout.NoTimeout)
     rows = stamp_ingestion(accepted, F.col("run_epoch")).select(*schemas.METADATA.fieldNames())
-    (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-     .partitionBy("_tf_ingestion_time").trigger(availableNow=True).start(sink_path)
-     .awaitTermination())
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.cache()
+        runs = batch.select("_tf_ingestion_time").distinct()
+        if runs.limit(1).count():
+            origin = _origin(checkpoint, batch_id)
+            replace_partitions(batch.withColumn("origin", F.lit(origin)), bronze_path,
+                               loads.BRONZE_PARTITIONS)
+            loads.Ledger(spark, bronze_path).record(runs, origin)
+        batch.unpersist()
+
+    (rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())

@@ -7,6 +7,7 @@ import pytest
 from marquee import schemas
 from marquee.plans import loads
 from marquee.plans.model import Medallion
+from marquee.sources.files import by_name
 from marquee.sources.snapshots import SnapshotTable, qualified
 from marquee.streaming.bronze import stream_bronze_revenue
 
@@ -239,3 +240,24 @@ def test_paths_without_a_scheme_follow_the_default_file_system(spark):
         assert qualified(spark, "file:/silver") == "file:/silver"
     finally:
         conf.set("fs.defaultFS", before)
+
+
+def test_a_stopped_backfill_resumes_at_the_first_missing_run(spark, scratch, monkeypatch):
+    metadata = spark.createDataFrame([("Alpha", 1), ("Beta", 3)], "title string, _tf_ingestion_time bigint")
+    rows = by_name(metadata, schemas.METADATA)
+    runs = spark.createDataFrame([(3,), (1,), (2,)], "run_epoch bigint")  # run 2 adds nothing
+    record = loads.Ledger.record_one
+
+    def stop_at_two(self, epoch, origin):
+        if epoch == 2:
+            raise RuntimeError("stopped")
+        record(self, epoch, origin)
+
+    monkeypatch.setattr(loads.Ledger, "record_one", stop_at_two)
+    with pytest.raises(RuntimeError):
+        loads.append_runs(rows, runs, f"{scratch}/bronze")
+    assert [r.title for r in loads.read_bronze_metadata(spark, f"{scratch}/bronze").collect()] == ["Alpha"]
+    monkeypatch.undo()
+    assert loads.append_runs(rows, runs, f"{scratch}/bronze") == 2
+    assert loads.append_runs(rows, runs, f"{scratch}/bronze") == 0
+    assert sorted(r.title for r in loads.read_bronze_metadata(spark, f"{scratch}/bronze").collect()) == ["Alpha", "Beta"]

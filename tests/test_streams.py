@@ -6,9 +6,10 @@ from marquee import schemas
 from marquee.plans import loads
 from marquee.plans.model import Medallion
 from marquee.sources.snapshots import SnapshotTable
+from marquee.streaming.bronze import stream_bronze_metadata
 from marquee.streaming.silver import DAILY, stream_daily_revenue, stream_upsert
 
-from fixture_tables import REVENUE_FEED, write_sources
+from fixture_tables import REVENUE_FEED, api_rows, write_sources
 
 
 def table_rows(df):
@@ -53,3 +54,20 @@ def test_streaming_daily_revenue_replaces_revised_days(spark, scratch):
                          max_files_per_trigger=1)
     got = {r.date: r.revenue for r in daily.read().collect()}
     assert got == {"2024-01-05": 150, "2024-01-06": 250, "2024-02-05": 400}
+
+
+def test_streamed_metadata_keeps_the_cut_and_reaches_silver(spark, scratch):
+    # One run in three files: answers, the rate limit, and an answer after it.
+    answers = api_rows()
+    pending = spark.createDataFrame([(a[2],) for a in answers], "title string")
+    wh = loads.Warehouse(scratch)
+    for part in (answers[:4], answers[4:7], answers[7:]):
+        spark.createDataFrame(part, schemas.API_RESPONSES).coalesce(1).write.mode("append").parquet(wh.path("landing"))
+        stream_bronze_metadata(spark, wh.path("landing"), pending, wh.bronze_metadata, wh.path("checkpoint"))
+    bronze = loads.read_bronze_metadata(spark, wh.bronze_metadata)
+    assert sorted(r.title for r in bronze.collect()) == ["Alpha", "Beta", "Delta", "GAMMA"]
+    table = loads.silver_metadata_table(spark, wh.silver_metadata)
+    loads.merge_silver_metadata(table, bronze)
+    assert table.read().count() == 4
+    responses = spark.createDataFrame(answers, schemas.API_RESPONSES)
+    assert loads.load_bronze_metadata(responses, pending, wh.bronze_metadata) == 0
