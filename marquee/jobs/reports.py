@@ -9,11 +9,6 @@ from marquee.operators import quality as Q
 from marquee.operators import selections as S
 from marquee.plans.model import Medallion
 
-def _wide(spark: SparkSession, source_dir: str, movies: bool = True,
-          distributors: bool = True) -> DataFrame:
-    """W with only the dimensions a report reads."""
-    return Medallion(spark, source_dir).wide_with(movies, distributors)
-
 
 def revenue_wide_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return Medallion(spark, source_dir).wide
@@ -28,27 +23,27 @@ def formatted_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.daily_revenue(_wide(spark, source_dir, movies=False, distributors=False))
+    return R.daily_revenue(Medallion(spark, source_dir).wide_without_movies)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.monthly_revenue(_wide(spark, source_dir, movies=False, distributors=False))
+    return R.monthly_revenue(Medallion(spark, source_dir).wide_without_movies)
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.weekday_revenue(_wide(spark, source_dir, movies=False, distributors=False))
+    return R.weekday_revenue(Medallion(spark, source_dir).wide_without_movies)
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.date_bounds(_wide(spark, source_dir, movies=False, distributors=False))
+    return R.date_bounds(Medallion(spark, source_dir).wide_without_movies)
 
 
 def distributor_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distributor_options(_wide(spark, source_dir, movies=False))
+    return R.distributor_options(Medallion(spark, source_dir).wide_without_movies)
 
 
 def genre_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_options(_wide(spark, source_dir, distributors=False))
+    return R.genre_options(Medallion(spark, source_dir).wide)
 
 
 def top_movie_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,14 +52,15 @@ def top_movie_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rating_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.rating_vs_revenue(_wide(spark, source_dir, distributors=False))
+    return R.rating_vs_revenue(Medallion(spark, source_dir).wide)
 
 
 def filtered_wide_rows(spark: SparkSession, source_dir: str, enriched_only: bool = True,
                        start: str | None = "2024-01-01", end: str | None = "2024-12-31",
                        distributor: str | None = "Meridian Lantern Pictures",
                        genre_pattern: str | None = "drama") -> DataFrame:
-    w = R.apply_filters(Medallion(spark, source_dir).wide, enriched_only, start, end,
+    dates = None if start is None or end is None else (start, end)
+    w = R.apply_filters(Medallion(spark, source_dir, dates).wide, enriched_only, start, end,
                         distributor, genre_pattern)
     return w.select("_sk_revenue_id", "date", "title", "revenue", "distributor", "genre",
                     "is_enriched")
@@ -75,39 +71,39 @@ def sample_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def genre_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_rows(_wide(spark, source_dir, distributors=False))
+    return R.genre_rows(Medallion(spark, source_dir).wide)
 
 
 def top_genres_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_genres_by_revenue(_wide(spark, source_dir, distributors=False))
+    return R.top_genres_by_revenue(Medallion(spark, source_dir).wide)
 
 
 def top_genres_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_genres_by_rating(_wide(spark, source_dir, distributors=False))
+    return R.top_genres_by_rating(Medallion(spark, source_dir).wide)
 
 
 def genre_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_distribution(_wide(spark, source_dir, distributors=False))
+    return R.genre_distribution(Medallion(spark, source_dir).wide)
 
 
 def genre_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.genre_monthly_revenue(_wide(spark, source_dir, distributors=False))
+    return R.genre_monthly_revenue(Medallion(spark, source_dir).wide)
 
 
 def top_distributors_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_distributors_by_revenue(_wide(spark, source_dir, movies=False))
+    return R.top_distributors_by_revenue(Medallion(spark, source_dir).wide_without_movies)
 
 
 def top_distributors_by_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_distributors_by_movies(_wide(spark, source_dir, movies=False))
+    return R.top_distributors_by_movies(Medallion(spark, source_dir).wide_without_movies)
 
 
 def distributor_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distributor_market_share(_wide(spark, source_dir, movies=False))
+    return R.distributor_market_share(Medallion(spark, source_dir).wide_without_movies)
 
 
 def distributor_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distributor_monthly_revenue(_wide(spark, source_dir, movies=False))
+    return R.distributor_monthly_revenue(Medallion(spark, source_dir).wide_without_movies)
 
 
 def top_movies_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,7 +111,7 @@ def top_movies_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_movies_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_movies_by_rating(_wide(spark, source_dir, distributors=False))
+    return R.top_movies_by_rating(Medallion(spark, source_dir).wide)
 
 
 def filtered_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +119,7 @@ def filtered_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.enrichment_coverage(_wide(spark, source_dir, distributors=False))
+    return R.enrichment_coverage(Medallion(spark, source_dir).wide)
 
 
 def gold_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +141,7 @@ def top_distributors_entry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten distributors by revenue straight from the raw tables: silver,
     the fact and the distributor dimension are derived inside one plan and
     nothing is written.  The movie dimension is not needed, so it is not built."""
-    return R.top_distributors_by_revenue(_wide(spark, source_dir, movies=False))
+    return R.top_distributors_by_revenue(Medallion(spark, source_dir).wide_without_movies)
 
 
 def kpis_per_selection(spark: SparkSession, source_dir: str) -> DataFrame:

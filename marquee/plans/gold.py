@@ -21,6 +21,13 @@ def fact_revenues(silver: DataFrame) -> DataFrame:
                          "date", "revenue", "theaters")
 
 
+def movie_attributes(silver_meta: DataFrame) -> DataFrame:
+    """Movie columns per title, with the rating as a number."""
+    attrs = [parse_rating(a).alias(a) if a == "imdb_rating" else F.col(a)
+             for a in schemas.MOVIE_ATTRIBUTES]
+    return silver_meta.select("title", *attrs)
+
+
 def dim_movies(silver: DataFrame, silver_meta: DataFrame) -> DataFrame:
     """One row per revenue title, enriched by the metadata row of the same title.
 
@@ -28,10 +35,9 @@ def dim_movies(silver: DataFrame, silver_meta: DataFrame) -> DataFrame:
     sees one row per movie on each side.
     """
     titles = silver.select("title").distinct()
-    joined = enrich_left(titles, silver_meta.select("title", *schemas.MOVIE_ATTRIBUTES), "title")
-    attrs = [parse_rating("imdb_rating").alias("imdb_rating") if a == "imdb_rating"
-             else F.col(a) for a in schemas.MOVIE_ATTRIBUTES]
-    return joined.select(hash_key("title").alias("_sk_movie"), "title", *attrs, "is_enriched")
+    joined = enrich_left(titles, movie_attributes(silver_meta), "title")
+    return joined.select(hash_key("title").alias("_sk_movie"), "title", *schemas.MOVIE_ATTRIBUTES,
+                         "is_enriched")
 
 
 def dim_distributor(silver: DataFrame) -> DataFrame:
@@ -66,4 +72,20 @@ def wide_view(fact: DataFrame, movies: DataFrame | None = None,
     return calendar_columns(joined, "date").select(*cols)
 
 
+def wide_rows(silver: DataFrame, silver_meta: DataFrame | None = None) -> DataFrame:
+    """The rows of ``wide_view``, made from silver without the star schema.
+
+    Silver rows carry their title and distributor, so only the movie columns
+    need a join.  Without ``silver_meta`` they are left out, and so is the join.
+    """
+    keys = {"_sk_revenue_id": hash_key("title", "date"), "_sk_movie": hash_key("title"),
+            "_sk_distributor": hash_key("distributor")}
+    rows = silver.withColumns(keys)
+    if silver_meta is not None:
+        rows = enrich_left(rows, movie_attributes(silver_meta), "title")
+        rows = rows.withColumnRenamed("year", "release_year")
+    cols = [c for c in WIDE_COLUMNS if c in rows.columns or c in CALENDAR]
+    return calendar_columns(rows, "date").select(*cols)
+
+
 CALENDAR = ["year", "month", "month_name", "day_of_week"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.operators.setops import union_by_name
 from marquee.plans import gold, metadata, revenue
@@ -19,8 +19,11 @@ from marquee.sources.tables import SourceTables
 
 
 class Medallion:
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
+    """``dates`` keeps only silver rows between two ISO dates, both included.  They
+    are compared as text, which Spark pushes down to the scan of the history."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, dates: tuple[str, str] | None = None):
+        self.spark, self.dates = spark, dates
         self.sources = SourceTables(spark, source_dir)
 
     # revenue ------------------------------------------------------------------
@@ -48,7 +51,8 @@ class Medallion:
     def silver_revenue(self) -> DataFrame:
         # Here the delta is every delivery, not a small batch, so one shuffle
         # ranking the legacy rows and the delta together is the cheaper plan.
-        return revenue.rank_revenue(self.revenue_history, self.revenue_delta)
+        silver = revenue.rank_revenue(self.revenue_history, self.revenue_delta)
+        return silver if self.dates is None else silver.where(F.col("date").between(*self.dates))
 
     # metadata -----------------------------------------------------------------
     @cached_property
@@ -86,9 +90,10 @@ class Medallion:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return gold.wide_view(self.fact, self.movies, self.distributors)
+        return gold.wide_rows(self.silver_revenue, self.silver_metadata)
 
-    def wide_with(self, movies: bool = True, distributors: bool = True) -> DataFrame:
-        """W restricted to the dimensions a report reads (same rows)."""
-        return gold.wide_view(self.fact, self.movies if movies else None,
-                              self.distributors if distributors else None)
+    @cached_property
+    def wide_without_movies(self) -> DataFrame:
+        """The same rows for reports that read no movie column.  Catalyst can't drop
+        the metadata join by itself, because it doesn't know that titles are unique."""
+        return gold.wide_rows(self.silver_revenue)

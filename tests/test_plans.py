@@ -53,3 +53,15 @@ def test_reports_read_only_the_tables_they_need(spark, small_dir):
     assert "api_responses" not in shares
     movies = plan_of(reports.top_movies_by_revenue(spark, small_dir))
     assert "api_responses" in movies
+
+
+def test_a_date_filter_reaches_the_history_scan(spark, small_dir):
+    plan = plan_of(reports.filtered_wide_rows(spark, small_dir))
+    assert "GreaterThanOrEqual(date,2024-01-01)" in plan and "LessThanOrEqual(date,2024-12-31)" in plan
+
+
+def test_wide_rows_join_only_movie_columns(spark, small_dir):
+    assert "Join" not in plan_of(reports.top_distributors_by_revenue(spark, small_dir))
+    plan = plan_of(reports.revenue_wide_view(spark, small_dir))
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("_sk_" in line or "distributor" in line for line in joins)
