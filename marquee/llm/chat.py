@@ -4,10 +4,10 @@ Every turn is written as ``<|start|>role<|message|>text<|end|>``.  These control
 strings get a backslash where they occur inside a role or text, which reading takes
 out again, so any text survives exactly.
 
-The running total of a conversation's tokens decides which turns share a window.  Each
-window opens with the conversation's system turn and repeats the last few turns before
-it as context.  Repeated turns aren't trained on again: the loss covers every
-assistant text once.
+Token counts decide which turns share a window: each is filled up to the budget, so a
+conversation that fits stays whole.  Every further window opens with the conversation's
+system turn and repeats the turns right before it as context.  Repeated turns aren't
+trained on again: the loss covers every assistant text once.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUDGET = 2048
+#: Tokens of earlier turns to repeat.  The last turn is repeated even if longer.
 HISTORY = 128
-#: Turn numbers summed together first, so that a very long conversation is not
+#: Turn numbers counted together first, so that a very long conversation is not
 #: numbered in one task.
 CHUNK = 128
 #: Words and marks stand for tokens; a turn's control strings are three more.
@@ -37,7 +38,7 @@ def _turn_head(turn: Column) -> Column:
 
 
 def _numbered(conversations: DataFrame) -> DataFrame:
-    """Turns with their place, the tokens before them and the opening turn."""
+    """Turns with their place in the conversation and its opening turn."""
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turns = conversations.select(
         "conv_id", "turn", role.alias("role"), text.alias("text"),
@@ -45,19 +46,59 @@ def _numbered(conversations: DataFrame) -> DataFrame:
     turns = turns.withColumn("chunk", F.coalesce(F.floor(F.col("turn") / CHUNK), F.lit(-(1 << 60))))
     order = F.struct("turn", "role", "text")
     chunks = turns.groupBy("conv_id", "chunk").agg(
-        F.count("*").alias("rows"), F.sum("tokens").alias("sum"),
+        F.count("*").alias("rows"),
         F.min_by(F.struct("role", "text", "tokens"), order).alias("opening"))
     earlier = Window.partitionBy("conv_id").orderBy("chunk")
     chunks = chunks.select(
         F.col("conv_id").alias("of"), F.col("chunk").alias("part"),
         (F.sum("rows").over(earlier) - F.col("rows")).alias("rows_before"),
-        (F.sum("sum").over(earlier) - F.col("sum")).alias("tokens_before"),
         F.first("opening").over(earlier).alias("opening"))
     within = Window.partitionBy("conv_id", "chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (turns.withColumn("row", F.count("*").over(within)).withColumn("sum", F.sum("tokens").over(within))
+    return (turns.withColumn("row", F.count("*").over(within))
             .join(chunks, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("chunk") == F.col("part")))
-            .select("conv_id", "role", "text", "tokens", "opening", (F.col("rows_before") + F.col("row")).alias("place"),
-                    (F.col("tokens_before") + F.col("sum") - F.col("tokens")).alias("start")))
+            .select("conv_id", "role", "text", "tokens", "opening", (F.col("rows_before") + F.col("row")).alias("place")))
+
+
+def _windows(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """The seats of all windows: conv_id, window, place and whether the turn is
+    repeated there.  Only token counts are gathered by conversation, not texts."""
+    system = F.when(F.col("opening.role") == "system", F.col("opening.tokens")).otherwise(0).cast("long")
+    sizes = placed.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.col("tokens").cast("long").alias("tokens")))).alias("turns"),
+        F.first(system).alias("system")).select("conv_id", "system", F.col("turns.tokens").alias("tokens"))
+    # The first place that is no system turn.
+    opens = F.when(F.col("system") > 0, 2).otherwise(1)
+
+    def repeated(place: Column, tokens: Column) -> Column:
+        """Count and tokens of the turns before ``place`` that its window repeats."""
+        room = F.lit(budget) - F.col("system") - tokens
+        first = F.greatest(opens, place - (history // 3 + 1))  # every turn has three tokens or more
+
+        def take(run: Column, size: Column) -> Column:
+            fits = run["open"] & (size <= room - run["tokens"]) & ((run["n"] == 0) | (run["tokens"] + size <= history))
+            return F.struct(F.when(fits, run["n"] + 1).otherwise(run["n"]).alias("n"),
+                            F.when(fits, run["tokens"] + size).otherwise(run["tokens"]).alias("tokens"), fits.alias("open"))
+
+        none = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("tokens"), F.lit(True).alias("open"))
+        return F.aggregate(F.reverse(F.slice("tokens", first, place - first)), none, take)
+
+    def step(done: Column, tokens: Column) -> Column:
+        place = done["place"] + 1
+        stays = (place <= opens) | (done["used"] + tokens <= budget)
+        run = repeated(place, tokens)
+        cut = F.array(F.struct(place.alias("first"), run["n"].alias("repeated")))
+        return F.when(stays, F.struct(done["cuts"].alias("cuts"), place.alias("place"), (done["used"] + tokens).alias("used"))).otherwise(
+            F.struct(F.concat(done["cuts"], cut).alias("cuts"), place.alias("place"),
+                     (F.col("system") + run["tokens"] + tokens).alias("used")))
+
+    start = F.struct(F.array(F.struct(F.lit(1).alias("first"), F.lit(0).alias("repeated"))).alias("cuts"),
+                     F.lit(0).alias("place"), F.lit(0).cast("long").alias("used"))
+    cuts = sizes.select("conv_id", F.size("tokens").alias("n"), F.aggregate("tokens", start, step)["cuts"].alias("cuts"))
+    spans = cuts.select("conv_id", F.explode(F.transform("cuts", lambda cut, k: F.struct(
+        k.cast("long").alias("window"), cut["first"].alias("first"), (cut["first"] - cut["repeated"]).alias("from"),
+        F.coalesce(F.get("cuts", k + 1)["first"] - 1, F.col("n")).alias("last")))).alias("span")).select("conv_id", "span.*")
+    return (spans.select("conv_id", "window", "first", F.explode(F.sequence("from", "last", F.lit(1))).alias("place"))
+            .select("conv_id", "window", F.col("place").cast("long").alias("place"), (F.col("place") < F.col("first")).alias("repeated")))
 
 
 def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -65,28 +106,21 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
 
     Returns conv_id, window, n_tokens, n_repeated (leading turns that earlier windows
     have too), formatted and loss, the spans of text to train on as start (from 1) and
-    length in characters.  A window keeps within ``budget`` tokens unless one turn
-    alone, or the system turn, takes more than about half of it; turns are never cut.
+    length in characters.  A window takes turns until the next would exceed ``budget``
+    tokens; only a turn that doesn't fit beside the system turn exceeds it.  Turns are
+    never cut.  The repeated turns are an unbroken run up to the window's first new
+    one: about ``history`` tokens, and the last turn always if it fits.
 
     Turns are ordered by number, then role and text; null numbers come first.  Null
     roles and texts count as empty, and repeated rows as turns of their own.  Null ids
     form one conversation.  Other columns are ignored."""
     has_system = F.col("opening.role") == "system"
-    system = F.when(has_system, F.col("opening.tokens")).otherwise(0)
-    stride = F.greatest(F.lit(1), F.floor((F.lit(budget - 2 * history) - system) / 2))
-    placed = _numbered(conversations).select(
-        "*", stride.alias("stride"), F.greatest(F.lit(0), F.col("start") - system).alias("from"))
-    placed = placed.withColumn("own", F.floor(F.col("from") / F.col("stride")))
-    follows = (F.col("from") >= (F.col("own") + 1) * F.col("stride") - history) & (F.col("tokens") <= history) & (
-        ~has_system | (F.col("place") > 1))
-    seats = F.array_compact(F.array(
-        F.struct(F.col("own").alias("window"), F.lit(False).alias("repeated")),
-        F.when(follows, F.struct((F.col("own") + 1).alias("window"), F.lit(True).alias("repeated")))))
+    placed = _numbered(conversations)
+    seats = _windows(placed, budget, history).select(F.col("conv_id").alias("of"), "window", F.col("place").alias("seat"), "repeated")
     turn = F.struct("place", "repeated", "role", "text", "tokens")
-    windows = (placed.withColumn("seat", F.explode(seats)).select("*", "seat.*")
+    windows = (placed.join(seats, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("place") == F.col("seat")))
                .groupBy("conv_id", "window")
-               .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("opening").alias("opening"))
-               .where(F.exists("turns", lambda t: ~t["repeated"])))
+               .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("opening").alias("opening")))
     opening = F.struct(F.lit(1).cast("long").alias("place"), F.lit(True).alias("repeated"),
                        F.col("opening.role").alias("role"), F.col("opening.text").alias("text"),
                        F.col("opening.tokens").alias("tokens"))

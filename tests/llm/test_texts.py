@@ -57,6 +57,19 @@ def test_conversations_read_back(spark):
     assert conversation_digests(conversations.limit(0)).count() == 0
 
 
+def test_windows_fill_the_budget_and_repeat_the_last_turns(spark):
+    # Made-up turns, given by their numbers of words; each has three more tokens.
+    sizes = {1: [10, 900, 1000, 60], 2: [10, 1500, 20, 300, 400, 20, 30, 1900, 1990, 5], 3: [3000, 4]}
+    turns = [(c, k, "user" if k or c == 3 else "system", f"t{k} " + "word " * (n - 1)) for c, own in sizes.items() for k, n in enumerate(own)]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    got = {(r.conv_id, r.window): ([int(k) for k in re.findall(r"\bt(\d+)", r.formatted)], r.n_repeated, r.n_tokens) for r in windows.collect()}
+    assert got == {
+        (1, 0): ([0, 1, 2, 3], 0, 1982),
+        (2, 0): ([0, 1, 2, 3], 0, 1842), (2, 1): ([0, 3, 4, 5, 6], 2, 775),
+        (2, 2): ([0, 5, 6, 7], 3, 1972), (2, 3): ([0, 8, 9], 1, 2014),
+        (3, 0): ([0], 0, 3003), (3, 1): ([1], 0, 7)}
+
+
 def plain_hits(text, items, window=10):
     def words(t):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
