@@ -16,8 +16,8 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +26,8 @@ END_ID = 1
 #: Pieces packed by one task: enough that the few sequences a cell leaves partly
 #: open don't count, few enough for any executor.
 CELL_PIECES = 1 << 14
+#: Bytes of text behind the pieces of one task, which carry about as many bytes of ids.
+CELL_BYTES = 1 << 26
 #: Words whose ids a Python worker remembers, at about 200 bytes each.
 MEMO_WORDS = 1 << 21
 #: Documents tokenised together: bounds a task's memory.
@@ -162,21 +164,24 @@ def sum_of_squares_pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack(pieces: DataFrame, n_pieces: int, length: int = 4096) -> DataFrame:
+def pack(pieces: DataFrame, cells: int, length: int = 4096) -> DataFrame:
     """Add sequence_id and offset to token pieces of at most ``length`` ids.
 
-    ``n_pieces`` sets the number of cells, so that each holds about as many
-    pieces for any input.  Longest pieces go first; short ones then fill gaps."""
-    cells = max(1, round(n_pieces / CELL_PIECES))
+    The pieces are dealt into ``cells``, each packed by one task.  Longest pieces go
+    first; short ones then fill gaps."""
 
-    def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-        bins, offsets = sum_of_squares_pack(group["length"].to_numpy(), length)
-        return group.drop(columns="cell").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+    def place(key: tuple, group: pa.Table) -> pa.Table:
+        # The ids stay where they are: only the places follow the packing order.
+        order = pc.sort_indices(group.select(["length", "doc_id", "piece"]), sort_keys=[
+            ("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+        places = np.empty((2, len(order)), dtype=np.int64)
+        places[:, order] = sum_of_squares_pack(group["length"].to_numpy()[order], length)
+        return (group.drop_columns(["cell"]).append_column("sequence_id", pa.array((key[0].as_py() << 32) + places[0]))
+                .append_column("offset", pa.array(places[1])))
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return (pieces.withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(cells)))
-            .groupBy("cell").applyInPandas(place, f"{fields}, sequence_id long, offset long"))
+            .groupBy("cell").applyInArrow(place, f"{fields}, sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096,
@@ -186,7 +191,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096,
     Returns one row per piece: doc_id, piece, start, length, ids_crc32,
     sequence_id and offset, with the ids if ``with_ids``.  Repeated rows are
     packed once each.  An empty table gives an empty result."""
-    return pack(token_pieces(docs, tokenizer_path, length, with_ids), docs.count(), length)
+    n_docs, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    cells = max(1, round(n_docs / CELL_PIECES), round(n_bytes / CELL_BYTES))
+    return pack(token_pieces(docs, tokenizer_path, length, with_ids), cells, length)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into sequences of 4096 token ids."""
+    """Documents packed into sequences of 4096 token ids, with digests of the packed ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(table(spark, folder, "documents"), tokenizer)
+    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer, with_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
