@@ -4,7 +4,8 @@ A word's embedding is the sum of hashed embeddings of its beginnings, so inflect
 and compounded forms share what was learned.  Filters over one, two and three
 words are pooled by their maximum over the whole text: one strong phrase decides,
 however long the document is.  The network is trained in numpy on a bounded sample
-of labelled documents, then every text is scored inside Spark tasks.
+of labelled documents, then every text is scored inside Spark tasks.  The thresholds
+come from the scores of all labelled documents.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BEGINNINGS = (4, 5, 6, 8, 12)
 TOGETHER = 64
 #: Labelled documents of each class to learn from, at most.
 TRAINING_DOCUMENTS = 1500
+#: Equal steps of the score between which thresholds are chosen.
+BINS = 20
 
 
 def word_rows(words: list[bytes]) -> np.ndarray:
@@ -144,32 +147,40 @@ def train(documents: list[list[bytes]], labels: np.ndarray, rounds: int = 8, rat
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, languages: list[str], least: int = 50) -> dict[str, float]:
+def calibrate(counts: dict[str, np.ndarray], least: int = 50) -> dict[str, float]:
     """The threshold for each language halfway between the classes: where most
-    documents, each class weighing the same, fall on their own side.  Languages
-    with under ``least`` rows of a class share the threshold over all."""
-    def best(chosen: np.ndarray) -> float:
-        s, y = scores[chosen], labels[chosen]
-        cuts = np.unique(np.concatenate([np.linspace(0.05, 0.95, 19), [0.5]]))
-        right = [(s[y == 1] >= c).mean() + (s[y == 0] < c).mean() for c in cuts]
-        top = cuts[np.array(right) >= max(right) - 1e-12]
+    documents, each class weighing the same, fall on their own side.  ``counts`` has
+    each language's documents by label and score bin.  Languages with under ``least``
+    documents of a class share the threshold over all."""
+    def best(count: np.ndarray) -> float:
+        below = count.cumsum(axis=1)[:, :-1] / count.sum(axis=1, keepdims=True)
+        right = below[0] + 1 - below[1]
+        top = np.arange(1, BINS)[right >= right.max() - 1e-12] / BINS
         return float(top[np.abs(top - np.median(top)).argmin()])
 
-    if len(set(labels.tolist())) < 2:
+    total = sum(counts.values(), np.zeros((2, BINS), dtype=np.int64))
+    if not total.sum(axis=1).all():
         return {"": 0.5}
-    out = {"": best(np.full(len(labels), True))}
-    spoken = np.array([language or "" for language in languages], dtype=object)
-    for language in sorted(set(spoken) - {""}):
-        chosen = spoken == language
-        if min((labels[chosen] == 1).sum(), (labels[chosen] == 0).sum()) >= least:
-            out[language] = best(chosen)
-    return out
+    return {"": best(total)} | {language: best(count) for language, count in sorted(counts.items())
+                                if language and count.sum(axis=1).min() >= least}
+
+
+def count_scores(docs: DataFrame, allowed: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
+    """All labelled documents by language, label and score bin.  Texts are scored where
+    they lie, so only ids, languages and bins meet the labels."""
+    scored = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), toxicity(docs, model).alias("score"))
+    bins = scored.select("doc_id", "lang", F.least(F.floor(F.col("score") * BINS), F.lit(BINS - 1)).alias("bin"))
+    counts: dict[str, np.ndarray] = {}
+    for row in bins.join(allowed, "doc_id").groupBy("lang", "label", "bin").agg(F.count("*").alias("n")).collect():
+        counts.setdefault(row.lang, np.zeros((2, BINS), dtype=np.int64))[int(row.label), row.bin] += row.n
+    return counts
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column,
         per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class, those with
-    the smallest hash of their id.  ``labels`` has doc_id and label; ``learn_from``
+    the smallest hash of their id, then choose the thresholds by the scores of all
+    labelled documents.  ``labels`` has doc_id and label; ``learn_from``
     says, by doc_id, which of them may be learned.  Without both classes, every
     document scores a half."""
     allowed = labels.select("doc_id", "label").where(learn_from & F.col("label").isin(0, 1))
@@ -177,8 +188,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column,
     for label in (0, 1):
         chosen = chosen.unionAll(allowed.where(F.col("label") == label)
                                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
-    rows = (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-            .select("label", "lang", F.col("text").cast("binary"), F.xxhash64("doc_id").alias("place"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("label", F.col("text").cast("binary"), F.xxhash64("doc_id").alias("place"))
             .toPandas().sort_values(["place", "label"]))
     target = rows["label"].to_numpy()
     if len(set(target.tolist())) < 2:
@@ -187,8 +198,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column,
         return model
     documents = [split_words(bytes(text) if text is not None else None) for text in rows["text"]]
     model = train(documents, target)
-    scores = np.concatenate([model.score(documents[at:at + TOGETHER]) for at in range(0, len(documents), TOGETHER)])
-    model.thresholds = calibrate(scores, target, rows["lang"].tolist())
+    model.thresholds = calibrate(count_scores(docs, allowed, model))
     return model
 
 

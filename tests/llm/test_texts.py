@@ -181,6 +181,18 @@ def test_toxicity(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0), learn).collect()} == {0.5}
 
 
+def test_toxicity_thresholds_use_all_labels(spark):
+    # Made-up texts.  Few of the 20 documents learned from are in the rare language.
+    rows = [(k, "zorpel" if k % 2 else "gentle", "xx" if k % 10 < 2 else "en") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+    learn = F.col("doc_id") >= 60
+    model = toxicity.fit(docs, labels, learn, per_class=10)
+    assert set(model.thresholds) == {"", "en", "xx"}
+    counts = toxicity.count_scores(docs, labels.where(learn), model)
+    assert {lang: count.sum(axis=1).tolist() for lang, count in counts.items()} == {"en": [216, 216], "xx": [54, 54]}
+
+
 def test_quality(spark):
     def make(draw, good):
         words = ["".join(draw.choices("aeioubdglmnr", k=draw.randint(2, 9))) for _ in range(draw.randint(20, 90))]
