@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.text import fold_ascii
@@ -37,6 +37,17 @@ def find_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents without exact copies, all columns unchanged."""
-    dropped = find_copies(docs, keep).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row for each text, all columns unchanged.
+
+    Rows are chosen one by one, so an id that comes with several texts keeps a row for
+    each, and a repeated row stays once.  ``keep`` says which doc_id stays; null ids
+    stay only where a text has no other.  Ties are broken by the other columns.  Each
+    task cuts a text to one row before the shuffle."""
+    first = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("doc.doc_id")
+    text = fold_ascii(F.coalesce("text", F.lit("")))
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    tie = F.xxhash64(F.to_json(F.struct(*others))) if others else F.lit(0)
+    hashed = docs.select(F.struct(*docs.columns).alias("doc"), F.unhex(F.md5(text)).alias("hash"),
+                         F.sha2(text, 256).alias("text_sha256"), tie.alias("tie"))
+    order = Window.partitionBy("hash", "text_sha256").orderBy(first, "doc.text", "tie")
+    return hashed.withColumn("copy", F.row_number().over(order)).where("copy = 1").select("doc.*")

@@ -34,7 +34,15 @@ def test_exact_copies(docs):
         assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
     left = exact_dedup.drop_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3, 4, 6, 7, 8, 9, 9, 10]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3, 4, 6, 7, 8, 9, 10]
+
+
+def test_one_row_stays_for_each_text(spark):
+    rows = [(1, "a"), (1, "A"), (1, "b"), (2, "a"), (None, "c"), (None, "c"), (None, "a"), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for keep, of_a in (("smallest", 1), ("largest", 2)):
+        left = exact_dedup.drop_copies(docs, keep).collect()
+        assert Counter((r.doc_id, fold(r.text)) for r in left) == Counter([(of_a, "a"), (1, "b"), (None, "c"), (3, "")])
 
 
 def plain_fingerprint(text):
