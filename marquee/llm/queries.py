@@ -9,8 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (chat, contamination, exact_dedup, language_model, main_text, packing, quality, sharding,
-                         simhash, toxicity)
+from marquee.llm import (chat, contamination, exact_dedup, language_model, main_text, mixing, packing, periods, phrases,
+                         quality, sharding, simhash, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +105,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     scored = quality.score_quality(table(spark, folder, "documents"), labels, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in documents: their number, the longest one, and digests of
+    all runs and of the text without the repetitions."""
+    found = documents.select("doc_id", periods.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.reduce("runs", F.element_at("runs", 1), lambda best, run: F.when(run["length"] > best["length"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.when(F.size("runs") > 0, longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One and a half times the words of all documents, dealt over the sources by weight.
+    Documents labelled as good are four times as likely to be taken early as bad ones."""
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    sized = table(spark, folder, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("size"))
+    weight = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
+    return mixing.mix_sources(sized.join(labels, "doc_id", "left").withColumn("quality", weight), weights=(3, 1, 2))
