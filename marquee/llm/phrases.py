@@ -1,26 +1,29 @@
 """Mines word phrases that belong together, from the counts of a suffix tree.
 
 The tree of all phrases is never built in one place.  Vertical partitioning (as in the
-ERA algorithm) cuts it into subtrees by word prefixes: a prefix that is more frequent than
-a task's budget is extended by another word, and so on, until all are small.  The
-prefixes are then grouped into tasks.  Each task gets the suffixes that begin with its prefixes, cut
-off at the longest phrase wanted, and builds its subtrees from them in sorted order.  A
-phrase's count is the sum of the leaves below it.
-
-To make suffixes short, frequent words are written as single characters.  A word that
-is too rare for any phrase ends the suffix.
+ERA algorithm) cuts it into subtrees by word prefixes: one word if it is rare enough for a
+task's budget, otherwise as many words as it takes to include a rarer one.  The prefixes are
+grouped into tasks.  Each task gets the suffixes that begin with its prefixes, cut off at
+the longest phrase wanted, and builds its subtrees from them in sorted order.  A phrase's
+count is the sum of the leaves below it.
+
+Suffixes are kept short and few.  Frequent words are written as single characters, and a
+suffix ends where no frequent phrase can go on: at a rare word, or at two or three words
+that a table of hashed counts proves to be rare together.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +35,14 @@ LISTED_WORDS = 1 << 18
 LISTED_BYTES = 64
 #: Suffixes or words that a task counts before it passes the counts on.
 HELD = 1 << 18
-#: Prefixes that are extended: those that begin more than one in so many suffixes of a task's share.
-TASK_SHARE = 4
+#: Texts whose suffixes are listed together.
+TOGETHER = 500
+#: A task's budget for the suffixes of one prefix, as a part of its even share.
+SHARE = 0.25
+#: Hashed counts: one for so many words of text, up to a limit that fits any task.
+WORDS_PER_COUNT, MOST_COUNTS = 16, 1 << 28
+#: Hashed counts that are added up together.
+CHUNK = 1 << 16
 
 # Ends every piece of text; it can't occur in UTF-8.
 CUT = b"\xff"
@@ -86,9 +95,9 @@ class Vocabulary:
         return b" ".join(words).decode()
 
 
-def combined(batches: Iterator[pa.RecordBatch], count: Callable[[str, object], Iterator]) -> Iterator[pa.RecordBatch]:
-    """Count what ``count`` gives for each language and text, and pass the sums on
-    whenever there are many."""
+def combined(batches: Iterator[pa.RecordBatch], items: Callable[[str, list], Iterable]) -> Iterator[pa.RecordBatch]:
+    """Count the items that a language's texts have, and pass the sums on whenever there
+    are many."""
     sums: dict[str, Counter] = defaultdict(Counter)
 
     def passed() -> Iterator[pa.RecordBatch]:
@@ -99,18 +108,24 @@ def combined(batches: Iterator[pa.RecordBatch], count: Callable[[str, object], I
                     names=["lang", "key", "n"])
         sums.clear()
 
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            sums[lang].update(count(lang, text.as_py()))
-            if sum(map(len, sums.values())) > HELD:
-                yield from passed()
+    for lang, texts in by_language(batches):
+        sums[lang].update(items(lang, texts))
+        if sum(map(len, sums.values())) > HELD:
+            yield from passed()
     yield from passed()
 
 
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list]]:
+    for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
+        rows = sorted(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), key=itemgetter(0))
+        for lang, group in groupby(rows, itemgetter(0)):
+            yield lang, [text for _, text in group]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each word occurs in each language: lang, key and n.  CUT is counted too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from combined(batches, lambda lang, text: split_pieces(text))
+        yield from combined(batches, lambda lang, texts: chain.from_iterable(map(split_pieces, texts)))
 
     return texts.mapInArrow(count, "lang string, key binary, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
@@ -134,43 +149,87 @@ def listed_words(words: DataFrame, limit: int) -> Vocabulary:
     return Vocabulary(dict(listed), not whole)
 
 
-def suffixes(coded: str, longest: int) -> Iterator[str]:
-    """From each word on, up to ``longest`` words of its piece; single words are left out."""
-    for piece in coded.split(BREAK):
-        words = CODED_WORD.findall(piece)
-        for at in range(len(words) - 1):
-            yield "".join(words[at:at + longest])
-
+def hashed_places(text: str, lang: str, counts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character of a coded text without spelled words, the hashed places of the two
+    and the three words from there on, and how many words its piece still has, up to three."""
+    words = np.frombuffer(f"{text}{BREAK}{BREAK}".encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    one, two, three = (words[at:len(words) - 2 + at] for at in range(3))
+    left = np.where(one == ord(BREAK), 0, np.where(two == ord(BREAK), 1, np.where(three == ord(BREAK), 2, 3)))
+    both = ((one + np.uint64(crc32(lang.encode()) << 21)) * np.uint64(0x9E3779B97F4A7C15)) ^ two
+    pairs = both * np.uint64(0xD6E8FEB86659FD93)
+    triples = (pairs ^ three) * np.uint64(0x9E3779B97F4A7C15)
+    return *((h >> np.uint64(24)) % np.uint64(counts) for h in (pairs, triples)), left
 
-def large_prefixes(coded: DataFrame, words: DataFrame, vocabulary: Broadcast, longest: int, budget: int) -> list[tuple[str, str, int, int]]:
-    """Prefixes that begin more than ``budget`` suffixes, with language, number of words and
-    count.  All texts hold fewer than (words / budget) of each length."""
-    large = []
-    for row in words.where((F.col("n") > budget)).collect():
-        code = vocabulary.value.codes(row["lang"])[bytes(row["key"])]
-        large.append((row["lang"], code, 1, row["n"]))
-    found, length = large, 1
-    while found and length < longest:
-        shorter, length = {(lang, prefix) for lang, prefix, *_ in found}, length + 1
 
-        def count(batches: Iterator[pa.RecordBatch], length: int = length, shorter: set = shorter) -> Iterator[pa.RecordBatch]:
-            def prefixes(lang: str, text: str) -> Iterator[str]:
-                for piece in text.split(BREAK):
-                    words = CODED_WORD.findall(piece)
-                    for at in range(len(words) - length + 1):
-                        if (lang, "".join(words[at:at + length - 1])) in shorter:
-                            yield "".join(words[at:at + length])
+def frequent_places(coded: DataFrame, counts: int, least: int) -> np.ndarray:
+    """Hashed places at which two or three words may come ``least`` times: packed bits.
 
-            yield from combined(batches, prefixes)
+    A place adds up all word groups that fall there, so none is missed."""
+    kind = np.min_scalar_type(2 * least)
 
-        sums = coded.mapInArrow(count, "lang string, key string, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-        found = [(row["lang"], row["key"], length, row["n"]) for row in sums.where(F.col("n") > budget).collect()]
-        large += found
-    return large
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(counts, dtype=kind)
+        for lang, texts in by_language(batches):
+            pairs, triples, left = hashed_places(BREAK.join(texts), lang, counts)
+            place, times = np.unique(np.concatenate([pairs[left > 1], triples[left > 2]]), return_counts=True)
+            sums[place] = np.minimum(sums[place] + np.minimum(times, least), least)
+        for chunk, own in enumerate(sums.reshape(-1, min(CHUNK, counts))):
+            if own.any():
+                yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([own.tobytes()])], names=["chunk", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for batch in batches)
+        for chunk, group in groupby(rows, itemgetter(0)):
+            total = np.zeros(min(CHUNK, counts), dtype=kind)
+            for _, own in group:
+                total = np.minimum(total + np.frombuffer(own, dtype=kind), least).astype(kind)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([np.packbits(total >= least).tobytes()])],
+                                             names=["chunk", "bits"])
+
+    chunks = coded.mapInArrow(count, "chunk int, sums binary").repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        add, "chunk int, bits binary")
+    size = min(CHUNK, counts) // 8
+    bits = np.zeros(counts // 8, dtype=np.uint8)
+    for row in chunks.collect():
+        bits[row["chunk"] * size:(row["chunk"] + 1) * size] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits
+
+
+def suffixes(texts: list[str], lang: str, longest: int, frequent: np.ndarray | None) -> Iterator[str]:
+    """From each word on, up to ``longest`` words of its piece, as far as they may be frequent
+    together.  Single words are left out.  Without ``frequent``, words may be spelled."""
+    if frequent is None:
+        for piece in BREAK.join(texts).split(BREAK):
+            words = CODED_WORD.findall(piece)
+            for at in range(len(words) - 1):
+                yield "".join(words[at:at + longest])
+        return
+    text = BREAK.join(texts)
+    *places, left = hashed_places(text, lang, 8 * len(frequent))
+    pairs, triples = (((frequent[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)))) & 1).astype(bool) & (left > more)
+                      for more, place in enumerate(places, 1))
+    goes_on, size = pairs, 1 + pairs
+    for ahead in range(longest - 2):
+        goes_on = goes_on & np.append(triples[ahead:] & np.append(pairs[ahead + 1:], False), np.zeros(ahead, dtype=bool))
+        size = size + goes_on
+    at = np.flatnonzero(pairs)
+    for first, end in zip(at.tolist(), (at + size[at]).tolist()):
+        yield text[first:end]
+
+
+def prefix_end(suffix: str, hot: set[str]) -> int:
+    """Where a suffix's prefix ends: after its first word that isn't ``hot``, if any."""
+    end = 0
+    for word in CODED_WORD.findall(suffix):
+        end += len(word)
+        if word not in hot:
+            break
+    return end
 
 
-def grow_subtrees(rows: Iterator[tuple[str, str, int]], least: int, large: set) -> Iterator[tuple[str, str, int, int]]:
-    """Frequent phrases from sorted suffixes with their counts.
+def grow_subtrees(rows: Iterator[tuple[str, str, int]], least: int, hot: dict[str, set[str]]) -> Iterator[tuple[str, str, int, int]]:
+    """Frequent phrases from sorted suffixes with their counts.  A phrase of ``hot`` words only
+    is given with any count, as other tasks may have more of it.
 
     ``path`` is the branch from the root to the last suffix: for each of its words, the end of
     the prefix and the sum of the leaves met below it.  A node is done when the next
@@ -183,7 +242,7 @@ def grow_subtrees(rows: Iterator[tuple[str, str, int]], least: int, large: set)
             end, total = path.pop()
             if path:
                 path[-1][1] += total
-                if total >= least and (lang, last[:end]) not in large:
+                if total >= least or hot[lang].issuperset(CODED_WORD.findall(last[:end])):
                     yield lang, last[:end], len(path) + 1, total
 
     for own, suffix, n in rows:
@@ -210,8 +269,7 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, listed: i
     checkpoint_root(spark)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     counted = count_words(texts).where(F.col("key") != F.lit(CUT))
-    everything = F.grouping_id() == 1
-    counted = counted.rollup("lang", "key").agg(F.sum("n").alias("n"), everything.alias("whole")).where(
+    counted = counted.rollup("lang", "key").agg(F.sum("n").alias("n"), (F.grouping_id() == 1).alias("whole")).where(
         F.col("lang").isNotNull() & (F.col("whole") | (F.col("n") >= least))).checkpoint()
     totals = counted.where("whole").select("lang", F.col("n").alias("total"))
     words = counted.where("not whole").select("lang", "key", "n")
@@ -225,27 +283,25 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, listed: i
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(coded, pa.string())], names=["lang", "coded"])
 
     coded = texts.mapInArrow(encode, "lang string, coded string").checkpoint()
+    everything = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    counts = min(MOST_COUNTS, 1 << max(3, (everything // WORDS_PER_COUNT).bit_length()))
+    frequent = spark.sparkContext.broadcast(None if vocabulary.value.spell else frequent_places(coded, counts, least))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    budget = max(1, (totals.agg(F.sum("total")).first()[0] or 0) // (TASK_SHARE * tasks))
-    large = large_prefixes(coded, words, vocabulary, longest, budget)
-    extended = spark.sparkContext.broadcast({(lang, prefix) for lang, prefix, *_ in large})
+    hot: dict[str, set[str]] = defaultdict(set)  # fewer than tasks / SHARE words
+    for row in words.where(F.col("n") > SHARE * everything / tasks).collect():
+        hot[row["lang"]].add(vocabulary.value.codes(row["lang"])[bytes(row["key"])])
+    hot_words = spark.sparkContext.broadcast(hot)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in combined(batches, lambda lang, text: suffixes(text, longest)):
-            prefixes = []
-            for lang, suffix in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                end = 0
-                for word in CODED_WORD.findall(suffix):
-                    end += len(word)
-                    if (lang, suffix[:end]) not in extended.value:
-                        break
-                prefixes.append(suffix[:end])
+        for batch in combined(batches, lambda lang, texts: suffixes(texts, lang, longest, frequent.value)):
+            own = hot_words.value[batch.column(0)[0].as_py()]
+            prefixes = [suffix[:prefix_end(suffix, own)] for suffix in batch.column(1).to_pylist()]
             yield batch.append_column("prefix", pa.array(prefixes, pa.string()))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
         found = [(lang, vocabulary.value.decode(lang, phrase), length, n)
-                 for lang, phrase, length, n in grow_subtrees(rows, least, extended.value)]
+                 for lang, phrase, length, n in grow_subtrees(rows, least, hot_words.value)]
         langs, phrases, lengths, n = zip(*found) if found else [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(lengths, pa.int32()),
                                           pa.array(n, pa.int64())], names=["lang", "phrase", "words", "n"])
@@ -253,10 +309,9 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, listed: i
     schema = "lang string, phrase string, words int, n long"
     phrases = (coded.mapInArrow(cut, "lang string, suffix string, n long, prefix string")
                .repartition(tasks, "lang", "prefix").select("lang", "suffix", "n").sortWithinPartitions("lang", "suffix")
-               .mapInArrow(grow, schema))
-    known = [(lang, vocabulary.value.decode(lang, prefix), length, n) for lang, prefix, length, n in large if length > 1 and n >= least]
+               .mapInArrow(grow, schema).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     single = words.select("lang", F.col("key").cast("string").alias("phrase"), F.lit(1).alias("words"), "n")
-    return phrases.unionAll(spark.createDataFrame(known, schema)).unionAll(single).checkpoint(), totals
+    return phrases.unionAll(single).checkpoint(), totals
 
 
 def part(phrase: str, first: int | Column, words: Column) -> Column:

@@ -62,9 +62,10 @@ def test_odd_documents(spark, docs):
 
 
 def test_subtree_counts():
-    """Suffixes of the made-up words a, b and c: counts are sums of leaves, and a prefix that
-    was counted elsewhere is left out."""
+    """Suffixes of the made-up words a, b and c: counts are sums of leaves, and rare phrases are
+    given only if all their words are hot."""
     a, b, c = (phrases.Codes.character(k) for k in range(3))
-    rows = [("en", a + b, 2), ("en", a + b + a, 3), ("en", a + b + c, 1), ("en", b + a, 4), ("fr", b + a, 1)]
-    got = list(phrases.grow_subtrees(iter(rows), 1, {("en", b + a)}))
-    assert got == [("en", a + b + a, 3, 3), ("en", a + b + c, 3, 1), ("en", a + b, 2, 6), ("fr", b + a, 2, 1)]
+    rows = [("en", a + b, 2), ("en", a + b + a, 3), ("en", a + b + c, 1), ("en", b + a, 4), ("fr", b + a, 1), ("fr", c + a, 1)]
+    got = list(phrases.grow_subtrees(iter(rows), 4, {"en": set(), "fr": {a, b}}))
+    assert got == [("en", a + b, 2, 6), ("en", b + a, 2, 4), ("fr", b + a, 2, 1)]
+    assert phrases.prefix_end(a + b + c, {a}) == 2 and phrases.prefix_end(a + b, {a, b}) == 2
