@@ -89,7 +89,7 @@ def bronze_metadata_append(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = loads.Warehouse(new_work_dir(spark, "bronze-metadata"))
     loads.load_bronze_metadata(m.sources.api_responses(), m.bronze_revenue, wh.bronze_metadata,
                                landed=m.metadata_landed)
-    return loads.read_bronze_metadata(spark, wh.bronze_metadata, origin=loads.API)
+    return loads.read_bronze_metadata(spark, wh.bronze_metadata, source=loads.API)
 
 
 def silver_metadata_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def metadata_backfill_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = metadata.metadata_rows(metadata.replay_fetch_runs(candidates))
     path = new_work_dir(spark, "backfill") + "/bronze_metadata"
     loads.append_runs(rows, m.sources.api_responses().select("run_epoch"), path)
-    return loads.read_bronze_metadata(spark, path, origin=loads.API)
+    return loads.read_bronze_metadata(spark, path, source=loads.API)
 
 
 def movie_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,3 +127,15 @@ def metadata_json_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "metadata-json") + "/export"
     append_json(Medallion(spark, source_dir).silver_metadata, folder)
     return json_scan(spark, folder, schemas.METADATA)
+
+
+def metadata_fetch_schedule(spark: SparkSession, source_dir: str, quota: int = 1000) -> DataFrame:
+    """Which title each of the coming fetch runs asks for, within the API's daily quota."""
+    m = Medallion(spark, source_dir)
+    return metadata.fetch_schedule(m.bronze_revenue, m.sources.api_responses(), m.metadata_landed, quota)
+
+
+def answered_title_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles without metadata, with the differently spelled title that the API returned."""
+    m = Medallion(spark, source_dir)
+    return metadata.answered_titles(m.sources.api_responses(), m.pending_titles, m.silver_metadata)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.operators import quality as Q
-from marquee.plans import loads
+from marquee.operators.monitoring import delivery_days
+from marquee.plans import loads, revenue
 from marquee.plans.model import Medallion
 from marquee.session import new_work_dir
 from marquee.sources.files import incremental_scan, parquet_scan
@@ -43,7 +44,7 @@ def _loaded(spark: SparkSession, source_dir: str, purpose: str) -> loads.Warehou
 def revenue_ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the deliveries and return what the validation set aside."""
     wh = _loaded(spark, source_dir, "quarantine")
-    return loads.read_quarantine(spark, wh.quarantine)
+    return loads.read_quarantine(spark, wh.quarantine, wh.bronze_revenue)
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,3 +76,9 @@ def late_arriving_rows(spark: SparkSession, source_dir: str, threshold_days: int
 
 def revenue_revision_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.revision_keys(Medallion(spark, source_dir).bronze_revenue)
+
+
+def daily_delivery_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each day's deliveries brought, with the days that had none."""
+    m = Medallion(spark, source_dir)
+    return delivery_days(m.typed_revenue, revenue.with_reason(m.typed_revenue), m.bronze_revenue)

@@ -8,8 +8,10 @@ from marquee import schemas
 from marquee.operators import dedup
 from marquee.operators import quality as Q
 from marquee.operators.history import first_reported
+from marquee.operators.monitoring import box_office_coverage, weekly_runs
 from marquee.plans import loads, revenue
 from marquee.plans.model import Medallion
+from marquee.plans.retention import expired_versions
 from marquee.session import new_work_dir
 from marquee.sources.files import (append_csv, append_json, json_scan, parquet_scan,
                                    typed_csv_scan)
@@ -21,8 +23,7 @@ def _merged_revenue(spark: SparkSession, source_dir: str, purpose: str):
     loads.load_bronze_revenue(m.sources.revenue_feed(), wh.bronze_revenue, wh.quarantine)
     table = loads.silver_revenue_table(spark, wh.silver_revenue)
     loads.seed_snapshot(table, m.sources.path("revenue_history"))
-    loads.merge_silver_revenue(
-        table, loads.read_bronze_revenue_after(spark, wh.bronze_revenue, table.mark()))
+    loads.merge_new_batches(table, wh.bronze_revenue, after=loads.seed_mark(table))
     return m, wh, table
 
 
@@ -95,3 +96,39 @@ def batchwise_silver_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_reported_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each movie-day as first delivered, next to its latest revenue."""
     return first_reported(Medallion(spark, source_dir).bronze_revenue)
+
+
+def movie_weekly_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each movie's revenue week by week from its opening."""
+    return weekly_runs(Medallion(spark, source_dir).silver_revenue)
+
+
+def box_office_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each movie's box-office total the daily revenue covers."""
+    m = Medallion(spark, source_dir)
+    return box_office_coverage(m.movies, m.silver_revenue)
+
+
+def silver_snapshot_retention(spark: SparkSession, source_dir: str, retention_days: int = 30,
+                              now: int | None = None) -> DataFrame:
+    """Silver versions older than the retention window, for an operator to remove."""
+    m = Medallion(spark, source_dir)
+    return expired_versions(m.revenue_history, m.bronze_revenue, retention_days, now)
+
+
+def revenue_partition_rewrite(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
+    """Merge one day's deliveries into silver revenue, and show which months that rewrote.
+
+    All earlier deliveries are merged before.  ``day`` is a UTC date, by default that of the
+    newest delivery."""
+    m = Medallion(spark, source_dir)
+    table = loads.silver_revenue_table(spark, new_work_dir(spark, "month-rewrite"))
+    loads.seed_snapshot(table, m.sources.path("revenue_history"))
+    day = day or m.revenue_delta.agg(F.max("_tf_ingestion_date")).first()[0] or ""
+    keys = schemas.REVENUE_KEYS, schemas.REVENUE_ORDER
+    loads.upsert_snapshot(table, m.revenue_delta.where(F.col("_tf_ingestion_date") < day), *keys)
+    before = table.latest().slices
+    loads.upsert_snapshot(table, m.revenue_delta.where(F.col("_tf_ingestion_date") == day), *keys)
+    rewritten = [month for month, folder in table.latest().slices.items() if before.get(month) != folder]
+    month = F.substring("date", 1, 7)
+    return table.read().withColumns({"month": month, "rewritten": F.coalesce(month.isin(rewritten), F.lit(False))})

@@ -389,6 +389,64 @@ STREAMING_DAILY_REVENUE = q("""SELECT date, CAST(coalesce(sum(revenue), 0) AS BI
   FROM silver GROUP BY date""")
 
 
+METADATA_FETCH_SCHEDULE = q("""SELECT CAST((position - 1) // 1000 + 1 AS INTEGER) AS run, position, title, last_request
+  FROM (SELECT title, last_request, row_number() OVER (ORDER BY last_request ASC NULLS FIRST, title) AS position
+        FROM (SELECT DISTINCT title FROM bronze) LEFT JOIN (
+          SELECT title, max(t) AS last_request FROM (
+            SELECT requested_title AS title, run_epoch AS t FROM classified LEFT JOIN cuts USING (run_epoch)
+            WHERE cut IS NULL OR request_seq < cut
+            UNION ALL SELECT title, _tf_ingestion_time FROM metadata_landed) GROUP BY title) USING (title))""")
+SILVER_SNAPSHOT_RETENTION = q(f"""SELECT version, snapshot_epoch, {_utc_date('snapshot_epoch')} AS snapshot_date, rows
+  FROM (SELECT *, max(version) OVER () AS newest, max(snapshot_epoch) OVER () AS now FROM (
+    SELECT 0 AS version, max(_tf_ingestion_time) AS snapshot_epoch, count(*) AS rows
+    FROM revenue_history HAVING count(*) > 0
+    UNION ALL
+    SELECT row_number() OVER (ORDER BY e), e, (SELECT count(*) FROM (
+        SELECT date, title FROM revenue_history UNION SELECT date, title FROM delta WHERE _tf_ingestion_time <= e))
+    FROM (SELECT DISTINCT _tf_ingestion_time AS e FROM delta)))
+  WHERE version < newest AND snapshot_epoch < now - 30 * 86400""")
+REVENUE_PARTITION_REWRITE = q("""SELECT *, substr(date, 1, 7) AS month, coalesce(substr(date, 1, 7) IN (
+    SELECT substr(date, 1, 7) FROM delta WHERE _tf_ingestion_date = (SELECT max(_tf_ingestion_date) FROM delta)), false)
+    AS rewritten FROM silver""")
+DAILY_DELIVERY_MONITOR = q(f"""SELECT day, coalesce(deliveries, 0), coalesce(valid_rows, 0), coalesce(rejected_rows, 0),
+    coalesce(new_keys, 0), coalesce(revised_keys, 0), coalesce(unchanged_keys, 0)
+  FROM (SELECT strftime(unnest(generate_series(CAST({_utc_date('min(delivery_epoch)')} AS DATE),
+          CAST({_utc_date('max(delivery_epoch)')} AS DATE), INTERVAL 1 DAY)), '%Y-%m-%d') AS day FROM revenue_feed)
+  LEFT JOIN (SELECT {_utc_date('delivery_epoch')} AS day, count(DISTINCT delivery_epoch) AS deliveries,
+               count(*) FILTER (WHERE reason IS NULL) AS valid_rows, count(reason) AS rejected_rows
+             FROM checked GROUP BY 1) USING (day)
+  LEFT JOIN (
+    SELECT day, count(*) FILTER (WHERE b IS NULL) AS new_keys,
+           count(*) FILTER (WHERE b IS NOT NULL AND f IS DISTINCT FROM b) AS revised_keys,
+           count(*) FILTER (WHERE b IS NOT NULL AND f IS NOT DISTINCT FROM b) AS unchanged_keys
+    FROM (SELECT *, lag(f) OVER (PARTITION BY date, title ORDER BY day) AS b FROM (
+      SELECT date, title, _tf_ingestion_date AS day,
+             concat_ws('|', coalesce(CAST(revenue AS VARCHAR), ''), coalesce(CAST(theaters AS VARCHAR), ''),
+                       distributor IS NULL, distributor) AS f
+      FROM bronze QUALIFY row_number() OVER (PARTITION BY date, title, _tf_ingestion_date ORDER BY
+        _tf_ingestion_time DESC, id DESC, revenue DESC NULLS LAST, theaters DESC NULLS LAST,
+        distributor DESC NULLS LAST) = 1))
+    GROUP BY day) USING (day)""")
+MOVIE_WEEKLY_RUN = q("""SELECT title, CAST(w AS INTEGER) AS run_week, strftime(o + CAST((w - 1) * 7 AS INTEGER), '%Y-%m-%d'),
+    revenue, days, perday,
+    CASE WHEN lag(w) OVER s = w - 1 AND lag(perday) OVER s > 0 THEN perday / lag(perday) OVER s - 1 END AS change
+  FROM (SELECT title, o, (d - o) // 7 + 1 AS w, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue,
+               count(revenue) AS days, sum(revenue) / nullif(count(revenue), 0) AS perday
+        FROM (SELECT title, revenue, CAST(date AS DATE) AS d, min(CAST(date AS DATE)) OVER (PARTITION BY title) AS o
+              FROM silver) GROUP BY ALL)
+  WINDOW s AS (PARTITION BY title ORDER BY w)""")
+ANSWERED_TITLE_LINKS = q("""SELECT requested_title, arg_max(t, (run_epoch, request_seq)), arg_max(
+      coalesce(i, '<null>'), (run_epoch, request_seq)), max(run_epoch), count(DISTINCT t)
+  FROM (SELECT *, json_extract_string(body, '$.Title') AS t, json_extract_string(body, '$.imdbID') AS i FROM kept_accepted)
+  WHERE t IS NOT NULL AND requested_title NOT IN (SELECT title FROM silver_meta WHERE title IS NOT NULL)
+  GROUP BY requested_title""")
+BOX_OFFICE_RECONCILIATION = q("""SELECT title, revenue, days, total, revenue / nullif(total, 0)
+  FROM (SELECT title, TRY_CAST(replace(substr(box_office, 2), ',', '') AS BIGINT) AS total FROM movies
+        WHERE regexp_full_match(box_office, '\\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)'))
+  JOIN (SELECT title, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue, count(revenue) AS days
+        FROM silver GROUP BY title) USING (title)""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -463,4 +521,12 @@ def oracle_queries() -> dict[str, str]:
         "quarantine_summary": QUARANTINE_SUMMARY,
         "bronze_batch_summary": BRONZE_BATCH_SUMMARY,
         "streaming_daily_revenue": STREAMING_DAILY_REVENUE,
+        "revenue_csv_load": BRONZE_REVENUE,
+        "metadata_fetch_schedule": METADATA_FETCH_SCHEDULE,
+        "silver_snapshot_retention": SILVER_SNAPSHOT_RETENTION,
+        "revenue_partition_rewrite": REVENUE_PARTITION_REWRITE,
+        "daily_delivery_monitor": DAILY_DELIVERY_MONITOR,
+        "movie_weekly_run": MOVIE_WEEKLY_RUN,
+        "answered_title_links": ANSWERED_TITLE_LINKS,
+        "box_office_reconciliation": BOX_OFFICE_RECONCILIATION,
     }

@@ -68,6 +68,22 @@ def upsert(target: DataFrame | None, incoming: DataFrame, keys: list[str],
     return untouched.unionByName(winners)
 
 
+def winning_rows(target: DataFrame, incoming: DataFrame, keys: list[str],
+                 order_by: list[str]) -> DataFrame:
+    """The incoming rows that an upsert would take over: new keys, and rows that beat the
+    target's.  A row that ties with the target's changes nothing and is left out."""
+    inc = dedup_latest(incoming, keys, order_by)
+    touched = target.select(*incoming.columns).join(inc.select(*keys), _null_safe_on(target, inc, keys), "left_semi")
+    contest = inc.withColumn(_SIDE, F.lit(0)).unionByName(touched.withColumn(_SIDE, F.lit(1)))
+    return dedup_latest(contest, keys, [*order_by, _SIDE]).where(F.col(_SIDE) == 0).drop(_SIDE)
+
+
+def replace_rows(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The target with ``rows`` in place of its own rows of the same keys."""
+    old = target.select(*rows.columns)
+    return old.join(rows.select(*keys), _null_safe_on(old, rows, keys), "left_anti").unionByName(rows)
+
+
 def upsert_by_union(target: DataFrame | None, incoming: DataFrame, keys: list[str],
                     order_by: list[str]) -> DataFrame:
     """Single-shuffle form of ``upsert``: rank the union of both sides at once.

@@ -33,22 +33,19 @@ def _dated(selections: DataFrame) -> DataFrame:
             .where(F.col("first") <= F.col("last")))
 
 
-def calendar_spans(selections: DataFrame) -> DataFrame:
-    """Each day between the first and the last date of any selection (``date``),
-    with the first day of its span (``span``)."""
-    cuts = (_dated(selections).select(F.explode(F.array("first", F.date_add("last", 1))).alias("span"))
-            .distinct())
-    following = F.lead("span").over(Window.orderBy("span"))
-    return (cuts.withColumn("next", following).where(F.col("next").isNotNull())
-            .select("span", F.explode(F.sequence("span", F.date_sub("next", 1))).alias("date")))
-
-
-def selection_keys(selections: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row per selection and span it covers.  A null ``span_key`` or
-    ``distributor_key`` stands for any."""
-    starts = spans.select("span").distinct()
-    days = _dated(selections).withColumn("span_key", F.explode(F.sequence("first", "last")))
-    covered = days.join(starts, days["span_key"] == starts["span"], "left_semi")
+def calendar_cuts(selections: DataFrame) -> Column:
+    """The days on which the set of covering selections may change, as one array.  Its size
+    follows from the number of selections, however long their ranges are."""
+    ends = F.array("first", F.date_add("last", 1))
+    return _dated(selections).select(F.explode(ends).alias("cut")).agg(F.collect_set("cut")).scalar()
+
+
+def selection_keys(selections: DataFrame) -> DataFrame:
+    """One row per selection and span it covers, a span being named by its first day.  A null
+    ``span_key`` or ``distributor_key`` stands for any."""
+    inside = F.filter("cuts", lambda cut: cut.between(F.col("first"), F.col("last")))
+    covered = (_dated(selections).withColumn("cuts", calendar_cuts(selections))
+               .withColumn("span_key", F.explode(inside)))
     undated = (selections.where(F.col("start_date").isNull() | F.col("end_date").isNull())
                .withColumn("span_key", F.lit(None).cast("date")))
     named = F.when(F.col("distributor") != ANY_DISTRIBUTOR, F.col("distributor"))
@@ -59,9 +56,9 @@ def selection_keys(selections: DataFrame, spans: DataFrame) -> DataFrame:
 
 def selected_cells(w: DataFrame, selections: DataFrame, keep: list[str]) -> DataFrame:
     """Sums of W per selection and ``keep`` columns, in cells that the selection keeps."""
-    spans = calendar_spans(selections)
+    span = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("date")))
     by = list(dict.fromkeys(["span", "distributor", "genre", "is_enriched", *keep]))
-    cells = w.join(spans, "date", "left").groupBy(*by).agg(
+    cells = w.withColumn("cuts", calendar_cuts(selections)).withColumn("span", span).groupBy(*by).agg(
         F.count(F.lit(1)).alias("records"), F.sum("revenue").alias("revenue"),
         F.sum("theaters").alias("theaters"), F.count("theaters").alias("theaters_known"))
 
@@ -72,7 +69,7 @@ def selected_cells(w: DataFrame, selections: DataFrame, keep: list[str]) -> Data
         own_and_any = F.array_distinct(F.array(F.col(column), F.lit(None)))
         listed = listed.withColumn(f"{column}_key", F.explode(own_and_any))
 
-    wanted = selection_keys(selections, spans)
+    wanted = selection_keys(selections)
     same = (listed["span_key"].eqNullSafe(wanted["span_key"])
             & listed["distributor_key"].eqNullSafe(wanted["distributor_key"]))
     kept = ((~F.col("enriched_only") | (F.col("is_enriched") == 1))

@@ -1,41 +1,69 @@
 """Jobs that write: bronze loads, silver snapshot merges and gold builds.
 
-Bronze tables are partitioned by ingestion second and only ever gain
-partitions.  Each load records the batches it finished in a ledger (a small
-JSON Lines table inside the bronze folder, hidden from partition discovery by
-its leading underscore).  Batches already in the ledger are skipped, and a
-batch that was being written when a run stopped is written again with a
-dynamic partition overwrite, which replaces exactly that batch's partition.
-So a rerun appends every delivery and every fetch run exactly once.
+Bronze tables are partitioned by ingestion second and only ever gain files.  Each
+load marks its rows with an origin of its own and, once all are written, records the
+batches it finished in a ledger (a small JSON Lines table inside the bronze
+folder, hidden from partition discovery by its leading underscore).  Readers take
+only rows that the ledger names, so what a stopped run left behind counts for
+nothing and the next run appends those batches again.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from dataclasses import dataclass
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from marquee import schemas
-from marquee.operators.dedup import dedup_latest, upsert
+from marquee.operators.dedup import dedup_latest, replace_rows, upsert, winning_rows
 from marquee.plans import gold, metadata, revenue
-from marquee.sources.files import (by_name, csv_scan, parquet_scan,
-                                   read_if_exists, replace_partitions)
+from marquee.sources.files import (by_name, csv_files, csv_scan, parquet_scan,
+                                   read_if_exists)
 from marquee.sources.snapshots import SLICE, SnapshotTable, filesystem
 
 LEDGER_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
                               T.StructField("origin", T.StringType())])
+# Batches that came as files also name these.
+FILE_LEDGER_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields,
+                                   T.StructField("files", T.ArrayType(T.StringType()))])
 
-# Origins of bronze batches.  Metadata landed by earlier fetch runs and
-# metadata appended from API answers can share an epoch, so the metadata table
-# keeps them in separate sub-partitions and each is replaced on its own.
+# Sources of bronze batches, which may share a second.  An origin is a source and, after "~",
+# the load that wrote the rows.
 FEED, LANDED, API = "feed", "landed", "api"
 # Streams read deliveries and answers too; each of their micro-batches has an origin of its own.
 STREAM = "stream-"
-BRONZE_PARTITIONS = ["_tf_ingestion_time", "origin"]
+FILES = "files"
+BATCH = ["_tf_ingestion_time", "origin"]
+
+
+def new_origin(source: str) -> str:
+    return f"{source}~{uuid.uuid4().hex}"
+
+
+def source_of(origin: Column) -> Column:
+    return F.substring_index(origin, "~", 1)
+
+
+# Rows of one batch that a task writes.
+TASK_ROWS = 4_000_000
+
+
+def append_batches(rows: DataFrame, path: str, origin: str, largest: int = 0) -> None:
+    """Append rows to a bronze table.
+
+    A backfill has many small batches, so they are dealt over all tasks: each batch costs
+    a folder, which takes longer than its rows.  ``largest`` is the row count of the largest
+    batch; big ones are split over several tasks.  Files may appear one by one, because no reader
+    takes them before the ledger does.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(1 + largest // TASK_ROWS))
+    (rows.withColumn("origin", F.lit(origin)).repartition(tasks, "_tf_ingestion_time", share)
+     .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("_tf_ingestion_time").parquet(path))
 
 
 class Ledger:
@@ -48,9 +76,10 @@ class Ledger:
         df = read_if_exists(lambda p: self.spark.read.schema(LEDGER_SCHEMA).json(p), self.path)
         return df if df is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def epochs(self, origin: str) -> DataFrame:
-        same = F.col("origin") == origin
-        if origin in (FEED, API):
+    def epochs(self, source: str) -> DataFrame:
+        """Seconds loaded from a source, or from a stream of it."""
+        same = source_of(F.col("origin")) == source
+        if source in (FEED, API):
             same |= F.col("origin").startswith(STREAM)
         return self.entries().where(same).select("epoch")
 
@@ -58,6 +87,18 @@ class Ledger:
         (epochs.select(F.col(epochs.columns[0]).cast("bigint").alias("epoch")).distinct()
          .withColumn("origin", F.lit(origin)).coalesce(1).write.mode("append").json(self.path))
 
+    def files(self) -> DataFrame:
+        """Paths of all files ever loaded."""
+        df = read_if_exists(lambda p: self.spark.read.schema(FILE_LEDGER_SCHEMA).json(p), self.path)
+        df = df if df is not None else self.spark.createDataFrame([], FILE_LEDGER_SCHEMA)
+        return df.select(F.explode("files").alias("path"))
+
+    def record_files(self, files: DataFrame, origin: str) -> None:
+        """Record batches together with the files (epoch and path) they came from.  One
+        file holds the whole record, so all of it becomes visible at once."""
+        (files.groupBy("epoch").agg(F.collect_list("path").alias("files"))
+         .withColumn("origin", F.lit(origin)).coalesce(1).write.mode("append").json(self.path))
+
     def record_one(self, epoch: int, origin: str) -> None:
         """Record a single batch without a Spark job."""
         fs, root = filesystem(self.spark, self.path)
@@ -82,65 +123,82 @@ def committed_rows(spark: SparkSession, table_path: str, schema: T.StructType,
     if data is None:
         return spark.createDataFrame([], wanted)
     done = Ledger(spark, table_path).entries().withColumnRenamed("epoch", "_tf_ingestion_time")
-    return data.join(done, BRONZE_PARTITIONS, "left_semi").select(*wanted.fieldNames())
+    return data.join(done, BATCH, "left_semi").select(*wanted.fieldNames())
 
 
 # --- bronze revenue --------------------------------------------------------------
 
 def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str,
-                        origin: str = FEED) -> int:
+                        source: str = FEED) -> int:
     """Load every delivery not yet in the ledger; returns how many were loaded.
 
-    ``origin`` tells sources apart that deliver in the same second.  Each has its
-    own partitions, so one never replaces another's rows.
+    ``source`` tells feeds apart that deliver in the same second.
 
-    Invalid lines go to the quarantine table (partitioned by delivery), valid
-    lines to bronze, stamped with their delivery's epoch.  A delivery with no
+    Invalid lines go to the quarantine table, valid lines to bronze, stamped with their delivery's epoch.  A delivery with no
     valid line adds nothing to bronze but is still recorded as done.
     """
     spark = feed.sparkSession
     ledger = Ledger(spark, bronze_path)
     todo = revenue.type_revenue_rows(feed).join(
-        ledger.epochs(origin).withColumnRenamed("epoch", "delivery_epoch"), "delivery_epoch",
+        ledger.epochs(source).withColumnRenamed("epoch", "delivery_epoch"), "delivery_epoch",
         "left_anti")
-    new_epochs = todo.select("delivery_epoch").distinct().cache()
-    count = new_epochs.count()
+    new_epochs = todo.groupBy("delivery_epoch").agg(F.count(F.lit(1)).alias("lines")).cache()
+    count, largest = new_epochs.agg(F.count(F.lit(1)), F.max("lines")).first()
     if count == 0:
         new_epochs.unpersist()
         return 0
-    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin)
+    origin = new_origin(source)
+    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin, largest)
     ledger.record(new_epochs, origin)
     new_epochs.unpersist()
     return count
 
 
 def write_bronze_revenue(checked: DataFrame, bronze_path: str, quarantine_path: str,
-                         origin: str) -> None:
-    """Write validated lines to the partitions of their delivery and origin."""
+                         origin: str, largest: int) -> None:
+    """Write validated lines to bronze and rejected ones to the quarantine."""
     bad = checked.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
-    replace_partitions(bad.withColumn("origin", F.lit(origin)), quarantine_path,
-                       ["delivery_epoch", "origin"])
+    bad.withColumn("origin", F.lit(origin)).hint("rebalance").write.mode("append").parquet(quarantine_path)
     good = revenue.stamp_ingestion(checked.where(F.col("reason").isNull()).drop("reason"),
                                    F.col("delivery_epoch"))
-    replace_partitions(good.select(*schemas.REVENUE.fieldNames()).withColumn("origin", F.lit(origin)),
-                       bronze_path, BRONZE_PARTITIONS)
+    append_batches(good.select(*schemas.REVENUE.fieldNames()), bronze_path, origin, largest)
 
 
-def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int, bronze_path: str,
-                     quarantine_path: str, delimiter: str = ",", encoding: str = "UTF-8",
-                     multiline: bool = False) -> int:
-    """Load one headed CSV delivery, landed at ``epoch``, into bronze.
+def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int | None, bronze_path: str,
+                     quarantine_path: str, delimiter: str = ",", encoding: str = "UTF-8") -> int:
+    """Load the headed CSV deliveries below a path (a file or a folder) into bronze.
 
-    Fields are read as text by header name and typed like every other
-    delivery; ``multiline`` allows quoted line breaks at the cost of reading
-    each file in one task.  A file is known by its path, so loading it again adds
-    nothing, and files that land in the same second are all kept.
+    Every file counts once, by its path: loading it again adds nothing, whatever the
+    epoch.  All new files are loaded in one job.  Fields are read by each file's own
+    header, so files may order their columns differently, and are typed like every other
+    delivery.  Text may hold commas, quotes and line breaks.
+
+    ``epoch`` is the second in which the files landed.  If it is None, it is taken from a folder
+    named ``delivery_epoch=<second>`` in a file's path, or else from its modification time.
+
+    The batch and its files enter the ledger in one record after the rows are written.  A load
+    that stops before leaves rows that no reader takes, and the next one loads its files
+    again.  Returns how many of the new files hold more than a header.
     """
+    ledger = Ledger(spark, bronze_path)
+    known = {row.path for row in ledger.files().collect()}
+    new = [path for path in csv_files(spark, csv_path) if path not in known]
+    if not new:
+        return 0
     text = T.StructType([f for f in schemas.REVENUE_FEED.fields if f.name != "delivery_epoch"])
-    lines = csv_scan(spark, csv_path, text, delimiter, encoding, multiline)
-    return load_bronze_revenue(lines.withColumn("delivery_epoch", F.lit(epoch).cast("bigint")),
-                               bronze_path, quarantine_path,
-                               "csv-" + hashlib.md5(csv_path.encode()).hexdigest())
+    lines, files = csv_scan(spark, new, text, delimiter, encoding)
+    named = F.regexp_extract("path", r"/delivery_epoch=(\d+)/", 1)
+    landed = (F.lit(epoch) if epoch is not None
+              else F.when(named != "", named).otherwise(F.unix_seconds("modified")))
+    files = files.withColumn("epoch", landed.cast("bigint")).cache()
+    feed = lines.join(F.broadcast(files.select("path", F.col("epoch").alias("delivery_epoch"))), "path").drop("path")
+    origin = new_origin(FILES)
+    largest = files.groupBy("epoch").agg(F.sum("lines").alias("lines")).agg(F.max("lines")).first()[0] or 0
+    write_bronze_revenue(revenue.with_reason(revenue.type_revenue_rows(feed)), bronze_path, quarantine_path, origin, largest)
+    ledger.record_files(files, origin)
+    filled = files.where(F.col("lines") > 1).count()
+    files.unpersist()
+    return filled
 
 
 def read_bronze_revenue(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -148,32 +206,41 @@ def read_bronze_revenue(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 
 def read_bronze_revenue_after(spark: SparkSession, bronze_path: str, mark: int) -> DataFrame:
-    """Committed bronze revenue rows ingested after ``mark``, opening only their folders.
+    """Committed bronze revenue rows ingested after ``mark``."""
+    done = Ledger(spark, bronze_path).entries().where(F.col("epoch") > mark)
+    return read_bronze_batches(spark, bronze_path, [(r.epoch, r.origin) for r in done.distinct().collect()])
+
 
-    The ledger names the loaded epochs, so the partition folders above the
-    mark are addressed directly instead of listing every partition of the
-    table: a daily merge reads one folder however many years bronze holds.
-    The epoch list (one per delivery) is small enough for the driver.
+def read_bronze_batches(spark: SparkSession, bronze_path: str, batches: list[tuple[int, str]]) -> DataFrame:
+    """Revenue rows of the named batches (epoch and origin).
+
+    Their partition folders are addressed directly instead of listing every partition of
+    the table: a daily merge reads one folder however many years bronze holds.  The batch
+    list (one entry for each delivery) is small enough for the driver.
     """
-    done = Ledger(spark, bronze_path).entries().where(F.col("epoch") > mark)
-    epochs = [r.epoch for r in done.select("epoch").distinct().collect()]
-    if not epochs:
-        return spark.createDataFrame([], schemas.REVENUE)
     base = bronze_path.rstrip("/")
-    present = [f"{base}/_tf_ingestion_time={e}" for e in sorted(epochs)]
+    folders = [f"_tf_ingestion_time={epoch}" for epoch in sorted({epoch for epoch, _ in batches})]
     fs, root = filesystem(spark, base)
-    info = fs.get_file_info([f"{root}/_tf_ingestion_time={e}" for e in sorted(epochs)])
-    present = [p for p, i in zip(present, info) if i.type != pafs.FileType.NotFound]
+    info = fs.get_file_info([f"{root}/{folder}" for folder in folders])
+    # A batch without a valid line has no folder.
+    present = [f"{base}/{folder}" for folder, i in zip(folders, info) if i.type != pafs.FileType.NotFound]
     if not present:
         return spark.createDataFrame([], schemas.REVENUE)
     df = spark.read.schema(with_origin(schemas.REVENUE)).option("basePath", base).parquet(*present)
-    done = done.withColumnRenamed("epoch", "_tf_ingestion_time")
-    return by_name(df.join(done, BRONZE_PARTITIONS, "left_semi"), schemas.REVENUE)
+    wanted = spark.createDataFrame(batches, "_tf_ingestion_time bigint, origin string")
+    return by_name(df.join(wanted, BATCH, "left_semi"), schemas.REVENUE)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    df = read_if_exists(lambda p: parquet_scan(spark, p, schemas.QUARANTINE), quarantine_path)
-    return df if df is not None else spark.createDataFrame([], schemas.QUARANTINE)
+def read_quarantine(spark: SparkSession, quarantine_path: str, bronze_path: str | None = None) -> DataFrame:
+    """Rejected lines.  With the bronze table that they were kept out of, lines left by a
+    stopped load are passed over."""
+    scan = read_if_exists(lambda p: parquet_scan(spark, p, with_origin(schemas.QUARANTINE)), quarantine_path)
+    if scan is None:
+        return spark.createDataFrame([], schemas.QUARANTINE)
+    if bronze_path is not None:
+        done = Ledger(spark, bronze_path).entries().withColumnRenamed("epoch", "delivery_epoch")
+        scan = scan.join(done, ["delivery_epoch", "origin"], "left_semi")
+    return scan.select(*schemas.QUARANTINE.fieldNames())
 
 
 # --- silver ----------------------------------------------------------------------
@@ -181,10 +248,12 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 SEED_TAG = "seed"
 
 
-def silver_revenue_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """Silver revenue, sliced by month, so that a merge rewrites only months it touches."""
+def silver_revenue_table(spark: SparkSession, path: str, with_runs: bool = False) -> SnapshotTable:
+    """Silver revenue, sliced by month, so that a merge rewrites only months it touches.
+    ``with_runs`` adds the column ``merged_run`` of ``merge_new_batches``."""
     month = F.coalesce(F.regexp_extract("date", r"^(\d{4}-\d{2})-", 1), F.lit(""))
-    return SnapshotTable(spark, path, schemas.REVENUE, mark_column="_tf_ingestion_time",
+    schema = T.StructType([*schemas.REVENUE.fields, *([T.StructField(RUN, T.IntegerType())] if with_runs else [])])
+    return SnapshotTable(spark, path, schema, mark_column="_tf_ingestion_time",
                          slice_by=F.when(month == "", F.lit("undated")).otherwise(month))
 
 
@@ -198,6 +267,12 @@ def seed_snapshot(table: SnapshotTable, location: str) -> None:
         table.adopt(location, tag=SEED_TAG)
 
 
+def seed_mark(table: SnapshotTable) -> int:
+    """The newest second in the dataset that a table was started from; 0 without one."""
+    first = next(iter(table.commits()), None)
+    return int(first.mark or 0) if first is not None and first.tag == SEED_TAG else 0
+
+
 @dataclass
 class MergeResult:
     version: int | None
@@ -206,21 +281,28 @@ class MergeResult:
 
 
 def upsert_snapshot(table: SnapshotTable, incoming: DataFrame, keys: list[str],
-                    order_by: list[str], tag: str | None = None, mark: int | None = None) -> int:
+                    order_by: list[str], tag: str | None = None, mark: int | None = None,
+                    merged: dict[str, list[int]] | None = None) -> int:
     """Commit the table upserted with ``incoming``; returns the new version.
 
-    Of a sliced table, only the slices that ``incoming`` touches are read and
-    rewritten.  The first merge after seeding rewrites all, because a seed has
-    no slices and may repeat keys.
+    Of a sliced table, only the slices in which an incoming row wins are
+    rewritten; a batch that was merged before rewrites none.  The first merge after
+    seeding rewrites all, because a seed has no slices and may repeat keys.
     """
     head = table.latest()
-    rows = incoming.select(*table.schema.fieldNames())
+    rows = by_name(incoming, table.schema)
     if head is None or head.slices is None:
-        merged = upsert(table.read(), rows, keys, order_by,
-                        target_unique=head is None or head.tag != SEED_TAG)
-        return table.commit(merged, tag, mark)
-    merged = upsert(table.read(table.slices_of(rows)), rows, keys, order_by)
-    return table.commit(merged, tag, mark, keep_slices=True)
+        upserted = upsert(table.read(), rows, keys, order_by,
+                          target_unique=head is None or head.tag != SEED_TAG)
+        return table.commit(upserted, tag, mark, merged=merged)
+    wins = winning_rows(table.read(table.slices_of(rows)), rows, keys, order_by).cache()
+    changed = table.slices_of(wins)
+    if changed:
+        version = table.commit(replace_rows(table.read(changed), wins, keys), tag, mark, keep_slices=True, merged=merged)
+    else:
+        version = table.publish(head.location, max(mark or 0, head.mark or 0), tag, head.slices, merged)
+    wins.unpersist()
+    return version
 
 
 def merge_into_snapshot(table: SnapshotTable, bronze: DataFrame, keys: list[str],
@@ -243,6 +325,35 @@ def merge_into_snapshot(table: SnapshotTable, bronze: DataFrame, keys: list[str]
     return MergeResult(version, new_mark, int(stats["rows"]))
 
 
+RUN = "merged_run"
+
+
+def merge_new_batches(table: SnapshotTable, bronze_path: str, after: int = 0) -> MergeResult:
+    """Merge every bronze revenue batch that no earlier merge has taken, whatever its second.
+
+    Each commit names the batches that the table holds, so a file that lands late, in a
+    second already merged, isn't passed over, and a stopped merge takes up the same
+    batches again.  Batches up to the second ``after`` are left to the table's seed.  If the
+    table has a column ``merged_run``, it tells for each row which version brought it.
+    The list has one entry for each delivery.
+    """
+    head = table.latest()
+    merged = dict((head.merged if head is not None else None) or {})
+    known = {(epoch, origin) for origin, epochs in merged.items() for epoch in epochs}
+    entries = Ledger(table.spark, bronze_path).entries().where(F.col("epoch") > after).distinct().collect()
+    new = [(row.epoch, row.origin) for row in entries if (row.epoch, row.origin) not in known]
+    mark = table.mark()
+    if not new and head is not None and head.tag != SEED_TAG:
+        return MergeResult(None, mark, 0)
+    for epoch, origin in sorted(new):
+        merged[origin] = [*merged.get(origin, []), epoch]
+    rows = read_bronze_batches(table.spark, bronze_path, new).withColumn(
+        RUN, F.lit(0 if head is None else head.version + 1))
+    mark = max([mark, *(epoch for epoch, _ in new)])
+    version = upsert_snapshot(table, rows, schemas.REVENUE_KEYS, schemas.REVENUE_ORDER, mark=mark, merged=merged)
+    return MergeResult(version, mark, len(new))
+
+
 def merge_silver_revenue(table: SnapshotTable, bronze: DataFrame) -> MergeResult:
     return merge_into_snapshot(table, bronze, schemas.REVENUE_KEYS, schemas.REVENUE_ORDER)
 
@@ -263,9 +374,9 @@ def import_landed_metadata(landed: DataFrame, bronze_path: str) -> int:
     epochs = todo.select("_tf_ingestion_time").distinct().cache()
     n = epochs.count()
     if n:
-        replace_partitions(by_name(todo, schemas.METADATA).withColumn("origin", F.lit(LANDED)),
-                           bronze_path, BRONZE_PARTITIONS)
-        ledger.record(epochs, LANDED)
+        origin = new_origin(LANDED)
+        append_batches(by_name(todo, schemas.METADATA), bronze_path, origin)
+        ledger.record(epochs, origin)
     epochs.unpersist()
     return n
 
@@ -277,8 +388,7 @@ def load_bronze_metadata(responses: DataFrame, bronze_revenue: DataFrame,
     Known titles are those of committed bronze metadata batches, plus
     ``landed``, metadata that earlier fetch runs left in a table of their own
     and that is read in place rather than copied.  A run that was
-    interrupted therefore sees the same work list when it is loaded again,
-    and its sub-partition is replaced rather than appended twice.
+    interrupted therefore sees the same work list when it is loaded again.
     """
     spark = responses.sparkSession
     ledger = Ledger(spark, bronze_path)
@@ -291,19 +401,19 @@ def load_bronze_metadata(responses: DataFrame, bronze_revenue: DataFrame,
     n = new_runs.count()
     if n:
         rows = metadata.bronze_metadata_rows(runs, metadata.pending_titles(bronze_revenue, known))
-        replace_partitions(rows.withColumn("origin", F.lit(API)), bronze_path,
-                           BRONZE_PARTITIONS)
-        ledger.record(new_runs, API)
+        origin = new_origin(API)
+        append_batches(rows, bronze_path, origin)
+        ledger.record(new_runs, origin)
     new_runs.unpersist()
     return n
 
 
 def read_bronze_metadata(spark: SparkSession, bronze_path: str,
-                         origin: str | None = None) -> DataFrame:
-    """Committed bronze metadata rows, optionally of one origin only."""
+                         source: str | None = None) -> DataFrame:
+    """Committed bronze metadata rows, optionally of one source only."""
     rows = committed_rows(spark, bronze_path, schemas.METADATA, keep_origin=True)
-    if origin is not None:
-        rows = rows.where(F.col("origin") == origin)
+    if source is not None:
+        rows = rows.where(source_of(F.col("origin")) == source)
     return rows.drop("origin")
 
 
@@ -319,12 +429,13 @@ def append_runs(rows: DataFrame, runs: DataFrame, bronze_path: str) -> int:
     epoch = F.col("run_epoch").alias("epoch")
     todo = [r.epoch for r in runs.select(epoch).distinct().join(ledger.epochs(API), "epoch", "left_anti")
             .orderBy("epoch").collect()]
+    origin = new_origin(API)
     if todo:
         loaded = ledger.epochs(API).withColumnRenamed("epoch", "_tf_ingestion_time")
         fresh = rows.join(loaded, "_tf_ingestion_time", "left_anti")
-        replace_partitions(fresh.withColumn("origin", F.lit(API)), bronze_path, BRONZE_PARTITIONS)
+        append_batches(fresh, bronze_path, origin)
     for run in todo:
-        ledger.record_one(run, API)
+        ledger.record_one(run, origin)
     return len(todo)
 
 
@@ -411,7 +522,7 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, history_location: str,
     load_bronze_revenue(feed, wh.bronze_revenue, wh.quarantine)
     rev = silver_revenue_table(spark, wh.silver_revenue)
     seed_snapshot(rev, history_location)
-    merge_silver_revenue(rev, read_bronze_revenue_after(spark, wh.bronze_revenue, rev.mark()))
+    merge_new_batches(rev, wh.bronze_revenue, after=seed_mark(rev))
     bronze_rev = read_bronze_revenue(spark, wh.bronze_revenue)
     load_bronze_metadata(responses, bronze_rev, wh.bronze_metadata, landed=landed)
     meta = silver_metadata_table(spark, wh.silver_metadata)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marquee import schemas
-from marquee.operators.dedup import dedup_latest, upsert
+from marquee.operators.dedup import dedup_latest
 from marquee.operators.responses import (OK, RATE_LIMITED, accept_until_limit,
-                                         classify_responses, flatten_metadata)
+                                         classify_responses, flatten_metadata, rate_limit_cuts)
+from marquee.operators.positions import with_positions
 from marquee.operators.setops import pending_keys
 from marquee.plans.revenue import stamp_ingestion
 
@@ -37,13 +38,6 @@ def bronze_metadata_rows(responses: DataFrame, pending: DataFrame) -> DataFrame:
     return metadata_rows(accept_until_limit(classified))
 
 
-def merge_metadata(target: DataFrame | None, delta: DataFrame,
-                   target_unique: bool = True) -> DataFrame:
-    """Upsert metadata on title: latest fetch wins, then each further column."""
-    return upsert(target, delta.select(*schemas.METADATA.fieldNames()), schemas.METADATA_KEYS,
-                  schemas.METADATA_ORDER, target_unique=target_unique)
-
-
 def silver_metadata(bronze_metadata: DataFrame) -> DataFrame:
     """First load of silver metadata: one row per returned title (null titles form one group)."""
     return dedup_latest(bronze_metadata.select(*schemas.METADATA.fieldNames()),
@@ -102,3 +96,41 @@ def replay_fetch_runs(candidates: DataFrame) -> DataFrame:
             break
     return candidates.join(accepted.select("run_epoch", "request_seq"),
                            ["run_epoch", "request_seq"], "left_semi")
+
+
+def last_requests(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """When the API last served each title.  From a run's first rate-limit answer on,
+    nobody was served."""
+    classified = classify_responses(responses).select("run_epoch", "request_seq", "requested_title", "status")
+    served = classified.join(rate_limit_cuts(classified), "run_epoch", "left").where(
+        F.col("cut_seq").isNull() | (F.col("request_seq") < F.col("cut_seq")))
+    times = (served.select(F.col("requested_title").alias("title"), F.col("run_epoch").alias("time"))
+             .unionByName(landed.select("title", F.col("_tf_ingestion_time").alias("time"))))
+    return times.groupBy("title").agg(F.max("time").alias("last_request"))
+
+
+def fetch_schedule(bronze_revenue: DataFrame, responses: DataFrame, landed: DataFrame,
+                   quota: int = 1000) -> DataFrame:
+    """The coming fetch runs: every revenue title, ``quota`` to a run.
+
+    Titles never served come first, then those that wait longest; ties go by title.
+    Positions count over the whole queue, which no single task ever sees.
+    """
+    titles = bronze_revenue.select("title").where(F.col("title").isNotNull()).distinct()
+    queue = titles.join(last_requests(responses, landed), "title", "left")
+    placed = with_positions(queue, [F.asc_nulls_first("last_request"), F.asc("title")])
+    run = F.floor((F.col("position") - 1) / quota) + 1
+    return placed.select(run.cast("int").alias("run"), "position", "title", "last_request")
+
+
+def answered_titles(responses: DataFrame, pending: DataFrame, silver_titles: DataFrame) -> DataFrame:
+    """For requested titles without metadata of their own: the title that the API returned
+    last instead, and how many different ones it ever returned."""
+    flat = flatten_metadata(accept_until_limit(classify_responses(requested_pending(responses, pending))))
+    known = silver_titles.select(F.col("title").alias("requested_title"))
+    kept = flat.where(F.col("title").isNotNull()).join(known, "requested_title", "left_anti")
+    answer = F.struct("run_epoch", "request_seq", "title", "imdb_id")
+    return kept.groupBy("requested_title").agg(
+        F.max(answer).alias("last"), F.count_distinct("title").alias("returned_titles")).select(
+        F.col("requested_title").alias("title"), F.col("last.title").alias("returned_title"), "last.imdb_id",
+        "last.run_epoch", "returned_titles")

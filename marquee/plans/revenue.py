@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marquee import schemas
 from marquee.functions.calendar import epoch_to_date_text, iso_date
 from marquee.functions.text import integer_text, null_tokens
-from marquee.operators.dedup import dedup_latest, upsert, upsert_by_union
+from marquee.operators.dedup import dedup_latest, upsert_by_union
 
 MISSING_ID, BAD_DATE, MISSING_TITLE = "missing_id", "bad_date", "missing_title"
 
@@ -69,13 +69,6 @@ def revenue_delta(bronze: DataFrame, mark: int | Column) -> DataFrame:
     return bronze.where(F.col("_tf_ingestion_time") > m)
 
 
-def merge_revenue(target: DataFrame | None, delta: DataFrame,
-                  target_unique: bool = True) -> DataFrame:
-    """Upsert a delta into silver revenue on (date, title), latest ingestion winning."""
-    return upsert(target, delta.select(*schemas.REVENUE.fieldNames()), schemas.REVENUE_KEYS,
-                  schemas.REVENUE_ORDER, target_unique=target_unique)
-
-
 def rank_revenue(target: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert in one shuffle: rank target and delta rows together per key.
 
@@ -86,12 +79,5 @@ def rank_revenue(target: DataFrame, delta: DataFrame) -> DataFrame:
                            schemas.REVENUE_KEYS, schemas.REVENUE_ORDER)
 
 
-def silver_revenue(history: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Silver revenue as one lazy plan: the committed table plus every bronze row
-    above its mark.  The seed may hold repeated keys, so it is deduplicated too."""
-    delta = revenue_delta(bronze, revenue_mark(history))
-    return merge_revenue(history, delta, target_unique=False)
-
-
 def dedup_revenue(df: DataFrame) -> DataFrame:
     return dedup_latest(df, schemas.REVENUE_KEYS, schemas.REVENUE_ORDER)

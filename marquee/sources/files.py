@@ -6,6 +6,9 @@ writer states its mode.  Appends never rewrite earlier files.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
 
@@ -37,35 +40,40 @@ def incremental_scan(df: DataFrame, column: str, after: int) -> DataFrame:
     return df.where(F.col(column) > F.lit(after).cast(df.schema[column].dataType))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` into its partitions, replacing only the partitions it holds.
-
-    Replaying the same batch therefore leaves the table as one run would;
-    partitions that the batch does not touch are never rewritten.  The
-    rebalance hint groups each partition's rows into few tasks (few files per
-    partition) while adaptive execution still splits a partition that is
-    too large for one task.
-    """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-
-
 CSV_OPTIONS = {"header": "true", "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",",
-             encoding: str = "UTF-8", multiline: bool = False) -> DataFrame:
-    """Read headed delimited text, naming columns from the header row.
+def csv_files(spark: SparkSession, path: str) -> list[str]:
+    """URIs of all files at or below a path, as Spark's file metadata spells them."""
+    found = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+    return [re.sub("^file:/+", "file:/", uri) for uri in found]
+
+
+def csv_scan(spark: SparkSession, files: list[str], schema: T.StructType, delimiter: str = ",",
+             encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """Read headed delimited text files, each by its own header row.
 
-    Fields are read as text and then cast by name, because a schema handed
-    to the CSV reader binds by position and would swap reordered columns.
-    ``multiline`` allows quoted line breaks but stops Spark from splitting a
-    file across tasks, so it is opt-in.
+    Gives their rows, as the schema's columns and ``path``, and the files: path, header,
+    lines and the time they were modified.  Spark's CSV reader names columns by the
+    first file's header, so files are read together only if their headers are equal.  Fields are
+    cast by name, because a schema handed to the reader binds by position.  Quoted text
+    may hold line breaks, so each file is read by one task.
     """
-    raw = (spark.read.options(**{**CSV_OPTIONS, "sep": delimiter, "encoding": encoding})
-           .option("multiLine", str(multiline).lower()).csv(path))
-    return by_name(raw, schema)
+    source = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified")]
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    heads = (spark.read.text(list(map(unquote, files))).select("value", *source, place.alias("place"))
+             .groupBy("path").agg(F.min_by("value", "place").alias("header"), F.count(F.lit(1)).alias("lines"),
+                                  F.max("modified").alias("modified")).cache())
+    groups = heads.groupBy("header").agg(F.collect_list("path").alias("paths")).orderBy("header").collect()
+    reader = (spark.read.options(**{**CSV_OPTIONS, "sep": delimiter, "encoding": encoding})
+              .option("multiLine", "true"))
+    schema = T.StructType([*schema.fields, T.StructField("path", T.StringType())])
+    rows = spark.createDataFrame([], schema)
+    for group in groups:
+        found = reader.csv(list(map(unquote, group.paths))).withColumn("path", F.col("_metadata.file_path"))
+        rows = rows.unionByName(by_name(found, schema))
+    return rows, heads
 
 
 # Stands for a quoted empty field while reading, so that empty text stays

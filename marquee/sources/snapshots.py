@@ -52,6 +52,7 @@ class Commit:
     tag: str | None
     committed_at: float
     slices: dict[str, str] | None = None
+    merged: dict[str, list[int]] | None = None
 
 
 SLICE = "_slice"
@@ -133,15 +134,22 @@ class SnapshotTable:
         return int(head.mark) if head is not None and head.mark is not None else 0
 
     def publish(self, location: str, mark: int | None = None, tag: str | None = None,
-                slices: dict[str, str] | None = None) -> int:
-        """Publish an already written version folder as the next version."""
+                slices: dict[str, str] | None = None,
+                merged: dict[str, list[int]] | None = None) -> int:
+        """Publish an already written version folder as the next version.
+
+        ``merged`` names the source batches that this version holds.  Without it, those
+        of the version before still count.
+        """
         head = self.latest()
         version = 0 if head is None else head.version + 1
         if mark is None and self.mark_column:
             row = (self.spark.read.schema(self.schema).parquet(location)
                    .agg(F.max(self.mark_column)).collect()[0][0])
             mark = max((int(m) for m in (row, head.mark if head else None) if m is not None), default=None)
-        record = Commit(version, location, mark, tag, time.time(), slices)
+        if merged is None and head is not None:
+            merged = head.merged
+        record = Commit(version, location, mark, tag, time.time(), slices, merged)
         self._fs.create_dir(self._commit_dir, recursive=True)
         final = f"{self._commit_dir}/{version:020d}.json"
         staging = f"{self._commit_dir}/.{version:020d}.{uuid.uuid4().hex}.tmp"
@@ -151,7 +159,7 @@ class SnapshotTable:
         return version
 
     def commit(self, df: DataFrame, tag: str | None = None, mark: int | None = None,
-               keep_slices: bool = False) -> int:
+               keep_slices: bool = False, merged: dict[str, list[int]] | None = None) -> int:
         """Write ``df`` as the next version and publish it; returns the version.
 
         ``mark`` may be passed when the caller already knows the new maximum
@@ -162,11 +170,11 @@ class SnapshotTable:
         rows = by_name(df, self.schema)
         if self.slice_by is None:
             rows.write.mode("errorifexists").parquet(location)
-            return self.publish(location, mark, tag)
+            return self.publish(location, mark, tag, merged=merged)
         (rows.withColumn(SLICE, self.slice_by).hint("rebalance", SLICE)
          .write.mode("errorifexists").partitionBy(SLICE).parquet(location))
         kept = (self.latest().slices or {}) if keep_slices else {}
-        return self.publish(location, mark, tag, {**kept, **self.written_slices(location)})
+        return self.publish(location, mark, tag, {**kept, **self.written_slices(location)}, merged)
 
     def written_slices(self, location: str) -> dict[str, str]:
         """Folder of each slice below a folder partitioned by slice."""

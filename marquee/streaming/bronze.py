@@ -13,7 +13,6 @@ from marquee.operators.responses import OK, RATE_LIMITED, classify_responses, ex
 from marquee.plans import loads, revenue
 from marquee.plans.metadata import requested_pending
 from marquee.plans.revenue import stamp_ingestion
-from marquee.sources.files import replace_partitions
 
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
@@ -24,7 +23,7 @@ def _file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
     return reader.load(path)
 
 
-def _origin(checkpoint: str, batch_id: int) -> str:
+def _source(checkpoint: str, batch_id: int) -> str:
     """Names a micro-batch in the bronze ledger; a replayed batch has the same name."""
     return f"{loads.STREAM}{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
 
@@ -34,24 +33,26 @@ def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Type, validate, stamp and load every delivery file that has landed.
 
-    Each micro-batch writes partitions of its own, so a delivery may come in
-    several files and batches.  A batch replayed after a stop between writing
-    and recording progress rewrites the same partitions instead of appending
-    them twice.  Loaded epochs are also written to the bronze ledger, so batch
+    Each micro-batch is a source of its own, so a delivery may come in several
+    files and batches.  A batch replayed after it entered the ledger is skipped, and
+    rows of one that never did count for nothing.  Loaded epochs are also written to the bronze ledger, so batch
     loads see them as done, and what those have loaded is left out here.
     """
     source = _file_stream(spark, landing, schemas.REVENUE_FEED, fmt, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         ledger = loads.Ledger(spark, bronze_path)
-        by_batch_load = (ledger.entries().where(F.col("origin") == loads.FEED)
+        name = _source(checkpoint, batch_id)
+        if not ledger.epochs(name).isEmpty():
+            return
+        by_batch_load = (ledger.entries().where(loads.source_of(F.col("origin")) == loads.FEED)
                          .select(F.col("epoch").alias("delivery_epoch")))
         checked = revenue.with_reason(revenue.type_revenue_rows(batch)).join(
             by_batch_load, "delivery_epoch", "left_anti").cache()
         epochs = checked.select("delivery_epoch").distinct()
         if epochs.limit(1).count():
-            origin = _origin(checkpoint, batch_id)
-            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin)
+            origin = loads.new_origin(name)
+            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin, checked.count())
             ledger.record(epochs, origin)
         checked.unpersist()
 
@@ -104,9 +105,8 @@ def stream_bronze_metadata(spark: SparkSession, landing: str, pending: DataFrame
 
     Answers for pending titles are classified and flattened on the JVM; the
     only Python step is the per-run cut, kept in Spark's checkpointed state so
-    it holds across micro-batches and restarts.  Each micro-batch writes
-    partitions of its own in the bronze metadata table and then enters its
-    ledger, so a replayed batch appends nothing twice and batch loads and
+    it holds across micro-batches and restarts.  Each micro-batch enters the
+    ledger of the bronze metadata table once its rows are written, so a replayed batch appends nothing twice and batch loads and
     silver merges see the rows.
     """
     answers = _file_stream(spark, landing, schemas.API_RESPONSES, "parquet",
@@ -123,13 +123,15 @@ def stream_bronze_metadata(spark: SparkSession, landing: str, pending: DataFrame
     rows = stamp_ingestion(accepted, F.col("run_epoch")).select(*schemas.METADATA.fieldNames())
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        ledger, name = loads.Ledger(spark, bronze_path), _source(checkpoint, batch_id)
+        if not ledger.epochs(name).isEmpty():
+            return
         batch = batch.cache()
         runs = batch.select("_tf_ingestion_time").distinct()
         if runs.limit(1).count():
-            origin = _origin(checkpoint, batch_id)
-            replace_partitions(batch.withColumn("origin", F.lit(origin)), bronze_path,
-                               loads.BRONZE_PARTITIONS)
-            loads.Ledger(spark, bronze_path).record(runs, origin)
+            origin = loads.new_origin(name)
+            loads.append_batches(batch, bronze_path, origin, batch.count())
+            ledger.record(runs, origin)
         batch.unpersist()
 
     (rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)

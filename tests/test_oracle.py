@@ -76,6 +76,13 @@ JOBS = {
     "silver_revenue_changes": silver.silver_revenue_changes,
     "quarantine_summary": ingest.quarantine_summary,
     "bronze_batch_summary": ingest.bronze_batch_summary,
+    "metadata_fetch_schedule": enrichment.metadata_fetch_schedule,
+    "silver_snapshot_retention": silver.silver_snapshot_retention,
+    "revenue_partition_rewrite": silver.revenue_partition_rewrite,
+    "daily_delivery_monitor": ingest.daily_delivery_monitor,
+    "movie_weekly_run": silver.movie_weekly_run,
+    "answered_title_links": enrichment.answered_title_links,
+    "box_office_reconciliation": silver.box_office_reconciliation,
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from marquee import schemas
@@ -216,10 +218,10 @@ def test_a_stopped_replay_resumes_after_the_last_committed_batch(spark, scratch,
     table = loads.silver_revenue_table(spark, f"{scratch}/silver")
     publish = SnapshotTable.publish
 
-    def stop_at_four(self, location, mark=None, tag=None, slices=None):
+    def stop_at_four(self, location, mark=None, tag=None, slices=None, merged=None):
         if mark == 4:
             raise RuntimeError("stopped")
-        return publish(self, location, mark, tag, slices)
+        return publish(self, location, mark, tag, slices, merged)
 
     monkeypatch.setattr(SnapshotTable, "publish", stop_at_four)
     with pytest.raises(RuntimeError):
@@ -261,3 +263,73 @@ def test_a_stopped_backfill_resumes_at_the_first_missing_run(spark, scratch, mon
     assert loads.append_runs(rows, runs, f"{scratch}/bronze") == 2
     assert loads.append_runs(rows, runs, f"{scratch}/bronze") == 0
     assert sorted(r.title for r in loads.read_bronze_metadata(spark, f"{scratch}/bronze").collect()) == ["Alpha", "Beta"]
+
+
+def load_csv(spark, wh, path, epoch=None):
+    return loads.load_revenue_csv(spark, path, epoch, wh.bronze_revenue, wh.quarantine)
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, scratch):
+    """Made-up files of one folder: swapped columns, a byte-exact title, a header alone and an empty file."""
+    wh = loads.Warehouse(f"{scratch}/wh")
+    landing = Path(scratch) / "landing" / "delivery_epoch=300"
+    landing.mkdir(parents=True)
+    title = ' A,\r\n"B"\n\\'
+    quoted = title.replace('"', '""')
+    (landing / "one file%20.csv").write_bytes(f'id,date,title,revenue,theaters,distributor\nr1,2024-01-05,"{quoted}",5,,N\n'.encode())
+    (landing / "two.csv").write_text("title,extra,date,id,revenue\nBeta,x,2024-01-05,r2,7.0\n,x,2024-01-05,r3,1\n")
+    (landing / "three.csv").write_text("id,date,title,revenue,theaters,distributor\n")
+    (landing / "four.csv").write_text("")
+    assert load_csv(spark, wh, f"{scratch}/landing") == 2
+    rows = {r.id: r for r in loads.read_bronze_revenue(spark, wh.bronze_revenue).collect()}
+    assert {r.id: (r.title, r.revenue, r.distributor, r._tf_ingestion_time) for r in rows.values()} == {
+        "r1": (title, 5, "N", 300), "r2": ("Beta", 7, None, 300)}
+    assert [r.reason for r in loads.read_quarantine(spark, wh.quarantine).collect()] == ["missing_title"]
+    # Again, also with a later second: nothing new.
+    assert load_csv(spark, wh, f"{scratch}/landing") == 0
+    assert load_csv(spark, wh, str(landing / "two.csv"), epoch=900) == 0
+    assert loads.read_bronze_revenue(spark, wh.bronze_revenue).count() == 2
+
+
+def test_a_stopped_csv_load_takes_its_files_again(spark, scratch, monkeypatch):
+    wh = loads.Warehouse(f"{scratch}/wh")
+    (Path(scratch) / "in.csv").write_text("id,date,title\nr1,2024-01-05,Alpha\n")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(loads.Ledger, "record_files", stop)
+    with pytest.raises(RuntimeError):
+        load_csv(spark, wh, f"{scratch}/in.csv", 5)
+    assert loads.read_bronze_revenue(spark, wh.bronze_revenue).count() == 0
+    monkeypatch.undo()
+    assert load_csv(spark, wh, f"{scratch}/in.csv", 5) == 1
+    assert loads.read_bronze_revenue(spark, wh.bronze_revenue).count() == 1
+
+
+def test_a_file_of_a_merged_second_reaches_silver(spark, scratch):
+    wh = loads.Warehouse(f"{scratch}/wh")
+    table = loads.silver_revenue_table(spark, wh.silver_revenue, with_runs=True)
+    header = "id,date,title,revenue\n"
+    for name, lines in (("a", "r1,2024-01-05,Alpha,1\nr2,2024-02-05,Alpha,2\n"), ("b", "r3,2024-01-05,Beta,3\n")):
+        (Path(scratch) / f"{name}.csv").write_text(header + lines)
+        load_csv(spark, wh, f"{scratch}/{name}.csv", 100)
+        assert loads.merge_new_batches(table, wh.bronze_revenue).delta_rows == 1
+        assert loads.merge_new_batches(table, wh.bronze_revenue).version is None
+    assert {r.id: r.merged_run for r in table.read().collect()} == {"r1": 0, "r2": 0, "r3": 1}
+    assert table.mark() == 100
+
+
+def test_merging_the_same_rows_again_writes_no_month(spark, scratch):
+    table = loads.silver_revenue_table(spark, f"{scratch}/silver")
+    rows = [revenue_row("a", "2024-01-05", "Alpha", 1, 5), revenue_row("b", "2024-02-05", "Alpha", 2, 5)]
+    keys = schemas.REVENUE_KEYS, schemas.REVENUE_ORDER
+    loads.upsert_snapshot(table, spark.createDataFrame(rows, schemas.REVENUE), *keys)
+    before = table.latest().slices
+    older = revenue_row("c", "2024-01-05", "Alpha", 9, 4)
+    loads.upsert_snapshot(table, spark.createDataFrame([*rows, older], schemas.REVENUE), *keys)
+    assert table.latest().slices == before and table.mark() == 5
+    loads.upsert_snapshot(table, spark.createDataFrame([revenue_row("b", "2024-02-05", "Alpha", None, 6)], schemas.REVENUE), *keys)
+    after = table.latest().slices
+    assert [month for month in after if after[month] != before[month]] == ["2024-02"]
+    assert sorted((r.id, r.revenue) for r in table.read().collect()) == [("a", 1), ("b", None)]
