@@ -27,9 +27,12 @@ END_ID = 1
 #: open don't count, few enough for any executor.
 CELL_PIECES = 1 << 14
 #: Bytes of text behind the pieces of one task, which carry about as many bytes of ids.
-CELL_BYTES = 1 << 26
-#: Words whose ids a Python worker remembers, at about 200 bytes each.
-MEMO_WORDS = 1 << 21
+CELL_BYTES = 1 << 24
+#: Bytes that a Python worker spends on remembering the ids of words.
+MEMO_BYTES = 240 << 20
+#: What a remembered word takes besides its own bytes: its ids, two objects and their place
+#: in a table.
+WORD_COST = 180
 #: Documents tokenised together: bounds a task's memory.
 TOGETHER = 1000
 SEPARATOR = "<|endoftext|>"
@@ -58,6 +61,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.separator_id = self.tokenizer.token_to_id(SEPARATOR)
         self.memo: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         words = [(text or b"").split() for text in texts]
@@ -65,28 +69,31 @@ class WordTokens:
         return [b"".join(map(self.memo.__getitem__, ws)) for ws in words]
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.memo) + len(words) > MEMO_WORDS:
-            self.memo.clear()
+        if self.size > MEMO_BYTES:
+            self.memo, self.size = {}, 0
+        before = len(self.memo)
         parts = {word: word_parts(word) for word in words if word not in self.memo}
-        new = sorted(set(chain.from_iterable(parts.values())) - self.memo.keys())
+        new = {part for own in parts.values() for part in own if part not in self.memo}
         # A special token between words marks where the ids of each one end.
         plain = [word for word in new if b"<|" not in word and b"|>" not in word]
         for at in range(0, len(plain), 256):
             group = plain[at:at + 256]
             joined = SEPARATOR.join(word.decode() for word in group)
             ids = np.array(self._ids(joined), dtype="<u4")
-            ends = [*np.flatnonzero(ids == self.separator_id).tolist(), len(ids)]
-            start = 0
+            ends = (4 * np.append(np.flatnonzero(ids == self.separator_id), len(ids))).tolist()
+            start, ids = 0, ids.tobytes()
             for word, end in zip(group, ends, strict=True):
-                self.memo[word] = ids[start:end].tobytes()
-                start = end + 1
-        for word in set(new) - set(plain):
+                self.memo[word] = ids[start:end]
+                start = end + 4
+        for word in new.difference(plain):
             self.memo[word] = np.array(self._ids(word.decode()), dtype="<u4").tobytes()
         for word, (form, *marks) in parts.items():
             if marks:
                 self.memo[word] = self.memo[form] + self.memo[marks[0]]
             elif form is not word:
                 self.memo[word] = self.memo[form]
+        learned = len(self.memo) - before
+        self.size += learned * (WORD_COST + sum(map(len, parts)) // max(1, len(parts)))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -147,6 +147,15 @@ def find_links(values: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """The group of each distinct ``fingerprint``: its smallest fingerprint (``root``) and its
+    smallest doc_id (``component_id``)."""
+    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    roots = connected_components(find_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").drop("least")
+
+
 def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (signed 64-bit) and component_id.
 
@@ -156,17 +165,27 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = M
     component of their fingerprint.  Other columns of ``docs`` are ignored."""
     checkpoint_root(docs.sparkSession)
     marked = docs.select("doc_id", fingerprints(shingle)(F.col("text").cast("binary")).alias("fingerprint")).checkpoint()
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(find_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return (marked.join(named.select("fingerprint", "component_id"), "fingerprint")
+    return (marked.join(fingerprint_groups(marked, max_bits), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near copies: each component keeps the one that names it.
-    All columns stay unchanged."""
-    dropped = (group_near_copies(docs, shingle, max_bits).where("doc_id != component_id")
-               .select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each group of near copies, all columns unchanged.
+
+    The row with the smallest doc_id stays; null ids stay only where a group has no
+    other.  Rows are told apart by a digest of all their columns, so an id that comes with
+    several texts loses only the copies among them, and of rows that are equal in every
+    column one stays.  Null texts count as empty and are copies of one another."""
+    checkpoint_root(docs.sparkSession)
+    key = ["_row", "_row_check"]
+    keyed = docs.withColumns({"_row": F.xxhash64(*docs.columns), "_row_check": F.hash(*docs.columns)})
+    marked = keyed.select("doc_id", *key, fingerprints(shingle)(F.col("text").cast("binary")).alias("fingerprint")).checkpoint()
+    rows = marked.join(fingerprint_groups(marked, max_bits), "fingerprint").groupBy("root", "doc_id", *key).count()
+    order = Window.partitionBy("root").orderBy(F.asc_nulls_last("doc_id"), *key)
+    first = rows.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place").checkpoint()
+    dropped = marked.select(*key).distinct().join(first, key, "left_anti")
+    repeated = first.where("count > 1").select(*key)
+    once = Window.partitionBy(*key).orderBy("doc_id")
+    one_of_equal = keyed.join(repeated, key, "left_semi").withColumn("_copy", F.row_number().over(once)).where("_copy = 1")
+    return (keyed.join(dropped.unionAll(repeated), key, "left_anti").select(docs.columns)
+            .unionAll(one_of_equal.select(docs.columns)))

@@ -80,6 +80,20 @@ def test_fingerprints(docs):
     assert got[4].fingerprint == 0
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    """Made-up texts: two ids come with a near copy and with a text of their own."""
+    long = " ".join(f"word{k}" for k in range(300))
+    other = " ".join(f"other{k}" for k in range(300))
+    rows = [(1, long), (2, long + " end"), (2, other), (2, long + " end"), (None, long), (None, "alone here"), (5, None),
+            (5, ""), (None, "alone twice"), (None, "alone twice"), (7, "seven"), (7, "seven")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = simhash.drop_near_copies(docs)
+    assert left.columns == docs.columns
+    got = Counter((row.doc_id, row.text or "") for row in left.collect())
+    assert got == Counter([(1, long), (2, other), (None, "alone here"), (5, ""), (None, "alone twice"), (7, "seven")])
+    assert simhash.drop_near_copies(docs.limit(0)).count() == 0
+
+
 def test_anchors_lose_no_link(spark):
     draw = random.Random(5)
     values = []
@@ -161,6 +175,17 @@ def test_packing(docs, spark, tokenizer):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), tokenizer).count() == 0
 
 
+def test_forgotten_words_are_encoded_again(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "MEMO_BYTES", 1000)
+    with open(tokenizer, encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    for k in range(20):
+        text = " ".join(f"Word{j} both." for j in range(k, k + 9))
+        want = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.encode([text.encode()])[0], "<u4").tolist() == want
+        assert tokens.size < 10_000
+
+
 @pytest.mark.parametrize("text", ["A<|startoftext|>b <|STARTOFTEXT|>.", "H̱e. it's, 12.5, ...,. a b é.", "<| |> '. DON'T, İ."])
 def test_word_tokens_equal_text_tokens(text, tokenizer):
     with open(tokenizer, encoding="utf-8") as file:
