@@ -34,8 +34,18 @@ TRAINING_DOCUMENTS = 1500
 BINS = 20
 
 
+def word_pieces(text: bytes | None) -> list[bytes]:
+    """The words of a text.  Of a word longer than 12 bytes, its other pieces of that length,
+    one from each character on, follow after the last word.  So an insult is seen wherever
+    it stands in a compound or in a script without spaces, and neighbours stay together."""
+    longest, least = BEGINNINGS[-1], BEGINNINGS[0]
+    words = split_words(text)
+    return words + [word[at:at + longest] for word in words if len(word) > longest
+                    for at in range(1, len(word) - least + 1) if word[at] & 0xC0 != 0x80]
+
+
 def word_rows(words: list[bytes]) -> np.ndarray:
-    """Embedding rows of each word: one for every length in BEGINNINGS."""
+    """Embedding rows of each word or piece: one for every length in BEGINNINGS."""
     longest = BEGINNINGS[-1]
     letters = np.array(words, dtype=f"S{longest}").view(np.uint8).reshape(-1, longest).astype(np.uint64)
     hashed = np.full(len(words), 1469598103934665603, dtype=np.uint64)
@@ -196,7 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column,
         model = ToxicityModel.start()
         model.weights[:] = 0
         return model
-    documents = [split_words(bytes(text) if text is not None else None) for text in rows["text"]]
+    documents = [word_pieces(bytes(text) if text is not None else None) for text in rows["text"]]
     model = train(documents, target)
     model.thresholds = calibrate(count_scores(docs, allowed, model))
     return model
@@ -209,7 +219,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [shared.value.score([split_words(t) for t in batch.slice(at, TOGETHER).to_pylist()])
+            parts = [shared.value.score([word_pieces(t) for t in batch.slice(at, TOGETHER).to_pylist()])
                      for at in range(0, len(batch), TOGETHER)]
             yield pa.array(np.concatenate(parts) if parts else [], pa.float64())
 

@@ -181,6 +181,16 @@ def test_toxicity(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0), learn).collect()} == {0.5}
 
 
+def test_toxicity_reads_whole_words():
+    """Made-up compounds: the end of a long word counts, also without spaces between characters."""
+    ends = [toxicity.word_pieces(f"Donaudampfschiff{end} a".encode()) for end in ("fahrt", "vogel")]
+    assert ends[0] != ends[1] and b"fahrt" in ends[0] and b"vogel" in ends[1]
+    text = "天地玄黃宇宙洪荒"
+    pieces = toxicity.word_pieces(text.encode())
+    assert pieces[0] == text.encode() and [p.decode() for p in pieces[1:]] == [text[k:k + 4] for k in range(1, 7)]
+    assert toxicity.word_pieces(None) == [] and toxicity.word_pieces(b"short words") == [b"short", b"words"]
+
+
 def test_toxicity_thresholds_use_all_labels(spark):
     # Made-up texts.  Few of the 20 documents learned from are in the rare language.
     rows = [(k, "zorpel" if k % 2 else "gentle", "xx" if k % 10 < 2 else "en") for k in range(600)]
