@@ -55,12 +55,14 @@ class WordTokens:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
     The tokenizer never joins characters across white space, so the ids of a text
-    are those of its words in order, and each distinct word is encoded once."""
+    are those of its words in order.  Distinct words are encoded once and remembered; when
+    they take too much, those that didn't come again lately are forgotten."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.separator_id = self.tokenizer.token_to_id(SEPARATOR)
         self.memo: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.size = 0
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
@@ -69,9 +71,11 @@ class WordTokens:
         return [b"".join(map(self.memo.__getitem__, ws)) for ws in words]
 
     def _learn(self, words: set[bytes]) -> None:
-        if self.size > MEMO_BYTES:
-            self.memo, self.size = {}, 0
+        if self.size > MEMO_BYTES // 2:
+            self.memo, self.older, self.size = {}, self.memo, 0
         before = len(self.memo)
+        if self.older:
+            self.memo.update((word, self.older[word]) for word in words if word not in self.memo and word in self.older)
         parts = {word: word_parts(word) for word in words if word not in self.memo}
         new = {part for own in parts.values() for part in own if part not in self.memo}
         # A special token between words marks where the ids of each one end.
