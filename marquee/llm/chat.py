@@ -21,8 +21,11 @@ HISTORY = 128
 #: Turn numbers counted together first, so that a very long conversation is not
 #: numbered in one task.
 CHUNK = 128
-#: Words and marks stand for tokens; a turn's control strings are three more.
-TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: What stands for a token: up to 12 letters of a word, a mark, or a letter of those scripts.
+#: A turn's control strings are three more.
+TOKEN = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]{{1,12}}|[{UNSPACED}]|[^\s\p{{L}}\p{{N}}]"
 
 
 def escape(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import LONG, ROWS, SCHEMA
 from marquee.llm import chat, contamination, language_model, quality, toxicity
-from marquee.llm.main_text import extract_main_text, main_text
+from marquee.llm.main_text import Page, extract_main_text, main_text
 from marquee.llm.queries import conversation_digests
 
 
@@ -31,6 +31,35 @@ def test_main_text(spark):
     assert [r[0] for r in rows.select(extract_main_text(F.col("html"))).collect()] == [*pages.values(), ""]
 
 
+STORY = ("<p>The firm said on Monday that it would grow, hire and build. Nobody had expected this, to be honest.</p>"
+         "<p>Short.</p>")
+TOLD = "The firm said on Monday that it would grow, hire and build. Nobody had expected this, to be honest. Short."
+
+
+def test_tag_paths_choose_the_text(monkeypatch):
+    # Made-up pages whose markup doesn't name their parts.
+    pages = {
+        f"<body><div><li>Home<li>News</div><h1>T</h1><div>{STORY}</div><div><li>About<li>Jobs</div>": f"T {TOLD}",
+        f"<div><ul><li>Home</li></ul><h1>T</h1>{STORY}<ul><li>One</li><li>Two</li></ul></div>": f"T {TOLD} One Two",
+        f"<h2>Not this</h2><h1>T</h1><p class=by>By A</p><div>{STORY}</div><div><a>More</a> <a>News</a></div>": f"T By A {TOLD}",
+        f"<div><a>Home</a></div><h1>T</h1><table><tr><td>{STORY}</td></tr></table>": f"T {TOLD}",
+    }
+    assert [main_text(html) for html in pages] == list(pages.values())
+    monkeypatch.setattr("marquee.llm.main_text.path_scores", lambda page, texts: ({b.path: 1.0 for b, _ in texts}, set()))
+    assert not any(main_text(html) == text for html, text in pages.items())
+
+
+def test_names_of_page_parts():
+    html = (f"<article class='post has-comments'><h1>T</h1>{STORY}<p class='share-price'>ACME 12.10</p><div class='share-buttons'>Share"
+            "</div></article><div class='comment-list'><p>I, for one, disagree with all of it, sadly, and so on.</p></div>")
+    assert main_text(html) == f"T {TOLD} ACME 12.10"
+
+
+def test_unclosed_items_do_not_nest():
+    page = Page("<ul>" + "<li>item" * 8000 + "</ul><table>" + "<tr><td>a<td>b" * 2000)
+    assert len(page.blocks) == 12000 and len(page.open) < 8 and len(page.leaves) < 8
+
+
 def test_conversations_read_back(spark):
     # Made-up turns: control strings, odd roles, long turns, a missing number and a repeated row.
     draw = random.Random(2)
@@ -70,6 +99,15 @@ def test_windows_fill_the_budget_and_repeat_the_last_turns(spark):
         (3, 0): ([0], 0, 3003), (3, 1): ([1], 0, 7)}
 
 
+def test_tokens_of_scripts_without_spaces(spark):
+    # Made-up turns: nothing but letters, which no space separates.
+    turns = [(1, k, "user", text * 300) for k, text in enumerate(["天地玄黃", "ひらカナ", "กขคง", "abcdefghijkl"] * 3)]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    rows = windows.orderBy("window").collect()
+    # Four turns in twelve have one token for twelve letters: 303 tokens, the others 1203.
+    assert max(r.n_tokens for r in rows) <= 2048 and len(rows) == 9
+
+
 def plain_hits(text, items, window=10):
     def words(t):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -101,8 +139,11 @@ def test_benchmark_passages(spark, monkeypatch):
         monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
         got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination.scan(docs, benchmark).collect()}
         assert got == {k: plain_hits(t, items) for k, t in enumerate(texts)}
-    clean = {k for k, t in enumerate(texts) if not plain_hits(t, items)[1]}
-    assert {r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()} == clean
+        clean = {k for k, t in enumerate(texts) if not plain_hits(t, items)[1]}
+        left = contamination.drop_contaminated(docs.withColumn("found", F.lit("x")), benchmark)
+        assert left.columns == ["doc_id", "text", "found"] and {r.doc_id for r in left.collect()} == clean
+    assert contamination.scan(docs, benchmark.limit(0)).where("n_hit = 0").count() == len(texts)
+    assert contamination.scan(docs.limit(0), benchmark).count() == 0
 
 
 def test_language_model(docs, spark, monkeypatch):
