@@ -42,6 +42,8 @@ DEPTH = 16
 LANGUAGES = 6
 #: The share of a prediction that goes to the words already seen in the text.
 ADAPTIVE = 0.1
+#: log10 of the share that is left for the word itself.
+OWN = log10(1 - ADAPTIVE)
 #: Distinct words that a task counts before it passes the counts on.
 HELD_WORDS = 300_000
 #: Words of the sorted vocabulary that a task scores together.
@@ -345,7 +347,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         places = {word: at for at, word in enumerate(known, 1)}
         base = np.concatenate([[0.0], np.log10(n + 1) - spread])
         seen = np.concatenate([[0], n > 0])
-        chances = np.concatenate([np.zeros((1, LANGUAGES)), (1 - ADAPTIVE) * 10.0 ** logs])
+        logs = np.concatenate([np.zeros((1, LANGUAGES)), logs + OWN])
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             out = []
@@ -357,29 +359,40 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 unknown = np.flatnonzero(at == 0).tolist()
                 codes[unknown] = [len(places) + 1 + rare.setdefault(own[k], len(rare)) for k in unknown]
                 before = repeats(codes)
-                chance = chances[at] + (ADAPTIVE * before / np.arange(1, len(own) + 1))[:, None]
-                # A rare word's own chance is joined later.  When it comes again, that chance
-                # is far below the text's own prediction and is left out.
-                chance[(at == 0) & (before == 0)] = 1 - ADAPTIVE
-                times = np.bincount(codes[unknown] - len(places) - 1, minlength=len(rare))
+                repeated = ADAPTIVE * before / np.arange(1, len(own) + 1)
+                log = logs[at]
+                again = (at > 0) & (before > 0)
+                log[again] = np.log10(10.0 ** log[again] + repeated[again, None])
+                # A rare word's chances are joined later, so its own places in the text go along.
+                shares: list[list[float]] = [[] for _ in rare]
+                for k, share in zip((codes[unknown] - len(places) - 1).tolist(), repeated[unknown].tolist()):
+                    shares[k].append(share)
                 row += 1
-                out.append((row, len(own), int(seen[at].sum()), float(base[at].sum()), np.log10(chance).sum(axis=0).tolist(),
-                            [{"word": w + CLOSE, "times": k} for w, k in zip(rare, times.tolist())]))
+                out.append((row, len(own), int(seen[at].sum()), float(base[at].sum()), log.sum(axis=0).tolist(),
+                            [{"word": w + CLOSE, "repeated": own_shares} for w, own_shares in zip(rare, shares)]))
             rows, tokens, found, bases, scores, others = zip(*out) if out else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int64()), batch.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(found, pa.int64()),
                  pa.array(bases, pa.float64()), pa.array(scores, pa.list_(pa.float64())),
-                 pa.array(others, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                 pa.array(others, pa.list_(pa.struct([("word", pa.binary()), ("repeated", pa.list_(pa.float64()))])))],
                 names=["row", "doc_id", "n_tokens", "n_known", "base_score", "logs", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     summed = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         add, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, logs array<double>, "
-             "rare array<struct<word: binary, times: long>>").checkpoint()
+             "rare array<struct<word: binary, repeated: array<double>>>").checkpoint()
+
+    def all_places(log: Column) -> Column:
+        """A rare word's log10 probability at all its places in a text."""
+        def at(share: Column) -> Column:
+            return F.when(share > 0, F.log10(F.pow(F.lit(10.0), log + OWN) + share)).otherwise(log + OWN)
+        return F.aggregate("repeated", F.lit(0.0), lambda total, share: total + at(share))
+
+    times = F.size("repeated")
     more = (summed.select("row", F.inline("rare")).join(words, "word").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * (F.log10(F.col("n") + 1) - spread)).alias("more_base"),
-        F.array(*[F.sum(F.col("logs")[k]) for k in range(LANGUAGES)]).alias("more_logs")))
+        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
+        F.sum(times * (F.log10(F.col("n") + 1) - spread)).alias("more_base"),
+        F.array(*[F.sum(all_places(F.col("logs")[k])) for k in range(LANGUAGES)]).alias("more_logs")))
     logs = F.zip_with("logs", F.coalesce("more_logs", F.array_repeat(F.lit(0.0), LANGUAGES)), lambda a, b: a + b)
     summed = summed.join(more, "row", "left").withColumn("logs", logs).withColumn("best", F.array_max("logs"))
     average = F.aggregate("logs", F.lit(0.0), lambda total, log: total + F.pow(F.lit(10.0), log - F.col("best"))) / LANGUAGES

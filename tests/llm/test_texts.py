@@ -168,12 +168,13 @@ def test_language_model(docs, spark, monkeypatch):
         for row in (one[k], many[k], joined[k]):
             assert (row.n_tokens, row.n_known, row.train_tokens) == (61, sum(w in counts for w in own), total)
             assert abs(row.base_score - base) < 1e-6 and row.score < 0
-        assert abs(one[k].score - many[k].score) < 1e-6
-        # When a joined word comes again, only the text itself predicts it.
-        assert one[k].score * 1.2 < joined[k].score <= one[k].score + 1e-6
+        assert abs(one[k].score - many[k].score) < 1e-6 and abs(one[k].score - joined[k].score) < 1e-6
     held_out = [r for k, r in one.items() if k % 5 == 0]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert language_model.score_documents(docs, F.lit(True)).count() == len(ROWS)
+    # A made-up word so long that its probability is no floating-point number.
+    endless = spark.createDataFrame([(1, "qxz" * 3000 + " a", "en"), (2, "a b", "en")], "doc_id long, text string, lang string")
+    assert all(np.isfinite(r.score) for r in language_model.score_documents(endless, F.col("doc_id") == 2).collect())
     assert all(r.score < 0 for r in language_model.score_documents(docs, F.lit(False)).collect())
     assert language_model.score_documents(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
