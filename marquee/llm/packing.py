@@ -100,7 +100,8 @@ class WordTokens:
         self.size += learned * (WORD_COST + sum(map(len, parts)) // max(1, len(parts)))
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # The batch call leaves out the places of tokens in the text, which saves much time.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(1)
