@@ -100,7 +100,7 @@ class WordTokens:
         self.size += learned * (WORD_COST + sum(map(len, parts)) // max(1, len(parts)))
 
     def _ids(self, text: str) -> list[int]:
-        # The batch call leaves out the places of tokens in the text, which saves much time.
+        # The batch call leaves out the places of tokens in the text, which aren't needed.
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
