@@ -245,27 +245,33 @@ def top_movies_by_rating(w: DataFrame, k: int = 10) -> DataFrame:
                                                       "genre", "year")
 
 
-def top_movie_tables(w: DataFrame) -> DataFrame:
-    """Both top-ten boards as shown: ranked from 1, with display labels."""
+def top_movie_tables(w: DataFrame, k: int = 10) -> DataFrame:
+    """The boards of ``top_movies_by_revenue`` and ``top_movies_by_rating`` as shown: ranked from
+    1, with display labels.
+
+    Both come from one pass over ``w``: each movie stands once for each board it may enter.
+    """
     cents = round_half_even_ratio(F.abs("revenue"), F.lit(10_000))
     revenue = F.concat(F.when(F.col("revenue") < 0, F.lit("$-")).otherwise(F.lit("$")),
                        F.floor(cents / 100).cast("string"), F.lit("."),
                        F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"), F.lit("M"))
     # A mean of whole numbers is a half only when its double is exactly one.
     theaters = or_na(thousands(F.bround("theaters", 0)))
-    text = F.lit(None).cast("string")
-
-    def board(name: str, movies: DataFrame, measure: str, *shown: Column) -> DataFrame:
-        order = Window.orderBy(F.desc_nulls_last(measure), "title")
-        return movies.select(F.lit(name).alias("board"), F.row_number().over(order).alias("position"),
-                             "title", revenue.alias("revenue_label"), *shown)
-
-    return board("revenue", top_movies_by_revenue(w), "revenue", theaters.alias("theaters_label"),
-                 F.col("imdb_rating"), F.col("distributor"), text.alias("genre"),
-                 F.lit(None).cast("int").alias("year")).unionByName(
-        board("rating", top_movies_by_rating(w), "imdb_rating", text.alias("theaters_label"),
-              F.col("imdb_rating"), text.alias("distributor"), F.col("genre"),
-              F.col("year").cast("int").alias("year")))
+    movies = (w.groupBy("title", "_sk_movie", "is_enriched")
+              .agg(sum0("revenue").alias("revenue"), F.avg("theaters").alias("theaters"),
+                   F.max("imdb_rating").alias("imdb_rating"), first_non_null("distributor").alias("distributor"),
+                   F.max("genre").alias("genre"), F.min("year").alias("year")))
+    by_revenue, by_rating = F.col("board") == "revenue", F.col("board") == "rating"
+    entered = movies.withColumn("board", F.explode(F.array(F.lit("revenue"), F.lit("rating")))).where(
+        by_revenue | (F.col("is_enriched") == 1))
+    order = Window.partitionBy("board").orderBy(F.when(by_revenue, F.col("revenue")).desc_nulls_last(),
+                                                F.when(by_rating, F.col("imdb_rating")).desc_nulls_last(), "title")
+    return (entered.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("board", "position", "title", revenue.alias("revenue_label"),
+                    F.when(by_revenue, theaters).alias("theaters_label"), "imdb_rating",
+                    F.when(by_revenue, F.col("distributor")).alias("distributor"),
+                    F.when(by_rating, F.col("genre")).alias("genre"),
+                    F.when(by_rating, F.col("year")).cast("int").alias("year")))
 
 
 def rating_vs_revenue(w: DataFrame) -> DataFrame:
