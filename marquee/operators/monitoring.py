@@ -19,14 +19,15 @@ def delivery_days(typed: DataFrame, checked: DataFrame, bronze: DataFrame) -> Da
 
     A movie-day counts once per delivery day, with the figures of the row that a merge
     would take.  It is compared with the latest earlier day that has it, so a key needs only
-    its own few deliveries and no day is read twice.
+    its own few deliveries and no day is read twice.  Rows move once, by key, for both steps.
     """
     lines = checked.groupBy(epoch_to_date_text("delivery_epoch").alias("day")).agg(
         F.count_distinct("delivery_epoch").alias("deliveries"),
         F.count_if(F.col("reason").isNull()).alias("valid_rows"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
 
-    daily = dedup_latest(bronze.withColumnRenamed("_tf_ingestion_date", "day"),
+    by_key = bronze.drop("_tf_ingestion_date").repartition(*schemas.REVENUE_KEYS)
+    daily = dedup_latest(by_key.withColumn("day", epoch_to_date_text("_tf_ingestion_time")),
                          ["day", *schemas.REVENUE_KEYS], schemas.REVENUE_ORDER)
     figures = F.struct(*FIGURES)
     earlier = F.lag(figures).over(Window.partitionBy(*schemas.REVENUE_KEYS).orderBy("day"))
