@@ -48,13 +48,15 @@ def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
         by_batch_load = (ledger.entries().where(loads.source_of(F.col("origin")) == loads.FEED)
                          .select(F.col("epoch").alias("delivery_epoch")))
         checked = revenue.with_reason(revenue.type_revenue_rows(batch)).join(
-            by_batch_load, "delivery_epoch", "left_anti").cache()
-        epochs = checked.select("delivery_epoch").distinct()
-        if epochs.limit(1).count():
+            by_batch_load, "delivery_epoch", "left_anti")
+        # Lines are read again from their files rather than kept: a first batch may hold years.
+        epochs = checked.groupBy("delivery_epoch").agg(F.count(F.lit(1)).alias("lines")).cache()
+        largest = epochs.agg(F.max("lines")).first()[0]
+        if largest:
             origin = loads.new_origin(name)
-            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin, checked.count())
+            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin, largest)
             ledger.record(epochs, origin)
-        checked.unpersist()
+        epochs.unpersist()
 
     (source.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
