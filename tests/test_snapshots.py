@@ -333,3 +333,27 @@ def test_merging_the_same_rows_again_writes_no_month(spark, scratch):
     after = table.latest().slices
     assert [month for month in after if after[month] != before[month]] == ["2024-02"]
     assert sorted((r.id, r.revenue) for r in table.read().collect()) == [("a", 1), ("b", None)]
+
+
+def test_replayed_batches_share_a_layer_and_the_last_merge_turns_it_into_months(spark, scratch):
+    rows = [revenue_row(f"r{e}", "2024-01-05" if e % 2 else "2024-02-05", "Alpha", e, e) for e in range(1, 7)]
+    table = loads.silver_revenue_table(spark, f"{scratch}/silver")
+    assert loads.replay_batches(table, spark.createDataFrame(rows, schemas.REVENUE)) == 6
+    commits = table.commits()
+    assert [len(table.layers_of(c)) for c in commits] == [0, 1, 1, 1, 1, 0]
+    assert len({folder for c in commits for folder in table.layers_of(c)}) == 1
+    assert sorted(r.id for r in table.read().collect()) == ["r5", "r6"]
+
+
+def test_bronze_rows_stay_in_place_when_joined_with_the_ledger(spark, scratch):
+    wh = loads.Warehouse(f"{scratch}/wh")
+    loads.load_bronze_revenue(Medallion(spark, write_sources(spark, f"{scratch}/src")).sources.revenue_feed(),
+                              wh.bronze_revenue, wh.quarantine)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (loads.read_bronze_revenue(spark, wh.bronze_revenue),
+                     loads.read_bronze_revenue_after(spark, wh.bronze_revenue, 0)):
+            assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
