@@ -83,6 +83,7 @@ class SnapshotTable:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.mark_column, self.slice_by = mark_column, slice_by
         self._fs, self._root = filesystem(spark, self.path)
+        self._seen: int | None = None
 
     @property
     def _commit_dir(self) -> str:
@@ -98,16 +99,30 @@ class SnapshotTable:
                 out.append(Commit(**json.loads(f.read().decode("utf-8"))))
         return out
 
+    def _record(self, version: int) -> str:
+        return f"{self._commit_dir}/{version:020d}.json"
+
     def latest(self) -> Commit | None:
-        """The newest commit record, or None when nothing was committed."""
-        info = self._fs.get_file_info(pafs.FileSelector(self._commit_dir, allow_not_found=True))
-        names = [i.base_name for i in info
-                 if i.type == pafs.FileType.File and i.base_name.endswith(".json")]
-        if not names:
-            return None
-        with self._fs.open_input_stream(f"{self._commit_dir}/{max(names)}") as f:
+        """The newest commit record, or None when nothing was committed.
+
+        Versions are numbered without gaps.  So all records are listed once only; from then on, the
+        search starts at the last one seen, and a commit costs the same however many came before.
+        """
+        if self._seen is None or not self._has(self._seen):
+            info = self._fs.get_file_info(pafs.FileSelector(self._commit_dir, allow_not_found=True))
+            names = [i.base_name for i in info
+                     if i.type == pafs.FileType.File and i.base_name.endswith(".json")]
+            if not names:
+                return None
+            self._seen = int(max(names).removesuffix(".json"))
+        while self._has(self._seen + 1):
+            self._seen += 1
+        with self._fs.open_input_stream(self._record(self._seen)) as f:
             return Commit(**json.loads(f.read().decode("utf-8")))
 
+    def _has(self, version: int) -> bool:
+        return self._fs.get_file_info(self._record(version)).type == pafs.FileType.File
+
     def exists(self) -> bool:
         return self.latest() is not None
 
@@ -183,11 +198,11 @@ class SnapshotTable:
             merged = head.merged
         record = Commit(version, location, mark, tag, time.time(), slices, merged)
         self._fs.create_dir(self._commit_dir, recursive=True)
-        final = f"{self._commit_dir}/{version:020d}.json"
         staging = f"{self._commit_dir}/.{version:020d}.{uuid.uuid4().hex}.tmp"
         with self._fs.open_output_stream(staging) as f:
             f.write(json.dumps(record.__dict__).encode("utf-8"))
-        self._fs.move(staging, final)
+        self._fs.move(staging, self._record(version))
+        self._seen = version
         return version
 
     def commit(self, df: DataFrame, tag: str | None = None, mark: int | None = None,

@@ -357,3 +357,16 @@ def test_bronze_rows_stay_in_place_when_joined_with_the_ledger(spark, scratch):
             assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_commits_are_listed_once_however_many_follow(spark, scratch, monkeypatch):
+    table, other = (SnapshotTable(spark, f"{scratch}/t", schemas.REVENUE, mark_column="_tf_ingestion_time") for _ in range(2))
+    table.publish("folder", 1)
+    assert other.latest().mark == 1
+
+    def listed(*args, **kwargs):
+        raise AssertionError("listed again")
+
+    monkeypatch.setattr("marquee.sources.snapshots.pafs.FileSelector", listed)
+    assert [table.publish("folder", mark) for mark in (2, 3)] == [1, 2]
+    assert other.latest().mark == table.mark() == 3
