@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -216,26 +217,54 @@ def read_bronze_revenue_after(spark: SparkSession, bronze_path: str, mark: int)
     return read_bronze_batches(spark, bronze_path, [(r.epoch, r.origin) for r in done.distinct().collect()])
 
 
+# Bytes of bronze files that one task of a backfill reads.
+RUN_BYTES = 32 << 20
+
+
 def read_bronze_batches(spark: SparkSession, bronze_path: str, batches: list[tuple[int, str]]) -> DataFrame:
     """Revenue rows of the named batches (epoch and origin).
 
     Their partition folders are addressed directly instead of listing every partition of
     the table: a daily merge reads one folder however many years bronze holds.  The batch
     list (one entry for each delivery) is small enough for the driver.
+
+    Each delivery repeats the days before it.  A backfill therefore reads deliveries that follow one
+    another in the same task, where ranking drops the repeated days before any row moves.
     """
     base = bronze_path.rstrip("/")
-    folders = [f"_tf_ingestion_time={epoch}" for epoch in sorted({epoch for epoch, _ in batches})]
     fs, root = filesystem(spark, base)
-    info = fs.get_file_info([f"{root}/{folder}" for folder in folders])
-    # A batch without a valid line has no folder.
-    present = [f"{base}/{folder}" for folder, i in zip(folders, info) if i.type != pafs.FileType.NotFound]
-    if not present:
+    sizes = {}
+    for folder in (f"_tf_ingestion_time={epoch}" for epoch in sorted({epoch for epoch, _ in batches})):
+        files = fs.get_file_info(pafs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+        if files:  # a batch without a valid line has no folder
+            sizes[f"{base}/{folder}"] = sum(file.size or 0 for file in files)
+    if not sizes:
         return spark.createDataFrame([], schemas.REVENUE)
-    df = spark.read.schema(with_origin(schemas.REVENUE)).option("basePath", base).parquet(*present)
+    reader = spark.read.schema(with_origin(schemas.REVENUE)).option("basePath", base)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    if len(sizes) <= tasks:
+        df = reader.parquet(*sizes)
+    else:
+        df = reduce(DataFrame.unionAll, [
+            reader.parquet(*run).coalesce(1 + sum(map(sizes.get, run)) // (2 * RUN_BYTES))
+            for run in runs_of(sizes, min(RUN_BYTES, sum(sizes.values()) // tasks))])
     wanted = spark.createDataFrame(batches, "_tf_ingestion_time bigint, origin string")
     return by_name(df.join(F.broadcast(wanted), BATCH, "left_semi"), schemas.REVENUE)
 
 
+def runs_of(sizes: dict[str, int], most: int) -> list[list[str]]:
+    """Folders in their order, cut into runs of about ``most`` bytes."""
+    runs: list[list[str]] = []
+    filled = most
+    for folder, size in sizes.items():
+        if filled + size / 2 >= most:
+            runs.append([])
+            filled = 0
+        runs[-1].append(folder)
+        filled += size
+    return runs
+
+
 def read_quarantine(spark: SparkSession, quarantine_path: str, bronze_path: str | None = None) -> DataFrame:
     """Rejected lines.  With the bronze table that they were kept out of, lines left by a
     stopped load are passed over."""

@@ -370,3 +370,22 @@ def test_commits_are_listed_once_however_many_follow(spark, scratch, monkeypatch
     monkeypatch.setattr("marquee.sources.snapshots.pafs.FileSelector", listed)
     assert [table.publish("folder", mark) for mark in (2, 3)] == [1, 2]
     assert other.latest().mark == table.mark() == 3
+
+
+def test_a_backfill_reads_deliveries_in_runs(spark, scratch):
+    """Each invented delivery repeats the day before it."""
+    wh = loads.Warehouse(scratch)
+    days = 2 + 2 * spark.sparkContext.defaultParallelism
+    feed = [(f"r{day}", f"2024-01-{day:02}", "Alpha", str(epoch), "1", "N", epoch)
+            for epoch in range(1, days + 1) for day in (epoch, epoch + 1)]
+    loads.load_bronze_revenue(spark.createDataFrame(feed, schemas.REVENUE_FEED), wh.bronze_revenue, wh.quarantine)
+    rows = loads.read_bronze_revenue_after(spark, wh.bronze_revenue, 0)
+    assert "Coalesce" in plan_text(rows) and "Coalesce" not in plan_text(
+        loads.read_bronze_revenue_after(spark, wh.bronze_revenue, days - 1))
+    assert table_rows(rows) == table_rows(loads.read_bronze_revenue(spark, wh.bronze_revenue))
+    assert rows.count() == 2 * days
+    assert loads.runs_of({"a": 4, "b": 4, "c": 9, "d": 1, "e": 1}, 8) == [["a", "b"], ["c"], ["d", "e"]]
+
+
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
