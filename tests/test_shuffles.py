@@ -26,6 +26,11 @@ def test_ranking_deals_delivery_lines_before_it_sorts_them(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan(revenue.rank_revenue(rows, rows))
 
 
+def test_ranking_deals_both_sides_before_it_sorts_them(spark):
+    rows = [spark.createDataFrame([("r1", "2024-01-05", title, 1, 1, "-", 100, "1970-01-01")], schemas.REVENUE) for title in "AB"]
+    assert plan(revenue.rank_revenue(*rows)).split("+- == Initial Plan ==")[-1].count("REBALANCE_PARTITIONS_BY_COL") == 2
+
+
 def test_both_movie_boards_come_from_one_scan(spark):
     w = spark.createDataFrame(
         [("Alpha", "a", 1, 5_000_000, 10, 7.5, "D", "2024-01-05", "Drama", 2024),
