@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from marquee import schemas
 from marquee.operators import reports as R
 from marquee.operators.monitoring import delivery_days
-from marquee.plans import revenue
+from marquee.plans import loads, revenue
 
 
 def plan(df) -> str:
@@ -44,3 +45,13 @@ def test_both_movie_boards_come_from_one_scan(spark):
         ("rating", 1, "Alpha", "$6.00M", None, 7.5, None, "Drama", 2024),
         ("revenue", 1, "Beta", "$9.00M", "N/A", None, "E", None, None),
         ("revenue", 2, "Alpha", "$6.00M", "15", 7.5, "D", None, None)]
+
+
+def bronze_rows(spark, epochs):
+    """Made-up bronze rows, one for each second."""
+    return spark.createDataFrame([(f"r{e}", "2024-01-05", "Alpha", 1, 1, "-", e, "1970-01-01") for e in epochs], schemas.REVENUE)
+
+
+def test_ranking_moves_each_side_once(spark):
+    first = plan(revenue.rank_revenue(bronze_rows(spark, [1]), bronze_rows(spark, [2]))).split("+- == Initial Plan ==")[-1]
+    assert first.count("Exchange") == 2
