@@ -19,7 +19,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from marquee import schemas
-from marquee.operators.dedup import replace_rows, upsert, upsert_by_union, winning_rows
+from marquee.operators.dedup import MOST_PARTS, replace_rows, upsert, upsert_by_union, winning_rows
 from marquee.plans import gold, metadata, revenue
 from marquee.sources.files import (by_name, csv_files, csv_scan, parquet_scan,
                                    read_if_exists)
@@ -48,20 +48,21 @@ def source_of(origin: Column) -> Column:
     return F.substring_index(origin, "~", 1)
 
 
-# Rows of one batch that a task writes.
-TASK_ROWS = 4_000_000
+# Rows of one batch that a task writes, and rows of all batches that it should write.
+TASK_ROWS, PART_ROWS = 1_000_000, 250_000
 
 
-def append_batches(rows: DataFrame, path: str, origin: str, largest: int = 0) -> None:
+def append_batches(rows: DataFrame, path: str, origin: str, largest: int = 0, total: int = 0) -> None:
     """Append rows to a bronze table.
 
     A backfill has many small batches, so they are dealt over all tasks: each batch costs
     a folder, which takes longer than its rows.  ``largest`` is the row count of the largest
-    batch; big ones are split over several tasks.  Files may appear one by one, because no reader
+    batch; big ones are split over several tasks.  ``total`` is that of all batches: a task sorts its
+    rows by batch, so a large load gets more tasks than the session's shuffles have.  Files may appear one by one, because no reader
     takes them before the ledger does.  Columns that follow from the batch (the origin, and the ingestion
     date if ``rows`` lack it) are added after the rows have moved.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(MOST_PARTS, total // PART_ROWS))
     share = F.pmod(F.xxhash64(*rows.columns), F.lit(1 + largest // TASK_ROWS))
     dealt = rows.repartition(tasks, "_tf_ingestion_time", share)
     if "_tf_ingestion_date" not in rows.columns:
@@ -150,24 +151,24 @@ def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str,
         ledger.epochs(source).withColumnRenamed("epoch", "delivery_epoch"), "delivery_epoch",
         "left_anti")
     new_epochs = todo.groupBy("delivery_epoch").agg(F.count(F.lit(1)).alias("lines")).cache()
-    count, largest = new_epochs.agg(F.count(F.lit(1)), F.max("lines")).first()
+    count, largest, total = new_epochs.agg(F.count(F.lit(1)), F.max("lines"), F.sum("lines")).first()
     if count == 0:
         new_epochs.unpersist()
         return 0
     origin = new_origin(source)
-    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin, largest)
+    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin, largest, total)
     ledger.record(new_epochs, origin)
     new_epochs.unpersist()
     return count
 
 
 def write_bronze_revenue(checked: DataFrame, bronze_path: str, quarantine_path: str,
-                         origin: str, largest: int) -> None:
+                         origin: str, largest: int, total: int) -> None:
     """Write validated lines to bronze and rejected ones to the quarantine."""
     bad = checked.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
     bad.withColumn("origin", F.lit(origin)).hint("rebalance").write.mode("append").parquet(quarantine_path)
     good = checked.where(F.col("reason").isNull()).withColumnRenamed("delivery_epoch", "_tf_ingestion_time")
-    append_batches(good.drop("reason"), bronze_path, origin, largest)
+    append_batches(good.drop("reason"), bronze_path, origin, largest, total)
 
 
 def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int | None, bronze_path: str,
@@ -199,8 +200,8 @@ def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int | None, bron
     files = files.withColumn("epoch", landed.cast("bigint")).cache()
     feed = lines.join(F.broadcast(files.select("path", F.col("epoch").alias("delivery_epoch"))), "path").drop("path")
     origin = new_origin(FILES)
-    largest = files.groupBy("epoch").agg(F.sum("lines").alias("lines")).agg(F.max("lines")).first()[0] or 0
-    write_bronze_revenue(revenue.with_reason(revenue.type_revenue_rows(feed)), bronze_path, quarantine_path, origin, largest)
+    largest, total = files.groupBy("epoch").agg(F.sum("lines").alias("lines")).agg(F.max("lines"), F.sum("lines")).first()
+    write_bronze_revenue(revenue.with_reason(revenue.type_revenue_rows(feed)), bronze_path, quarantine_path, origin, largest or 0, total or 0)
     ledger.record_files(files, origin)
     filled = files.where(F.col("lines") > 1).count()
     files.unpersist()

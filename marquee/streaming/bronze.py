@@ -51,10 +51,10 @@ def stream_bronze_revenue(spark: SparkSession, landing: str, bronze_path: str,
             by_batch_load, "delivery_epoch", "left_anti")
         # Lines are read again from their files rather than kept: a first batch may hold years.
         epochs = checked.groupBy("delivery_epoch").agg(F.count(F.lit(1)).alias("lines")).cache()
-        largest = epochs.agg(F.max("lines")).first()[0]
+        largest, total = epochs.agg(F.max("lines"), F.sum("lines")).first()
         if largest:
             origin = loads.new_origin(name)
-            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin, largest)
+            loads.write_bronze_revenue(checked, bronze_path, quarantine_path, origin, largest, total)
             ledger.record(epochs, origin)
         epochs.unpersist()
 

@@ -55,3 +55,11 @@ def bronze_rows(spark, epochs):
 def test_ranking_moves_each_side_once(spark):
     first = plan(revenue.rank_revenue(bronze_rows(spark, [1]), bronze_rows(spark, [2]))).split("+- == Initial Plan ==")[-1]
     assert first.count("Exchange") == 2
+
+
+def test_large_loads_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "PART_ROWS", 1)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    loads.append_batches(bronze_rows(spark, range(100)), str(tmp_path / "bronze"), "feed~1", 1, 100)
+    parts = {re.match(r"part-(\d+)", file.name)[1] for file in Path(tmp_path).rglob("part-*.parquet")}
+    assert len(parts) > tasks
