@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -243,18 +244,37 @@ def read_bronze_batches(spark: SparkSession, bronze_path: str, batches: list[tup
             sizes[f"{base}/{folder}"] = sum(file.size or 0 for file in files)
     if not sizes:
         return spark.createDataFrame([], schemas.REVENUE)
-    reader = spark.read.schema(with_origin(schemas.REVENUE)).option("basePath", base)
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    if len(sizes) <= tasks:
-        df = reader.parquet(*sizes)
-    else:
-        df = reduce(DataFrame.unionAll, [
-            reader.parquet(*run).coalesce(1 + sum(map(sizes.get, run)) // (2 * RUN_BYTES))
-            for run in runs_of(sizes, min(RUN_BYTES, sum(sizes.values()) // tasks))])
+    df = read_in_runs(spark, base, schemas.REVENUE, sizes)
     wanted = spark.createDataFrame(batches, "_tf_ingestion_time bigint, origin string")
     return by_name(df.join(F.broadcast(wanted), BATCH, "left_semi"), schemas.REVENUE)
 
 
+def read_in_runs(spark: SparkSession, bronze_path: str, schema: T.StructType, sizes: dict[str, int]) -> DataFrame:
+    """Bronze rows of the given files or folders, with their origin.  Those that follow one another are
+    read by the same task."""
+    reader = spark.read.schema(with_origin(schema)).option("basePath", bronze_path)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    if len(sizes) <= tasks:
+        return reader.parquet(*sizes)
+    return reduce(DataFrame.unionAll, [
+        reader.parquet(*run).coalesce(1 + sum(map(sizes.get, run)) // (2 * RUN_BYTES))
+        for run in runs_of(sizes, min(RUN_BYTES, sum(sizes.values()) // tasks))])
+
+
+def in_delivery_order(batch: DataFrame, bronze_path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a stream's micro-batch, read from its files in the order of their seconds.
+
+    Spark deals a stream's files to tasks by size.  In order, the days that deliveries repeat meet in
+    one task and are dropped before they move."""
+    spark = batch.sparkSession
+    files = sorted(unquote(row[0]) for row in batch.select(F.input_file_name()).distinct().collect())
+    if not files:
+        return batch
+    fs, _ = filesystem(spark, bronze_path)
+    found = fs.get_file_info([filesystem(spark, file)[1] for file in files])
+    return read_in_runs(spark, bronze_path, schema, {file: info.size or 0 for file, info in zip(files, found)})
+
+
 def runs_of(sizes: dict[str, int], most: int) -> list[list[str]]:
     """Folders in their order, cut into runs of about ``most`` bytes."""
     runs: list[list[str]] = []
@@ -318,6 +338,19 @@ class MergeResult:
     delta_rows: int
 
 
+@contextmanager
+def many_parts(spark: SparkSession) -> Iterator[None]:
+    """Shuffles inside deal rows to many parts, so that a backfill's sorts fit in memory.  Adaptive
+    execution joins small ones again."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(before), MOST_PARTS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def upsert_snapshot(table: SnapshotTable, incoming: DataFrame, keys: list[str],
                     order_by: list[str], tag: str | None = None, mark: int | None = None,
                     merged: dict[str, list[int]] | None = None) -> int:
@@ -339,19 +372,6 @@ def upsert_snapshot(table: SnapshotTable, incoming: DataFrame, keys: list[str],
     wins = winning_rows(table.read(table.slices_of(rows)), rows, keys, order_by).cache()
     changed = table.slices_of(wins)
     if changed:
-@contextmanager
-def many_parts(spark: SparkSession) -> Iterator[None]:
-    """Shuffles inside deal rows to many parts, so that a backfill's sorts fit in memory.  Adaptive
-    execution joins small ones again."""
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(max(int(before), MOST_PARTS)))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
         version = table.commit(replace_rows(table.read(changed), wins, keys), tag, mark, keep_slices=True, merged=merged)
     else:
         version = table.publish(head.location, max(mark or 0, head.mark or 0), tag, head.slices, merged)

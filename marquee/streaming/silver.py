@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from marquee import schemas
 from marquee.operators.dedup import dedup_latest, upsert
 from marquee.operators.reports import sum0
-from marquee.plans.loads import SEED_TAG, upsert_snapshot, with_origin
+from marquee.plans.loads import SEED_TAG, in_delivery_order, upsert_snapshot, with_origin
 from marquee.sources.snapshots import SnapshotTable
 
 DAILY = T.StructType([T.StructField("date", T.StringType()),
@@ -45,7 +45,7 @@ def stream_upsert(spark: SparkSession, source_path: str, source_schema: T.Struct
     prefix = f"stream-{checkpoint.rstrip('/').rsplit('/', 1)[-1]}-"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge(table, batch, keys, order_by, prefix + str(batch_id))
+        _merge(table, in_delivery_order(batch, source_path, source_schema), keys, order_by, prefix + str(batch_id))
 
     (source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -76,7 +76,7 @@ def stream_daily_revenue(spark: SparkSession, bronze_path: str, silver: Snapshot
 
     def update(batch: DataFrame, batch_id: int) -> None:
         tag = prefix + str(batch_id)
-        _merge(silver, batch, schemas.REVENUE_KEYS, schemas.REVENUE_ORDER, tag)
+        _merge(silver, in_delivery_order(batch, bronze_path, schemas.REVENUE), schemas.REVENUE_KEYS, schemas.REVENUE_ORDER, tag)
         head = daily.latest()
         if head is not None and head.tag == tag:
             return

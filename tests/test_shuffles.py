@@ -71,3 +71,20 @@ def test_backfills_shuffle_into_many_parts(spark):
     with loads.many_parts(spark):
         assert int(spark.conf.get(name)) >= 200
     assert spark.conf.get(name) == before
+
+
+def test_micro_batches_are_read_in_delivery_order(spark, tmp_path):
+    path, checkpoint = str(tmp_path / "bronze table"), str(tmp_path / "checkpoint")
+    epochs = range(100, 200)
+    loads.append_batches(bronze_rows(spark, epochs), path, "feed~1")
+    seen = []
+
+    def read(batch, _):
+        rows = loads.in_delivery_order(batch, path, schemas.REVENUE)
+        parts = rows.select("_tf_ingestion_time").rdd.glom().collect()
+        seen.extend([row[0] for row in part] for part in parts if part)
+
+    (spark.readStream.schema(loads.with_origin(schemas.REVENUE)).parquet(path).writeStream.foreachBatch(read)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    assert sorted(epoch for part in seen for epoch in part) == list(epochs)
+    assert all(max(part) - min(part) < len(part) for part in seen)
