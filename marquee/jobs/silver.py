@@ -126,7 +126,8 @@ def revenue_partition_rewrite(spark: SparkSession, source_dir: str, day: str | N
     loads.seed_snapshot(table, m.sources.path("revenue_history"))
     day = day or m.revenue_delta.agg(F.max("_tf_ingestion_date")).first()[0] or ""
     keys = schemas.REVENUE_KEYS, schemas.REVENUE_ORDER
-    loads.upsert_snapshot(table, m.revenue_delta.where(F.col("_tf_ingestion_date") < day), *keys)
+    earlier = m.revenue_delta.where(F.col("_tf_ingestion_date") < day)
+    loads.upsert_snapshot(table, dedup.deal_by_key(earlier, schemas.REVENUE_KEYS, dedup.MOST_PARTS), *keys)
     before = table.latest().slices
     loads.upsert_snapshot(table, m.revenue_delta.where(F.col("_tf_ingestion_date") == day), *keys)
     rewritten = [month for month, folder in table.latest().slices.items() if before.get(month) != folder]
