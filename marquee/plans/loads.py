@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -54,20 +54,45 @@ def source_of(origin: Column) -> Column:
 # Rows of one batch that a task writes, and rows of all batches that it should write.
 TASK_ROWS, PART_ROWS = 1_000_000, 250_000
 
+# Rows that a file of a batch should hold on average.
+FILE_ROWS = 3_000
+# Bytes of compressed input for one task that writes the rows it reads.
+SPLIT_BYTES = 8 << 20
 
-def append_batches(rows: DataFrame, path: str, origin: str, largest: int = 0, total: int = 0) -> None:
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Large files are read by many tasks inside, so that each can sort its rows in memory."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def lie_together(pieces: int, total: int) -> bool:
+    """Whether rows can be written by the tasks that read them.  A piece is what one task reads of one
+    batch, and becomes a file.  Many small pieces are gathered and dealt over all tasks instead."""
+    return total >= FILE_ROWS * pieces
+
+
+def append_batches(rows: DataFrame, path: str, origin: str, largest: int = 0, total: int = 0,
+                   in_place: bool = False) -> None:
     """Append rows to a bronze table.
 
     A backfill has many small batches, so they are dealt over all tasks: each batch costs
     a folder, which takes longer than its rows.  ``largest`` is the row count of the largest
     batch; big ones are split over several tasks.  ``total`` is that of all batches: a task sorts its
     rows by batch, so a large load gets more tasks than the session's shuffles have.  Files may appear one by one, because no reader
-    takes them before the ledger does.  Columns that follow from the batch (the origin, and the ingestion
+    takes them before the ledger does.  With ``in_place``, rows are written by the tasks that read them and
+    don't move (see ``lie_together``).  Columns that follow from the batch (the origin, and the ingestion
     date if ``rows`` lack it) are added after the rows have moved.
     """
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(MOST_PARTS, total // PART_ROWS))
     share = F.pmod(F.xxhash64(*rows.columns), F.lit(1 + largest // TASK_ROWS))
-    dealt = rows.repartition(tasks, "_tf_ingestion_time", share)
+    dealt = rows if in_place else rows.repartition(tasks, "_tf_ingestion_time", share)
     if "_tf_ingestion_date" not in rows.columns:
         dealt = revenue.stamp_ingestion(dealt, F.col("_tf_ingestion_time"))
     (dealt.withColumn("origin", F.lit(origin))
@@ -153,25 +178,30 @@ def load_bronze_revenue(feed: DataFrame, bronze_path: str, quarantine_path: str,
     todo = revenue.type_revenue_rows(feed).join(
         ledger.epochs(source).withColumnRenamed("epoch", "delivery_epoch"), "delivery_epoch",
         "left_anti")
-    new_epochs = todo.groupBy("delivery_epoch").agg(F.count(F.lit(1)).alias("lines")).cache()
-    count, largest, total = new_epochs.agg(F.count(F.lit(1)), F.max("lines"), F.sum("lines")).first()
+    new_epochs = (todo.groupBy("delivery_epoch", F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("lines"))
+                  .groupBy("delivery_epoch").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("pieces")).cache())
+    with small_splits(spark):
+        count, largest, total, pieces = new_epochs.agg(
+            F.count(F.lit(1)), F.max("lines"), F.sum("lines"), F.sum("pieces")).first()
     if count == 0:
         new_epochs.unpersist()
         return 0
     origin = new_origin(source)
-    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin, largest, total)
+    write_bronze_revenue(revenue.with_reason(todo), bronze_path, quarantine_path, origin, largest, total,
+                         lie_together(pieces, total))
     ledger.record(new_epochs, origin)
     new_epochs.unpersist()
     return count
 
 
 def write_bronze_revenue(checked: DataFrame, bronze_path: str, quarantine_path: str,
-                         origin: str, largest: int, total: int) -> None:
+                         origin: str, largest: int, total: int, in_place: bool = False) -> None:
     """Write validated lines to bronze and rejected ones to the quarantine."""
     bad = checked.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
     bad.withColumn("origin", F.lit(origin)).hint("rebalance").write.mode("append").parquet(quarantine_path)
     good = checked.where(F.col("reason").isNull()).withColumnRenamed("delivery_epoch", "_tf_ingestion_time")
-    append_batches(good.drop("reason"), bronze_path, origin, largest, total)
+    with small_splits(checked.sparkSession) if in_place else nullcontext():
+        append_batches(good.drop("reason"), bronze_path, origin, largest, total, in_place)
 
 
 def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int | None, bronze_path: str,

@@ -88,3 +88,36 @@ def test_micro_batches_are_read_in_delivery_order(spark, tmp_path):
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
     assert sorted(epoch for part in seen for epoch in part) == list(epochs)
     assert all(max(part) - min(part) < len(part) for part in seen)
+
+
+def parts_of(folder) -> list[str]:
+    return [re.match(r"part-(\d+)", file.name)[1] for file in Path(folder).rglob("part-*.parquet")]
+
+
+def made_up_lines(epochs):
+    """Delivery lines made up for the test: of each second a good one, twice, and one without a date."""
+    return [line for e in epochs for line in [(f"r{e}", "2024-01-05", "Alpha", "1", "1", "-", e)] * 2
+            + [(f"r{e}", None, "Beta", "1", "1", "-", e)]]
+
+
+def test_large_batches_are_written_by_the_tasks_that_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "FILE_ROWS", 1)
+    feed = spark.createDataFrame(made_up_lines(range(100, 140)), schemas.REVENUE_FEED)
+    feed.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    bronze, split_size = str(tmp_path / "bronze"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert loads.load_bronze_revenue(spark.read.parquet(str(tmp_path / "feed")), bronze, str(tmp_path / "bad")) == 40
+    assert set(parts_of(bronze)) == {"00000"}
+    rows = loads.read_bronze_revenue(spark, bronze).select("id", "_tf_ingestion_time", "_tf_ingestion_date").collect()
+    assert sorted(map(tuple, rows)) == [(f"r{e}", e, "1970-01-01") for e in range(100, 140) for _ in range(2)]
+    assert loads.read_quarantine(spark, str(tmp_path / "bad"), bronze).count() == 40
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_scattered_batches_are_gathered_before_they_are_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "FILE_ROWS", 100)
+    lines = made_up_lines(range(100, 104))
+    feed = spark.createDataFrame(lines * 8, schemas.REVENUE_FEED).repartition(8)
+    bronze = str(tmp_path / "bronze")
+    loads.load_bronze_revenue(feed, bronze, str(tmp_path / "bad"))
+    assert len(parts_of(bronze)) == 4
+    assert loads.read_bronze_revenue(spark, bronze).count() == 64
