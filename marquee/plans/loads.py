@@ -233,8 +233,11 @@ def load_revenue_csv(spark: SparkSession, csv_path: str, epoch: int | None, bron
     files = files.withColumn("epoch", landed.cast("bigint")).cache()
     feed = lines.join(F.broadcast(files.select("path", F.col("epoch").alias("delivery_epoch"))), "path").drop("path")
     origin = new_origin(FILES)
-    largest, total = files.groupBy("epoch").agg(F.sum("lines").alias("lines")).agg(F.max("lines"), F.sum("lines")).first()
-    write_bronze_revenue(revenue.with_reason(revenue.type_revenue_rows(feed)), bronze_path, quarantine_path, origin, largest or 0, total or 0)
+    # Each file is read by one task, and is a piece of its batch.
+    batches = files.groupBy("epoch").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("pieces"))
+    largest, total, pieces = batches.agg(F.max("lines"), F.sum("lines"), F.sum("pieces")).first()
+    write_bronze_revenue(revenue.with_reason(revenue.type_revenue_rows(feed)), bronze_path, quarantine_path, origin,
+                         largest or 0, total or 0, lie_together(pieces or 0, total or 0))
     ledger.record_files(files, origin)
     filled = files.where(F.col("lines") > 1).count()
     files.unpersist()

@@ -121,3 +121,18 @@ def test_scattered_batches_are_gathered_before_they_are_written(spark, tmp_path,
     loads.load_bronze_revenue(feed, bronze, str(tmp_path / "bad"))
     assert len(parts_of(bronze)) == 4
     assert loads.read_bronze_revenue(spark, bronze).count() == 64
+
+
+def test_large_csv_files_are_written_by_the_tasks_that_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "FILE_ROWS", 1)
+    for epoch in (100, 200):
+        for name in "ab":
+            file = tmp_path / f"landing/delivery_epoch={epoch}/{name}.csv"
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_text(f"id,date,title,revenue,theaters,distributor\n{name}{epoch},2024-01-05,Alpha,1,1,-\n")
+    monkeypatch.setattr(loads, "SPLIT_BYTES", 1)
+    bronze = str(tmp_path / "bronze")
+    assert loads.load_revenue_csv(spark, str(tmp_path / "landing"), None, bronze, str(tmp_path / "bad")) == 4
+    assert len(parts_of(bronze)) == 4
+    rows = loads.read_bronze_revenue(spark, bronze).select("id", "_tf_ingestion_time").collect()
+    assert sorted(map(tuple, rows)) == [("a100", 100), ("a200", 200), ("b100", 100), ("b200", 200)]
